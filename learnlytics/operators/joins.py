@@ -1,0 +1,27 @@
+"""Join helpers that broadcast a side only behind a checked size bound.
+
+A broadcast join ships one side whole to every executor, which is the fastest
+plan for a small side and a fatal one for a large side. ``bounded_broadcast``
+measures the side with a bounded ``limit(...).count()`` (it stops reading once
+the bound is passed) and hints the broadcast only when the side is provably
+small. Otherwise the frame is returned unchanged and the planner falls back to
+a shuffle join, with adaptive execution free to re-plan at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever hinted for broadcast. The lookup tables
+# this is used on (chapter catalogue, course titles, stop words, small metric
+# tables) are narrow, so this bound keeps a broadcast well under 100 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows."""
+    if df.isStreaming:
+        return df
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
