@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.plans import courses
+from learnlytics.plans import courses, exams, keywords, logs
 from learnlytics.sources.tables import read_table, table_path
 from learnlytics.sources.workspace import fresh_dir
 
@@ -116,3 +116,151 @@ def course_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.course_ratings(
         _t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters")
     )
+
+
+# Exams -----------------------------------------------------------------------
+
+
+def exam_top_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A+ results per subject."""
+    return exams.top_grade_counts(_t(spark, data_dir, "exam_results"))
+
+
+def exam_students_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct students per exam year."""
+    return exams.students_per_year(_t(spark, data_dir, "exam_results"))
+
+
+def exam_students_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct students per exam year."""
+    return exams.students_per_year_approx(_t(spark, data_dir, "exam_results"))
+
+
+def exam_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest score per subject."""
+    return exams.score_range(_t(spark, data_dir, "exam_results"))
+
+
+def exam_subject_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample deviation of scores per subject and year, to two decimals."""
+    return exams.subject_year_stats(_t(spark, data_dir, "exam_results"))
+
+
+def exam_math_over_70(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Math results above 70."""
+    return exams.math_over_70(_t(spark, data_dir, "exam_results"))
+
+
+def exam_modern_art_2007(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modern Art results of 2007."""
+    return exams.modern_art_2007(_t(spark, data_dir, "exam_results"))
+
+
+def exam_math_after_2010(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Math results after 2010."""
+    return exams.math_after_2010(_t(spark, data_dir, "exam_results"))
+
+
+def exam_pass_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-grade, pass and subject-pass flags per result."""
+    return exams.pass_flags(_t(spark, data_dir, "exam_results"))
+
+
+def exam_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of scores per subject."""
+    return exams.score_quantiles(_t(spark, data_dir, "exam_results"))
+
+
+# Subtitle keywords -----------------------------------------------------------
+
+
+def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent subtitle words that are not stop words."""
+    return keywords.top_keywords(
+        _t(spark, data_dir, "subtitle_lines"), _t(spark, data_dir, "boring_words")
+    )
+
+
+def subtitle_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of every cleaned subtitle word that is not a stop word."""
+    return keywords.word_counts(
+        _t(spark, data_dir, "subtitle_lines"), _t(spark, data_dir, "boring_words")
+    )
+
+
+def subtitle_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of raw space-split subtitle tokens."""
+    return keywords.token_totals(_t(spark, data_dir, "subtitle_lines"))
+
+
+def subtitle_corrected_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtitle word frequencies after correcting known misspellings."""
+    return keywords.corrected_word_counts(_t(spark, data_dir, "subtitle_lines"))
+
+
+# Server logs -----------------------------------------------------------------
+
+
+def _parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.parsed_lines(_t(spark, data_dir, "server_logs"))
+
+
+def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines per level."""
+    return logs.level_counts(_t(spark, data_dir, "server_logs"))
+
+
+def log_group_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per level and the number of levels."""
+    return logs.level_group_profile(_t(spark, data_dir, "server_logs"))
+
+
+def log_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed log lines, written with a quarantine of the unparseable ones."""
+    gate = logs.stage_parsed_lines(
+        _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_lines_parsed")
+    )
+    return gate.valid.drop("datetime")
+
+
+def log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank, non-header log lines that do not parse, with the reason."""
+    return logs.bad_lines(_t(spark, data_dir, "server_logs"))
+
+
+def log_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per level and month name, ordered by level then month; bad lines quarantined."""
+    gate = logs.stage_parsed_lines(
+        _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_monthly_report")
+    )
+    return logs.monthly_report(gate.valid)
+
+
+def log_monthly_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First hundred level-and-month counts in calendar order."""
+    return logs.monthly_report_calendar(_parsed_logs(spark, data_dir))
+
+
+def log_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level x discovered month-name table of line counts."""
+    return logs.monthly_pivot(_parsed_logs(spark, data_dir))
+
+
+def log_monthly_pivot_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level x twelve-month table of line counts, zero-filled."""
+    return logs.monthly_pivot_filled(_parsed_logs(spark, data_dir))
+
+
+def log_level_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every level with every month and its line count."""
+    return logs.level_month_grid(_parsed_logs(spark, data_dir))
+
+
+def log_latest_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest event time per level."""
+    return logs.latest_per_level(_parsed_logs(spark, data_dir))
+
+
+def log_report_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of (level, month) groups and their lines."""
+    return logs.report_total(_parsed_logs(spark, data_dir))

@@ -8,11 +8,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="learnlytics-tests-")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -12,13 +13,23 @@ import numpy as np
 import pandas as pd
 
 
-def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(f"{data_dir}/*.parquet"):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).df()
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(data_dir).execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
@@ -44,6 +55,8 @@ def _norm(v):
         return v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     try:
@@ -61,11 +74,14 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _sorted(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
 def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
-    expected = duckdb_frame(sql, data_dir)
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got), rows_of(expected)
+    names, expected = duckdb_rows(sql, data_dir)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    g, e = _sorted(spark_df.collect()), _sorted(expected)
     assert len(g) == len(e), (len(g), len(e))
     mismatches = [(a, b) for a, b in zip(g, e) if a != b]
     assert not mismatches, mismatches[:5]
