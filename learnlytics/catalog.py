@@ -9,9 +9,14 @@ session's shared folder (see ``learnlytics.sources.workspace``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from learnlytics.plans import courses, exams, keywords, logs
+from learnlytics.ml import evaluation, gym, recommend, subscribers
+from learnlytics.ml import houses as ml_houses
+from learnlytics.ml import trials as ml_trials
+from learnlytics.plans import courses, exams, houses, keywords, logs, trials
 from learnlytics.sources.tables import read_table, table_path
 from learnlytics.sources.workspace import fresh_dir
 
@@ -264,3 +269,149 @@ def log_latest_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_report_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of (level, month) groups and their lines."""
     return logs.report_total(_parsed_logs(spark, data_dir))
+
+
+# House sales -----------------------------------------------------------------
+
+
+def house_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min and max of every numeric house column."""
+    return houses.house_profile(_t(spark, data_dir, "house_sales"))
+
+
+def house_price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of price with each numeric house column."""
+    return houses.price_correlations(_t(spark, data_dir, "house_sales"))
+
+
+def house_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of price, area, room and floor columns."""
+    return houses.house_correlation_matrix(_t(spark, data_dir, "house_sales"))
+
+
+def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the tuned house-price regression; the model is saved."""
+    run = ml_houses.price_model(
+        _t(spark, data_dir, "house_sales"), model_path=fresh_dir(spark, "price_model")
+    )
+    run.log_summary("price_model")
+    return run.predictions
+
+
+# Gym competitors -------------------------------------------------------------
+
+
+def reps_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares predicted repetitions per competitor."""
+    run = gym.reps_regression(_t(spark, data_dir, "gym_competitors"))
+    run.log_summary("reps_regression")
+    return run.predictions
+
+
+def gym_gender_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency index and one-hot vector of each competitor's gender."""
+    return gym.gender_encoding(_t(spark, data_dir, "gym_competitors"))
+
+
+def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means sizes, squared error and silhouette for k = 2..8."""
+    run = gym.cluster_sweep(_t(spark, data_dir, "gym_competitors"))
+    return run.predictions
+
+
+# Subscribers -----------------------------------------------------------------
+
+
+def subscriber_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active subscriber months, zero-filled, with view and churn labels."""
+    return subscribers.training_rows(_t(spark, data_dir, "subscriber_months"))
+
+
+def subscriber_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 90/10 fit/test split of active subscriber months."""
+    return subscribers.split_parts(_t(spark, data_dir, "subscriber_months"))
+
+
+def subscriber_country_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber country codes indexed by frequency."""
+    return subscribers.country_index(_t(spark, data_dir, "subscriber_months"))
+
+
+def subscriber_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric feature vectors of active subscriber months."""
+    return subscribers.feature_vectors(_t(spark, data_dir, "subscriber_months"))
+
+
+def views_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the tuned next-month views regression."""
+    run = subscribers.views_forecast(_t(spark, data_dir, "subscriber_months"))
+    run.log_summary("views_forecast")
+    return run.predictions
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the tuned churn classifier."""
+    run = subscribers.churn_model(_t(spark, data_dir, "subscriber_months"))
+    run.log_summary("churn_model")
+    return run.predictions
+
+
+def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per (true, predicted) churn label."""
+    run = subscribers.churn_model(_t(spark, data_dir, "subscriber_months"))
+    return evaluation.confusion_counts(run.predictions)
+
+
+def churn_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True- and false-positive rate of the churn classifier per label."""
+    run = subscribers.churn_model(_t(spark, data_dir, "subscriber_months"))
+    return evaluation.label_rates(run.predictions)
+
+
+# Free trials -----------------------------------------------------------------
+
+
+def trial_country_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country group of each free trial."""
+    return trials.trial_country_groups(_t(spark, data_dir, "free_trials"))
+
+
+def trial_country_group_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country groups indexed by frequency among free trials."""
+    return trials.country_group_index(_t(spark, data_dir, "free_trials"))
+
+
+def trial_watch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial count, seconds watched, sum of square roots and paying trials."""
+    return trials.watch_totals(_t(spark, data_dir, "free_trials"))
+
+
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out tree and forest predictions of trial conversion."""
+    run = ml_trials.trial_conversion(_t(spark, data_dir, "free_trials"))
+    run.log_summary("trial_conversion")
+    return run.predictions
+
+
+# Recommendations -------------------------------------------------------------
+
+ACTIVE_SINCE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+
+
+def course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five recommended courses per fitted user, with a seen flag; the model is saved."""
+    ratings = courses.course_ratings(
+        _t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters")
+    )
+    run = recommend.recommend_courses(ratings, model_path=fresh_dir(spark, "course_recommender"))
+    run.log_summary("course_recommendations")
+    return run.predictions
+
+
+def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five recommended courses for users active since June 2026."""
+    views = _t(spark, data_dir, "chapter_views")
+    ratings = courses.course_ratings(views, _t(spark, data_dir, "chapters"))
+    run = recommend.recommend_for_active_users(ratings, views, ACTIVE_SINCE)
+    run.log_summary("recommend_for_users")
+    return run.predictions
