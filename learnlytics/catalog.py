@@ -18,6 +18,8 @@ from learnlytics.ml import houses as ml_houses
 from learnlytics.ml import trials as ml_trials
 from learnlytics.plans import courses, exams, houses, keywords, logs, trials
 from learnlytics.sources.tables import read_table, table_path
+from learnlytics.streaming import feeds
+from learnlytics.streaming import jobs as stream_jobs
 from learnlytics.sources.workspace import fresh_dir
 
 
@@ -415,3 +417,62 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     run = recommend.recommend_for_active_users(ratings, views, ACTIVE_SINCE)
     run.log_summary("recommend_for_users")
     return run.predictions
+
+
+# Streams ---------------------------------------------------------------------
+# Each job streams the landed feed table through a fresh checkpoint and
+# returns the table it published once the available input is drained.
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.table_stream(spark, data_dir, "view_records")
+
+
+def view_records_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watch record decoded and landed exactly once."""
+    return stream_jobs.ingest_records(_records(spark, data_dir), fresh_dir(spark, "view_records_ingest"))
+
+
+def watch_time_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch time per course in two-minute tumbling windows."""
+    return stream_jobs.tumbling_watch_time(_records(spark, data_dir), fresh_dir(spark, "watch_time_tumbling"))
+
+
+def watch_time_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch time per course over the trailing hour, every minute."""
+    return stream_jobs.sliding_watch_time(_records(spark, data_dir), fresh_dir(spark, "watch_time_sliding"))
+
+
+def watch_time_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten courses per trailing-hour window."""
+    return stream_jobs.watch_time_leaderboard(
+        _records(spark, data_dir), fresh_dir(spark, "watch_time_leaderboard")
+    )
+
+
+def watch_time_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running watch time per course from streaming SQL."""
+    return stream_jobs.watch_time_by_course(_records(spark, data_dir), fresh_dir(spark, "watch_time_by_course"))
+
+
+def watch_events_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch records with the ids of the courses their titles name."""
+    return stream_jobs.enriched_records(
+        _records(spark, data_dir),
+        _t(spark, data_dir, "course_titles"),
+        fresh_dir(spark, "watch_events_enriched"),
+    )
+
+
+def watch_time_tumbling_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed two-minute windows of watch time under a ten-minute lateness bound."""
+    return stream_jobs.watermarked_watch_time(
+        _records(spark, data_dir), fresh_dir(spark, "watch_time_tumbling_watermarked")
+    )
+
+
+def log_level_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed log lines per level over two-minute windows every five seconds of arrival."""
+    return stream_jobs.sliding_level_counts(
+        feeds.table_stream(spark, data_dir, "server_logs"), fresh_dir(spark, "log_level_sliding_counts")
+    )
