@@ -2,16 +2,17 @@
 
 Rows are classified by a reason column (null for a valid row) and written once,
 partitioned by status, under one folder. The valid table and the quarantine
-are the two sides of that folder, so the input is read a single time, the
-written table cuts the lineage for whatever runs next, and the row counts of
-both sides are gathered by an observation during the same write.
+are the two sides of that folder, so the input is read a single time and the
+written table cuts the lineage for whatever runs next. The row counts of both
+sides come from the written table's Parquet metadata, not from a second pass
+over the input.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,19 +34,12 @@ def quality_gate(df: DataFrame, reason: str, out_dir: str) -> GateResult:
     ``valid`` has the input columns except ``reason``; ``quarantine`` keeps them
     all, reason included.
     """
-    obs = Observation("quality_gate")
     status = F.coalesce(F.col(reason), F.lit(VALID))
-    staged = df.withColumn(STATUS, status).observe(
-        obs,
-        F.count_if(F.col(STATUS) == VALID).alias("valid"),
-        F.count_if(F.col(STATUS) != VALID).alias("quarantined"),
-    )
-    staged.write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)
-    metrics = obs.get
-    schema = T.StructType(
-        [f for f in df.schema.fields] + [T.StructField(STATUS, T.StringType())]
-    )
+    df.withColumn(STATUS, status).write.mode("errorifexists").partitionBy(STATUS).parquet(out_dir)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(STATUS, T.StringType())])
     stored = df.sparkSession.read.schema(schema).parquet(out_dir)
+    counts = {r[STATUS]: r["n"] for r in stored.groupBy(STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
     valid = stored.where(F.col(STATUS) == VALID).drop(STATUS, reason)
     quarantine = stored.where(F.col(STATUS) != VALID).drop(STATUS)
-    return GateResult(valid, quarantine, int(metrics["valid"]), int(metrics["quarantined"]))
+    quarantined = sum(n for s, n in counts.items() if s != VALID)
+    return GateResult(valid, quarantine, int(counts.get(VALID, 0)), int(quarantined))

@@ -14,7 +14,7 @@ catalogue, not by traffic -- through a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import completion_points
@@ -159,14 +159,23 @@ def clean_views(views: DataFrame, chapters: DataFrame, out_dir: str) -> GateResu
 def dedup_views(views: DataFrame, out_path: str) -> tuple[DataFrame, int]:
     """Write distinct (user_id, chapter_id) pairs; return them and the input row count.
 
-    The input row count is gathered by an observation during the same pass
-    that writes the pairs, so the log is read once.
+    One aggregate per (user_id, chapter_id) both dedups the pairs and counts
+    the rows behind each; groups with a missing id are written beside the
+    pairs under ``kind=skipped``. The input row count is the sum of those
+    per-group counts, read back from the written table, so the log itself is
+    read once.
     """
-    obs = Observation("view_rows")
-    observed = views.observe(obs, F.count(F.lit(1)).alias("rows"))
-    viewed_pairs(observed).write.mode("errorifexists").parquet(out_path)
-    rows = int(obs.get["rows"])
-    return views.sparkSession.read.parquet(out_path), rows
+    groups = views.groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("rows"))
+    kind = F.when(
+        F.col("user_id").isNotNull() & F.col("chapter_id").isNotNull(), F.lit("pair")
+    ).otherwise(F.lit("skipped"))
+    groups.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind").parquet(out_path)
+    stored = views.sparkSession.read.schema(
+        "user_id bigint, chapter_id bigint, rows bigint, kind string"
+    ).parquet(out_path)
+    rows = stored.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    pairs = stored.where(F.col("kind") == "pair").select("user_id", "chapter_id")
+    return pairs, int(rows)
 
 
 def view_totals(views: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import COUNTRY_OWN_GROUPS, EUROPE_CODES, country_group
@@ -31,22 +31,14 @@ def country_group_index(trials: DataFrame) -> DataFrame:
 def watch_totals(trials: DataFrame) -> DataFrame:
     """One row: trials, seconds_total, sqrt_total, paying_trials.
 
-    ``seconds_total`` is gathered by an observation riding on the same pass
-    that counts the trials; only that one-row result reaches the driver.
+    seconds_total is gathered by the same aggregate, in the same pass, that
+    counts the trials.
     """
-    obs = Observation("trial_seconds")
-    observed = trials.observe(
-        obs, F.coalesce(F.sum("seconds_watched"), F.lit(0)).cast("bigint").alias("seconds_total")
-    )
-    (row,) = observed.agg(
+    return trials.agg(
         F.count(F.lit(1)).alias("trials"),
+        F.coalesce(F.sum("seconds_watched"), F.lit(0)).cast("bigint").alias("seconds_total"),
         F.sum(F.sqrt(F.col("seconds_watched").cast("double"))).alias("sqrt_total"),
-        F.count_if(F.col("payments_made") >= 1).alias("paying_trials"),
-    ).collect()
-    seconds_total = obs.get["seconds_total"]
-    return trials.sparkSession.createDataFrame(
-        [(row["trials"], seconds_total, row["sqrt_total"], row["paying_trials"])],
-        "trials bigint, seconds_total bigint, sqrt_total double, paying_trials bigint",
+        F.count_if(F.col("payments_made") >= 1).cast("bigint").alias("paying_trials"),
     )
 
 
