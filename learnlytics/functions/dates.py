@@ -11,7 +11,7 @@ formatter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_DATETIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
@@ -33,21 +33,32 @@ MONTH_NAMES = [
 ]
 
 
-def _field(col: Column, group: int) -> Column:
-    return F.regexp_extract(col, LOG_DATETIME_PATTERN, group).try_cast("int")
+def split_datetime(df: DataFrame, text_col: str, out_col: str = "dt_parts") -> DataFrame:
+    """Add ``out_col``: the six numeric fields of a well-shaped date-time text, else null.
+
+    The shape test and the split run once per row. They sit in a one-row
+    generator, so later filters on the parsed values stay above it instead
+    of being pushed below and re-running the text parsing once per reference.
+    """
+    text = F.col(text_col)
+    parts = F.when(
+        text.rlike(LOG_DATETIME_PATTERN),
+        F.transform(F.split(text, "[- :]"), lambda x: x.cast("int")),
+    )
+    return df.select("*", F.explode_outer(F.array(parts)).alias(out_col))
 
 
-def datetime_fields(col: Column) -> Column:
+def datetime_fields(parts: Column) -> Column:
     """Struct of year, month, day, hour, minute, second and the UTC instant.
 
-    Every field is null unless the text is a real calendar date-time of the
-    expected shape. Hours run 0-23, minutes and seconds 0-59.
+    ``parts`` is the array from ``split_datetime``. Every field is null unless
+    the parts form a real calendar date-time: hours 0-23, minutes and seconds
+    0-59, no 30 February, no month 13.
     """
-    year, month, day, hour, minute, second = (_field(col, i) for i in range(1, 7))
-    shaped = col.rlike(LOG_DATETIME_PATTERN)
+    year, month, day, hour, minute, second = (parts[i] for i in range(6))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    ok = shaped & in_range & instant.isNotNull()
+    ok = in_range & instant.isNotNull()
     fields = {
         "year": year,
         "month": month,

@@ -16,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_CONTROL_OR_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_OR_SPACE = "".join(chr(c) for c in range(0x21))
 _ANY_VISIBLE = r"[^\x00-\x20]"
 _NOT_LETTER_OR_SPACE = r"[^a-zA-Z\s]"
 
 
 def strip_edges(col: Column) -> Column:
-    """Remove leading and trailing characters up to U+0020 (CR included)."""
-    return F.regexp_replace(col, _EDGE_CONTROL_OR_SPACE, "")
+    """Remove leading and trailing characters up to U+0020 (CR included).
+
+    A character-set trim, not a regular expression.
+    """
+    return F.btrim(col, F.lit(_CONTROL_OR_SPACE))
 
 
 def is_blank(col: Column) -> Column:

@@ -16,7 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlytics.functions.dates import MONTH_NAMES, datetime_fields, day_label, month_name
+from learnlytics.functions.dates import (
+    MONTH_NAMES,
+    datetime_fields,
+    day_label,
+    month_name,
+    split_datetime,
+)
 from learnlytics.functions.text import strip_edges
 from learnlytics.operators.quality import GateResult, quality_gate
 from learnlytics.operators.ranking import small_position, top_n
@@ -52,9 +58,8 @@ def classified_lines(logs: DataFrame) -> DataFrame:
     kept = kept_lines(logs)
     level = F.when(F.col("has_comma"), F.substring_index("line", ",", 1))
     text = F.when(F.col("has_comma"), F.expr("substr(line, instr(line, ',') + 1)"))
-    parsed = kept.withColumn("level", level).withColumn("datetime", text).withColumn(
-        "dt", datetime_fields(F.col("datetime"))
-    )
+    split = split_datetime(kept.withColumn("level", level).withColumn("datetime", text), "datetime")
+    parsed = split.withColumn("dt", datetime_fields(F.col("dt_parts"))).drop("dt_parts")
     reason = (
         F.when(~F.col("has_comma"), "no_comma")
         .when(F.col("dt.instant").isNull(), "bad_datetime")
