@@ -268,6 +268,11 @@ def log_latest_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.latest_per_level(_parsed_logs(spark, data_dir))
 
 
+def log_monthly_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per level and month, in calendar order, stated as SQL over a named view."""
+    return logs.monthly_report_sql(_parsed_logs(spark, data_dir))
+
+
 def log_report_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of (level, month) groups and their lines."""
     return logs.report_total(_parsed_logs(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -56,12 +58,15 @@ def gender_encoding(gym: DataFrame) -> DataFrame:
     )
 
 
-def cluster_sweep(gym: DataFrame, ks=range(2, 9), max_iter: int = 20, seed: int = 7) -> ModelRun:
+def cluster_sweep(
+    gym: DataFrame, ks=range(2, 9), max_iter: int = 20, seed: int = 7, parallelism: int = 4
+) -> ModelRun:
     """k-means for each k, reporting sizes, squared error and silhouette.
 
     Features (unscaled): one-hot gender, age, height, weight, no_of_reps; rows
     with null gender, height or weight are left out. The feature table is
-    cached once and released after the sweep. The result is one row per k:
+    cached once and released after the sweep; the fits for different k are
+    independent and run ``parallelism`` at a time as concurrent Spark jobs. The result is one row per k:
     k, n_rows, sizes (descending), sse, silhouette.
     """
     rows = gym.where(F.col("gender").isNotNull() & F.col("height").isNotNull() & F.col("weight").isNotNull())
@@ -71,17 +76,21 @@ def cluster_sweep(gym: DataFrame, ks=range(2, 9), max_iter: int = 20, seed: int
     ).fit(rows)
     features = prep.transform(rows).select("competitor_id", "features").cache()
     evaluator = ClusteringEvaluator(distanceMeasure="squaredEuclidean")
-    per_k = []
+
+    def fit_one(k: int) -> tuple:
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="euclidean").fit(features)
+        summary = model.summary
+        silhouette = evaluator.evaluate(summary.predictions)
+        sizes = sorted((int(s) for s in summary.clusterSizes), reverse=True)
+        return (int(k), sizes, float(summary.trainingCost), float(silhouette))
+
     try:
         n_rows = features.count()
-        for k in ks:
-            model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="euclidean").fit(features)
-            summary = model.summary
-            silhouette = evaluator.evaluate(summary.predictions)
-            sizes = sorted((int(s) for s in summary.clusterSizes), reverse=True)
-            per_k.append((int(k), int(n_rows), sizes, float(summary.trainingCost), float(silhouette)))
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            fitted = list(pool.map(fit_one, list(ks)))
     finally:
         features.unpersist()
+    per_k = [(k, int(n_rows), sizes, sse, sil) for k, sizes, sse, sil in fitted]
     table = gym.sparkSession.createDataFrame(
         per_k, "k int, n_rows bigint, sizes array<bigint>, sse double, silhouette double"
     )

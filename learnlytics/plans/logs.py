@@ -13,6 +13,8 @@ on the month *name*, merging years.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from learnlytics.functions.dates import (
     month_name,
     split_datetime,
 )
+from learnlytics.functions.rules import register_rule_functions
 from learnlytics.functions.text import strip_edges
 from learnlytics.operators.quality import GateResult, quality_gate
 from learnlytics.operators.ranking import small_position, top_n
@@ -211,6 +214,31 @@ def latest_per_level(parsed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_report_sql(parsed: DataFrame) -> DataFrame:
+    """The monthly report stated in SQL over a named view, ordered by month then level.
+
+    The month number comes from the registered ``month_num`` SQL function
+    (a JVM-side SQL function, not Python). Columns: position, level,
+    month_name, month_num, total.
+    """
+    spark = parsed.sparkSession
+    register_rule_functions(spark)
+    view = f"parsed_log_lines_{uuid.uuid4().hex[:12]}"
+    parsed.createOrReplaceTempView(view)
+    try:
+        return spark.sql(
+            f"""
+            SELECT CAST(row_number() OVER (ORDER BY month_num, level) AS INT) AS position,
+                   level, month_name, month_num, total
+            FROM (SELECT level, month_name, month_num(month_name) AS month_num, count(1) AS total
+                  FROM {view} GROUP BY 1, 2)
+            ORDER BY position
+            """
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def report_total(parsed: DataFrame) -> DataFrame:
     """One row: groups = number of (level, month) groups, total = their line count."""
     return monthly_counts(parsed).agg(
@@ -311,6 +339,15 @@ SELECT level, CAST(max(ts) AS TIMESTAMPTZ) AS latest, max({{'t': ts, 'd': dt}}).
 FROM valid GROUP BY level
 """
 
+LOG_MONTHLY_REPORT_SQL_SQL = f"""
+WITH {_CLEAN_LINES}, g AS (
+  SELECT level, month_name, CAST(month_num AS INTEGER) AS month_num, CAST(count(*) AS BIGINT) AS total
+  FROM valid GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY month_num, level) AS INTEGER) AS position,
+       level, month_name, month_num, total
+FROM g
+"""
+
 LOG_REPORT_TOTAL_SQL = f"""
 WITH {_CLEAN_LINES}, g AS (SELECT level, month_name, count(*) AS n FROM valid GROUP BY ALL)
 SELECT CAST(count(*) AS BIGINT) AS groups, CAST(coalesce(sum(n), 0) AS BIGINT) AS total FROM g

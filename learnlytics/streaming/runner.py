@@ -76,3 +76,23 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def console_preview(
+    stream: DataFrame,
+    mode: str = "complete",
+    rows: int = 50,
+    truncate: bool = False,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Print each micro-batch's result on the driver's console, for monitoring by eye.
+
+    Only a preview of ``rows`` rows per batch reaches the driver.
+    """
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("numRows", rows)
+        .option("truncate", truncate)
+    )
+    return _trigger(writer, False, interval).start()

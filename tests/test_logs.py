@@ -22,6 +22,7 @@ ORACLES = [
     ("log_level_month_grid", logs.LOG_LEVEL_MONTH_GRID_SQL),
     ("log_latest_per_level", logs.LOG_LATEST_PER_LEVEL_SQL),
     ("log_report_total", logs.LOG_REPORT_TOTAL_SQL),
+    ("log_monthly_report_sql", logs.LOG_MONTHLY_REPORT_SQL_SQL),
 ]
 
 R = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
@@ -100,3 +101,10 @@ def test_group_profile(sample):
     rows = logs.level_group_profile(sample).collect()
     assert {r.level for r in rows} == {"WARN", "FATAL", "INFO", "DEBUG"}
     assert all(r.n_levels == 4 for r in rows)
+
+
+def test_sql_report_order(sample):
+    rows = logs.monthly_report_sql(logs.parsed_lines(sample)).collect()
+    assert [(r.position, r.level, r.month_num) for r in rows] == [
+        (1, "FATAL", 4), (2, "INFO", 4), (3, "FATAL", 12), (4, "INFO", 12), (5, "WARN", 12),
+    ]
