@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.functions.text import is_blank, letters_lower, space_tokens, word_tokens
+from learnlytics.functions.text import is_blank, space_tokens, word_tokens
 from learnlytics.operators.joins import bounded_broadcast
 from learnlytics.operators.ranking import top_n
 
@@ -23,16 +23,12 @@ DEFAULT_CORRECTIONS = {"jav": "java", "hybernate": "hibernate", "tedius": "tedio
 def cleaned_words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """One row per cleaned word occurrence, in a column ``word``.
 
-    Lines are reduced to ASCII letters and white space and lower-cased; blank
-    lines go; tokens come from splitting on the space character, without the
-    empty and white-space-only ones.
+    Lines are reduced to ASCII letters and white space and lower-cased, then
+    split on the space character; empty and white-space-only tokens are
+    dropped. A line that is blank after cleaning yields no token, so blank
+    lines drop out without a separate pass over the text.
     """
-    cleaned = letters_lower(F.col(text_col))
-    return (
-        lines.select(cleaned.alias("line"))
-        .where(~is_blank(F.col("line")))
-        .select(F.explode(word_tokens(F.col("line"))).alias("word"))
-    )
+    return lines.select(F.explode(word_tokens(F.col(text_col))).alias("word"))
 
 
 def word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value") -> DataFrame:
