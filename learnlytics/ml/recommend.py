@@ -9,6 +9,8 @@ does not replay the whole factorisation.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -55,6 +57,69 @@ def fit_recommender(
     return als.fit(fit_part), fit_part, test_part
 
 
+# Largest item catalogue scored from a broadcast factor matrix; beyond it the
+# blocked scoring of Spark's ALS model is used.
+MAX_BROADCAST_ITEMS = 200_000
+
+_RECS_SCHEMA = "user_id bigint, rank int, course_id bigint, predicted_rating float"
+
+
+def _score_batches(item_ids: np.ndarray, item_matrix: np.ndarray, n: int):
+    def score(batches):
+        k = min(n, len(item_ids))
+        for pdf in batches:
+            if pdf.empty or k == 0:
+                continue
+            users = np.stack(pdf["features"].to_numpy()).astype(np.float32)
+            scores = users @ item_matrix.T
+            # Order by score descending, ties by item id ascending.
+            order = np.lexsort((np.broadcast_to(item_ids, scores.shape), -scores), axis=1)[:, :k]
+            top = np.take_along_axis(scores, order, axis=1)
+            yield pd.DataFrame(
+                {
+                    "user_id": np.repeat(pdf["id"].to_numpy().astype(np.int64), k),
+                    "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(pdf)),
+                    "course_id": item_ids[order].reshape(-1).astype(np.int64),
+                    "predicted_rating": top.reshape(-1).astype(np.float32),
+                }
+            )
+
+    return score
+
+
+def top_courses(model: ALSModel, n: int, users: DataFrame | None = None) -> DataFrame:
+    """Top ``n`` courses for each fitted user (or each of ``users`` the model knows).
+
+    Columns: user_id, rank, course_id, predicted_rating. The course factor
+    matrix -- bounded by the course catalogue and checked against
+    ``MAX_BROADCAST_ITEMS`` -- is broadcast, and each task scores a batch of
+    users with one matrix product and keeps the top ``n`` per user. No pair
+    table of users and courses is ever formed or shuffled. Larger catalogues
+    use the model's own blocked scoring.
+    """
+    spark = model.itemFactors.sparkSession
+    user_factors = model.userFactors
+    if users is not None:
+        user_factors = user_factors.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
+    if model.itemFactors.limit(MAX_BROADCAST_ITEMS + 1).count() > MAX_BROADCAST_ITEMS:
+        recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
+        return _explode_recs(recs)
+    items = model.itemFactors.orderBy("id").toPandas()
+    item_ids = items["id"].to_numpy().astype(np.int64)
+    item_matrix = (
+        np.stack(items["features"].to_numpy()).astype(np.float32)
+        if len(items)
+        else np.zeros((0, model.rank), dtype=np.float32)
+    )
+    shared = spark.sparkContext.broadcast((item_ids, item_matrix))
+
+    def score(batches):
+        ids, matrix = shared.value
+        yield from _score_batches(ids, matrix, n)(batches)
+
+    return user_factors.mapInPandas(score, _RECS_SCHEMA)
+
+
 def _explode_recs(recs: DataFrame) -> DataFrame:
     return recs.select(
         F.col("user").cast("bigint").alias("user_id"),
@@ -89,7 +154,7 @@ def recommend_courses(
     the (at most n per user) recommendations with the ratings.
     """
     model, fit_part, test_part = fit_recommender(ratings, seed=seed)
-    recs = _explode_recs(model.recommendForAllUsers(n))
+    recs = top_courses(model, n)
     viewed = ratings.select("user_id", "course_id", F.lit(True).alias("seen"))
     out = recs.join(viewed, ["user_id", "course_id"], "left").select(
         "user_id", "rank", "course_id", "predicted_rating",
@@ -120,5 +185,5 @@ def recommend_for_active_users(
         .select(F.col("user_id").cast("int").alias("user"))
         .distinct()
     )
-    recs = _explode_recs(model.recommendForUserSubset(users, n))
+    recs = top_courses(model, n, users)
     return ModelRun(predictions=recs, metrics=_test_metrics(model, fit_part, test_part), model=model)
