@@ -95,3 +95,19 @@ def test_recommend_for_active_users_only(spark, sf001):
     views = read_table(spark, sf001, "chapter_views")
     active = views.where(F.col("viewed_at") >= F.lit(catalog.ACTIVE_SINCE)).select("user_id").distinct()
     assert got.select("user_id").distinct().join(active, "user_id", "left_anti").count() == 0
+
+
+def test_top_courses_match_spark_scoring(spark, sf001):
+    from learnlytics.ml import recommend
+    from learnlytics.plans import courses
+
+    ratings = courses.course_ratings(
+        read_table(spark, sf001, "chapter_views"), read_table(spark, sf001, "chapters")
+    )
+    model, _, _ = recommend.fit_recommender(ratings)
+    mine = recommend.top_courses(model, 5)
+    spark_recs = recommend._explode_recs(model.recommendForAllUsers(5))
+    assert mine.count() == spark_recs.count()
+    joined = mine.alias("a").join(spark_recs.alias("b"), ["user_id", "rank"])
+    close = F.abs(F.col("a.predicted_rating") - F.col("b.predicted_rating")) < 1e-3
+    assert joined.where(~close).count() == 0

@@ -81,3 +81,22 @@ def test_watermark_drops_only_late_and_open(spark, sf001, scratch):
     assert got.count() <= full.count()
     extra = got.join(full, ["window_start", "course_name", "watch_time"], "left_anti").count()
     assert extra == 0
+
+
+def test_leaderboard_over_many_batches_equals_sql(spark, sf001, scratch):
+    from tests.oracle import assert_same_rows
+
+    staged = _land_in_parts(spark, sf001, "view_records", f"{scratch}/landing", 4)
+    assert len(staged) == 4
+    stream = feeds.folder_stream(spark, f"{scratch}/landing/*", "view_records", max_files_per_trigger=1)
+    board = stream_jobs.watch_time_leaderboard(stream, f"{scratch}/work")
+    assert_same_rows(board, watch.WATCH_TIME_LEADERBOARD_SQL, sf001)
+
+
+def test_log_sliding_over_many_batches_equals_sql(spark, sf001, scratch):
+    from tests.oracle import assert_same_rows
+
+    _land_in_parts(spark, sf001, "server_logs", f"{scratch}/landing", 3)
+    stream = feeds.folder_stream(spark, f"{scratch}/landing/*", "server_logs", max_files_per_trigger=1)
+    counts = stream_jobs.sliding_level_counts(stream, f"{scratch}/work")
+    assert_same_rows(counts, stream_logs.LOG_LEVEL_SLIDING_COUNTS_SQL, sf001)
