@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.ml.evaluation import regression_metrics
 from learnlytics.ml.report import ModelRun
 from learnlytics.operators.sampling import split_frames
 from learnlytics.sources.workspace import shared_dir
@@ -133,15 +132,24 @@ def _explode_recs(recs: DataFrame) -> DataFrame:
 
 
 def _test_metrics(model: ALSModel, fit_part: DataFrame, test_part: DataFrame) -> dict:
-    scored = model.transform(test_part).withColumnRenamed("rating", "label")
-    metrics = {"test": regression_metrics(scored)}
+    """RMSE on test pairs whose user and course were fitted, beside the fit-mean baseline.
+
+    Two aggregates: the fitting mean, then both errors in one pass over the
+    scored test pairs.
+    """
     mean = fit_part.agg(F.avg("rating")).first()[0]
-    metrics["test_mean_baseline_rmse"] = regression_metrics(
-        scored.withColumn("prediction", F.lit(mean))
-    )["rmse"]
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
-    metrics["test_rmse"] = evaluator.evaluate(scored) if metrics["test"]["rows"] else None
-    return metrics
+    scored = model.transform(test_part)
+    err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+    base = F.col("rating").cast("double") - F.lit(mean if mean is not None else 0.0)
+    row = scored.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"), F.sum(base * base).alias("sse_mean")
+    ).first()
+    n = row["n"]
+    return {
+        "test_pairs_scored": int(n),
+        "test_rmse": (row["sse"] / n) ** 0.5 if n else None,
+        "test_mean_baseline_rmse": (row["sse_mean"] / n) ** 0.5 if n else None,
+    }
 
 
 def recommend_courses(
@@ -153,7 +161,12 @@ def recommend_courses(
     viewed courses may be recommended; ``seen`` flags them, from one join of
     the (at most n per user) recommendations with the ratings.
     """
-    model, fit_part, test_part = fit_recommender(ratings, seed=seed)
+    kept = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, fit_part, test_part = fit_recommender(kept, seed=seed)
+        metrics = _test_metrics(model, fit_part, test_part)
+    finally:
+        kept.unpersist()
     recs = top_courses(model, n)
     viewed = ratings.select("user_id", "course_id", F.lit(True).alias("seen"))
     out = recs.join(viewed, ["user_id", "course_id"], "left").select(
@@ -164,7 +177,7 @@ def recommend_courses(
         model.write().overwrite().save(model_path)
     return ModelRun(
         predictions=out,
-        metrics=_test_metrics(model, fit_part, test_part),
+        metrics=metrics,
         params={"rank": 10, "regParam": 0.1, "maxIter": 10},
         model=model,
         saved_to=model_path,
@@ -179,11 +192,16 @@ def recommend_for_active_users(
     Users unknown to the fitted model get no rows. Predictions: user_id, rank,
     course_id, predicted_rating.
     """
-    model, fit_part, test_part = fit_recommender(ratings, seed=seed)
+    kept = ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, fit_part, test_part = fit_recommender(kept, seed=seed)
+        metrics = _test_metrics(model, fit_part, test_part)
+    finally:
+        kept.unpersist()
     users = (
         views.where(F.col("user_id").isNotNull() & (F.col("viewed_at") >= F.lit(since)))
         .select(F.col("user_id").cast("int").alias("user"))
         .distinct()
     )
     recs = top_courses(model, n, users)
-    return ModelRun(predictions=recs, metrics=_test_metrics(model, fit_part, test_part), model=model)
+    return ModelRun(predictions=recs, metrics=metrics, model=model)

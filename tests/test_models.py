@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from learnlytics import catalog
@@ -111,3 +112,20 @@ def test_top_courses_match_spark_scoring(spark, sf001):
     joined = mine.alias("a").join(spark_recs.alias("b"), ["user_id", "rank"])
     close = F.abs(F.col("a.predicted_rating") - F.col("b.predicted_rating")) < 1e-3
     assert joined.where(~close).count() == 0
+
+
+@pytest.mark.xfail(
+    strict=True,
+    reason="rank 10, regParam 0.1, 10 rounds overfit users with about four ratings each; "
+    "test RMSE is about twice that of the fitting mean",
+)
+def test_recommender_beats_mean_rating(spark, sf001):
+    from learnlytics.ml import recommend
+    from learnlytics.plans import courses
+
+    ratings = courses.course_ratings(
+        read_table(spark, sf001, "chapter_views"), read_table(spark, sf001, "chapters")
+    )
+    run = recommend.recommend_courses(ratings)
+    assert run.metrics["test_pairs_scored"] > 0
+    assert run.metrics["test_rmse"] < run.metrics["test_mean_baseline_rmse"]
