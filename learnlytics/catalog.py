@@ -10,6 +10,7 @@ session's shared folder (see ``learnlytics.sources.workspace``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ from learnlytics.streaming import jobs as stream_jobs
 from learnlytics.sources.workspace import fresh_dir
 
 
+log = logging.getLogger("learnlytics.catalog")
+
+
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
@@ -55,14 +59,16 @@ def chapter_views_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "chapters"),
         fresh_dir(spark, "chapter_views_clean"),
     )
+    log.info("chapter_views_clean: %d valid, %d quarantined", gate.valid_rows, gate.quarantined_rows)
     return gate.valid
 
 
 def chapter_views_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewed (user, chapter) pairs, written while counting input rows."""
-    pairs, _rows = courses.dedup_views(
+    pairs, rows = courses.dedup_views(
         _t(spark, data_dir, "chapter_views"), fresh_dir(spark, "chapter_views_dedup")
     )
+    log.info("chapter_views_dedup: %d input rows read", rows)
     return pairs
 
 
@@ -227,6 +233,7 @@ def log_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = logs.stage_parsed_lines(
         _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_lines_parsed")
     )
+    log.info("log_lines_parsed: %d parsed, %d quarantined", gate.valid_rows, gate.quarantined_rows)
     return gate.valid.drop("datetime")
 
 
@@ -240,6 +247,7 @@ def log_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = logs.stage_parsed_lines(
         _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_monthly_report")
     )
+    log.info("log_monthly_report: %d parsed, %d quarantined", gate.valid_rows, gate.quarantined_rows)
     return logs.monthly_report(gate.valid)
 
 

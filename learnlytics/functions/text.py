@@ -1,7 +1,9 @@
 """Column expressions for cleaning and tokenising free text.
 
-All of them are built-in Spark expressions, so they run inside whole-stage
-generated code on the executors; no Python runs per row.
+All of them are built-in Spark (JVM) expressions evaluated on the executors;
+no Python runs per row. Jobs that need one row per token explode the raw
+split and filter afterwards, which keeps the per-token tests in generated
+code rather than in array lambdas.
 
 Two notions of white space appear, on purpose:
 
@@ -59,3 +61,8 @@ def has_non_space(col: Column) -> Column:
 def word_tokens(col: Column) -> Column:
     """Cleaned words of a line: letters only, lower case, space-split, no blank tokens."""
     return F.filter(space_tokens(letters_lower(col)), lambda t: has_non_space(t))
+
+
+def raw_word_pieces(col: Column) -> Column:
+    """The space-split pieces of a cleaned line, blanks included (explode, then filter)."""
+    return F.split(letters_lower(col), " ")

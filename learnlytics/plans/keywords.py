@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.functions.text import is_blank, space_tokens, word_tokens
+from learnlytics.functions.text import has_non_space, is_blank, raw_word_pieces
 from learnlytics.operators.joins import bounded_broadcast
 from learnlytics.operators.ranking import top_n
 
@@ -28,7 +28,8 @@ def cleaned_words(lines: DataFrame, text_col: str = "value") -> DataFrame:
     dropped. A line that is blank after cleaning yields no token, so blank
     lines drop out without a separate pass over the text.
     """
-    return lines.select(F.explode(word_tokens(F.col(text_col))).alias("word"))
+    pieces = lines.select(F.explode(raw_word_pieces(F.col(text_col))).alias("word"))
+    return pieces.where(has_non_space(F.col("word")))
 
 
 def word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value") -> DataFrame:
@@ -62,7 +63,7 @@ def corrected_word_counts(
     """
     table = DEFAULT_CORRECTIONS if corrections is None else corrections
     lookup = F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
-    tokens = lines.select(F.explode(word_tokens(F.col(text_col))).alias("token"))
+    tokens = cleaned_words(lines, text_col).select(F.col("word").alias("token"))
     fixed = F.coalesce(F.element_at(lookup, F.col("token")), F.col("token"))
     return tokens.groupBy(fixed.alias("word")).agg(F.count(F.lit(1)).alias("occurrences"))
 
@@ -73,18 +74,18 @@ def token_totals(lines: DataFrame, text_col: str = "value") -> DataFrame:
     Nothing is cleaned: punctuation, digits, tabs and case stay; only empty
     tokens are dropped. Lengths are in code points.
     """
-    toks = space_tokens(F.col(text_col))
-    return lines.select(
+    pieces = lines.select(
         is_blank(F.col(text_col)).alias("blank"),
-        F.size(toks).alias("t"),
-        F.size(F.filter(toks, lambda t: F.length(t) > 1)).alias("lt"),
-        F.size(F.filter(toks, lambda t: t.contains(":"))).alias("ct"),
-    ).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("blank").cast("bigint").alias("blank_lines"),
-        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.sum("lt"), F.lit(0)).cast("bigint").alias("long_tokens"),
-        F.coalesce(F.sum("ct"), F.lit(0)).cast("bigint").alias("colon_tokens"),
+        F.posexplode_outer(F.split(F.col(text_col), " ")).alias("pos", "tok"),
+    )
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    token = F.col("tok") != ""
+    return pieces.agg(
+        F.count_if(first).cast("bigint").alias("lines"),
+        F.count_if(first & F.col("blank")).cast("bigint").alias("blank_lines"),
+        F.count_if(token).cast("bigint").alias("tokens"),
+        F.count_if(token & (F.length("tok") > 1)).cast("bigint").alias("long_tokens"),
+        F.count_if(token & F.col("tok").contains(":")).cast("bigint").alias("colon_tokens"),
     )
 
 
