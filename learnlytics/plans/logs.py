@@ -43,13 +43,20 @@ def kept_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def leveled_lines(logs: DataFrame) -> DataFrame:
-    """Kept lines that have a comma, with ``level`` and the raw ``datetime`` text."""
+def leveled_lines(logs: DataFrame, separator: str = ",") -> DataFrame:
+    """Kept lines holding ``separator``, with ``level`` (text before it) and the rest as ``datetime``.
+
+    The separator is a comma for collected CSV-style lines; message-style
+    lines such as ``WARN: disk full`` use a colon.
+    """
+    line = F.col("line")
     return (
         kept_lines(logs)
-        .where(F.col("has_comma"))
-        .withColumn("level", F.substring_index("line", ",", 1))
-        .withColumn("datetime", F.expr("substr(line, instr(line, ',') + 1)"))
+        .where(line.contains(separator))
+        .withColumn("level", F.substring_index(line, separator, 1))
+        .withColumn(
+            "datetime", F.substr(line, F.instr(line, separator) + F.lit(len(separator)))
+        )
     )
 
 
@@ -120,18 +127,18 @@ def stage_parsed_lines(logs: DataFrame, out_dir: str) -> GateResult:
     return GateResult(valid, quarantine, gate.valid_rows, gate.quarantined_rows)
 
 
-def level_counts(logs: DataFrame) -> DataFrame:
-    """Lines per level (date not checked): level, lines."""
-    return leveled_lines(logs).groupBy("level").agg(F.count(F.lit(1)).alias("lines"))
+def level_counts(logs: DataFrame, separator: str = ",") -> DataFrame:
+    """Lines per level (the rest of the line is not checked): level, lines."""
+    return leveled_lines(logs, separator).groupBy("level").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def level_group_profile(logs: DataFrame) -> DataFrame:
+def level_group_profile(logs: DataFrame, separator: str = ",") -> DataFrame:
     """Lines per level plus n_levels, the number of level groups, on every row.
 
     The level table holds one row per distinct level, so counting its rows with
     an unpartitioned window touches only that small table.
     """
-    counts = level_counts(logs)
+    counts = level_counts(logs, separator)
     return counts.withColumn("n_levels", F.count(F.lit(1)).over(Window.partitionBy()))
 
 

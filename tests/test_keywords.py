@@ -55,3 +55,19 @@ def test_token_totals_small(spark):
     )
     (r,) = keywords.token_totals(lines).collect()
     assert (r.lines, r.blank_lines, r.tokens, r.long_tokens, r.colon_tokens) == (4, 2, 10, 8, 2)
+
+
+def test_token_totals_message_lines(spark):
+    # Sample lines in the style of an application log, made up for the test.
+    lines = spark.createDataFrame(
+        [
+            ("WARN: Tuesday 4 September 0405",),
+            ("ERROR: Tuesday 4 September 0408",),
+            ("FATAL: Wednesday 5 September 1632",),
+            ("ERROR: Friday 7 September 1854",),
+            ("WARN: Saturday 8 September 1942",),
+        ],
+        "value string",
+    )
+    (r,) = keywords.token_totals(lines).collect()
+    assert (r.tokens, r.long_tokens, r.colon_tokens) == (25, 20, 5)

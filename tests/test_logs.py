@@ -108,3 +108,19 @@ def test_sql_report_order(sample):
     assert [(r.position, r.level, r.month_num) for r in rows] == [
         (1, "FATAL", 4), (2, "INFO", 4), (3, "FATAL", 12), (4, "INFO", 12), (5, "WARN", 12),
     ]
+
+
+def test_message_style_levels(spark):
+    # Sample lines in the style of an application log, made up for the test.
+    values = [
+        "WARN: Tuesday 4 September 0405",
+        "ERROR: Tuesday 4 September 0408",
+        "FATAL: Wednesday 5 September 1632",
+        "ERROR: Friday 7 September 1854",
+        "WARN: Saturday 8 September 1942",
+    ]
+    df = spark.createDataFrame([(v, R) for v in values], SERVER_LOGS)
+    got = {r.level: r.lines for r in logs.level_counts(df, separator=":").collect()}
+    assert got == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    profile = logs.level_group_profile(df, separator=":").collect()
+    assert {r.n_levels for r in profile} == {3}

@@ -51,3 +51,24 @@ def test_country_groups_exact(spark):
     got = {r.trial_id: r.country_group for r in trials.trial_country_groups(df).collect()}
     assert got == {1: "GB", 2: "OTHER", 3: "OTHER", 4: "OTHER", 5: "EUROPE", 6: "UNKNOWN",
                    7: "EUROPE", 8: "OTHER"}
+
+
+def test_watch_totals_small(spark):
+    df = spark.createDataFrame(
+        [(1, "GB", 1, 0, 1, None), (2, "GB", 1, 0, 2, 1), (3, "US", 12, 0, 3, 0)],
+        "trial_id bigint, country string, rebill_period int, chapter_access_count int, "
+        "seconds_watched int, payments_made int",
+    )
+    (r,) = trials.watch_totals(df).collect()
+    assert (r.trials, r.seconds_total, r.paying_trials) == (3, 6, 1)
+    assert abs(r.sqrt_total - 4.146264) < 1e-6
+
+
+def test_gender_encoding_small(spark):
+    df = spark.createDataFrame(
+        [(1, "M", 23, 180, 88, 55), (5, "F", 24, 180, 78, 52), (6, "M", 25, 171, 89, 60),
+         (7, "F", 18, 179, 80, 54), (8, "M", 30, 175, 70, 40), (9, None, 30, 175, 70, 40)],
+        "competitor_id bigint, gender string, age int, height int, weight int, no_of_reps int",
+    )
+    got = {r.competitor_id: (r.gender_index, list(r.gender_vector)) for r in gym.gender_encoding(df).collect()}
+    assert got[1] == (0.0, [1.0]) and got[5] == (1.0, [0.0]) and 9 not in got
