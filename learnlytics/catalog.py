@@ -124,6 +124,13 @@ def course_user_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def course_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers per completion-points tier and the resulting score, per course."""
+    return courses.course_score_breakdown(
+        _t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters")
+    )
+
+
 def course_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion percentage per (user, course)."""
     return courses.course_ratings(
@@ -179,6 +186,11 @@ def exam_pass_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return exams.pass_flags(_t(spark, data_dir, "exam_results"))
 
 
+def exam_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of passing results per subject and year under both pass rules."""
+    return exams.pass_rates(_t(spark, data_dir, "exam_results"))
+
+
 def exam_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of scores per subject."""
     return exams.score_quantiles(_t(spark, data_dir, "exam_results"))

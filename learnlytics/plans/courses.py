@@ -95,6 +95,23 @@ def course_scores(views: DataFrame, chapters: DataFrame) -> DataFrame:
     )
 
 
+def course_score_breakdown(views: DataFrame, chapters: DataFrame) -> DataFrame:
+    """How each viewed course's score is made up: viewers per points tier.
+
+    Columns: course_id, viewers, tier_10, tier_4, tier_2, tier_0, score, where
+    score = 10 x tier_10 + 4 x tier_4 + 2 x tier_2.
+    """
+    pts = F.col("points")
+    return course_completion(views, chapters).groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count_if(pts == 10).alias("tier_10"),
+        F.count_if(pts == 4).alias("tier_4"),
+        F.count_if(pts == 2).alias("tier_2"),
+        F.count_if(pts == 0).alias("tier_0"),
+        F.sum(pts).cast("bigint").alias("score"),
+    )
+
+
 def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) -> DataFrame:
     """Titled courses ranked by score descending, then course_id.
 
@@ -363,6 +380,17 @@ SELECT CAST(row_number() OVER (ORDER BY s.score DESC, s.course_id) AS INTEGER) A
 FROM scores s JOIN course_titles t USING (course_id)
 """
 
+COURSE_SCORE_BREAKDOWN_SQL = f"""
+WITH completion AS ({COURSE_COMPLETION_SQL})
+SELECT course_id, CAST(count(*) AS BIGINT) AS viewers,
+       CAST(count(*) FILTER (WHERE points = 10) AS BIGINT) AS tier_10,
+       CAST(count(*) FILTER (WHERE points = 4) AS BIGINT) AS tier_4,
+       CAST(count(*) FILTER (WHERE points = 2) AS BIGINT) AS tier_2,
+       CAST(count(*) FILTER (WHERE points = 0) AS BIGINT) AS tier_0,
+       CAST(sum(points) AS BIGINT) AS score
+FROM completion GROUP BY course_id
+"""
+
 COURSE_RATINGS_SQL = f"""
 WITH completion AS ({COURSE_COMPLETION_SQL})
 SELECT user_id, course_id,

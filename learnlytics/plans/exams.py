@@ -125,6 +125,28 @@ def pass_flags(exams: DataFrame) -> DataFrame:
     )
 
 
+def pass_rates(exams: DataFrame) -> DataFrame:
+    """Per (subject, year): graded results and the share passing each rule.
+
+    Columns: subject, year, graded (results with a grade), passed and
+    subject_passed (counts under the general and the subject's own rule),
+    pass_rate and subject_pass_rate (shares of graded results). Rows with a
+    null grade are not graded and count nowhere.
+    """
+    grade, subject = F.col("grade"), F.col("subject")
+    graded = exams.where(grade.isNotNull())
+    return (
+        graded.groupBy("subject", "year")
+        .agg(
+            F.count(F.lit(1)).alias("graded"),
+            F.count_if(passed(grade)).alias("passed"),
+            F.count_if(subject_passed(grade, subject)).alias("subject_passed"),
+        )
+        .withColumn("pass_rate", F.col("passed") / F.col("graded"))
+        .withColumn("subject_pass_rate", F.col("subject_passed") / F.col("graded"))
+    )
+
+
 def score_quantiles(exams: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of scores per subject.
 
@@ -183,6 +205,22 @@ SELECT student_id, subject, year, score, grade FROM exam_results
 WHERE subject = 'Math' AND year > 2010
 """
 
+EXAM_PASS_RATES_SQL = """
+WITH flags AS (
+  SELECT subject, year,
+         substring(grade, 1, 1) IN ('A', 'B', 'C') AS p,
+         CASE WHEN subject IS NULL THEN NULL
+              WHEN subject = 'Biology' THEN starts_with(grade, 'A')
+              ELSE substring(grade, 1, 1) IN ('A', 'B', 'C') END AS sp
+  FROM exam_results WHERE grade IS NOT NULL)
+SELECT subject, year, CAST(count(*) AS BIGINT) AS graded,
+       CAST(count(*) FILTER (WHERE p) AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE sp) AS BIGINT) AS subject_passed,
+       count(*) FILTER (WHERE p) / count(*) AS pass_rate,
+       count(*) FILTER (WHERE sp) / count(*) AS subject_pass_rate
+FROM flags GROUP BY subject, year
+"""
+
 EXAM_PASS_FLAGS_SQL = """
 SELECT student_id, subject, year, grade,
        grade = 'A+' AS top_grade,

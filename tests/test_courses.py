@@ -141,6 +141,7 @@ def test_views_per_user_positions(spark):
         ("course_completion", courses.COURSE_COMPLETION_SQL),
         ("course_ranking", courses.COURSE_RANKING_SQL),
         ("course_ratings", courses.COURSE_RATINGS_SQL),
+        ("course_score_breakdown", courses.COURSE_SCORE_BREAKDOWN_SQL),
         ("chapter_views_clean", courses.CHAPTER_VIEWS_CLEAN_SQL),
         ("chapter_views_dedup", courses.CHAPTER_VIEWS_DEDUP_SQL),
         ("chapter_view_totals", courses.CHAPTER_VIEW_TOTALS_SQL),

@@ -20,6 +20,7 @@ ORACLES = [
     ("exam_modern_art_2007", exams.EXAM_MODERN_ART_2007_SQL),
     ("exam_math_after_2010", exams.EXAM_MATH_AFTER_2010_SQL),
     ("exam_pass_flags", exams.EXAM_PASS_FLAGS_SQL),
+    ("exam_pass_rates", exams.EXAM_PASS_RATES_SQL),
 ]
 
 
