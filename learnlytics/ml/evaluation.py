@@ -10,29 +10,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def regression_metrics(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
-    """R2 and root mean squared error, from one aggregate."""
+def regression_metrics(
+    predictions: DataFrame,
+    label: str = "label",
+    prediction: str = "prediction",
+    baseline: float | None = None,
+) -> dict:
+    """R2, RMSE and the label mean from one aggregate.
+
+    With ``baseline`` (a constant prediction such as the fitting mean), the
+    same pass also gives ``baseline_rmse``.
+    """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    (row,) = predictions.agg(
+    aggs = [
         F.count(F.lit(1)).alias("n"),
         F.avg(y).alias("mean"),
         F.sum((y - p) * (y - p)).alias("sse"),
         F.var_pop(y).alias("var"),
-    ).collect()
-    if not row["n"]:
-        return {"rows": 0, "r2": None, "rmse": None}
-    sst = row["var"] * row["n"]
-    r2 = 1.0 - row["sse"] / sst if sst else None
-    return {"rows": int(row["n"]), "r2": r2, "rmse": (row["sse"] / row["n"]) ** 0.5}
+    ]
+    if baseline is not None:
+        b = y - F.lit(float(baseline))
+        aggs.append(F.sum(b * b).alias("sse_base"))
+    (row,) = predictions.agg(*aggs).collect()
+    n = row["n"]
+    if not n:
+        return {"rows": 0, "r2": None, "rmse": None, "mean": None}
+    sst = row["var"] * n
+    out = {
+        "rows": int(n),
+        "r2": 1.0 - row["sse"] / sst if sst else None,
+        "rmse": (row["sse"] / n) ** 0.5,
+        "mean": row["mean"],
+    }
+    if baseline is not None:
+        out["baseline_rmse"] = (row["sse_base"] / n) ** 0.5
+    return out
 
 
 def accuracy(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
     """Share of rows whose prediction equals the label."""
-    (row,) = predictions.agg(
-        F.avg((F.col(label).cast("double") == F.col(prediction).cast("double")).cast("double"))
-    ).collect()
-    return row[0]
+    return accuracies(predictions, label, [prediction])[prediction]
+
+
+def accuracies(predictions: DataFrame, label: str, prediction_cols: list[str]) -> dict:
+    """Accuracy of several prediction columns, plus ``majority_share``, from one aggregate.
+
+    ``majority_share`` is the share of the most frequent of two label values
+    (0/1), the accuracy of always predicting that class.
+    """
+    y = F.col(label).cast("double")
+    aggs = [
+        F.avg((F.col(c).cast("double") == y).cast("double")).alias(c) for c in prediction_cols
+    ] + [F.avg(y).alias("__positive")]
+    (row,) = predictions.agg(*aggs).collect()
+    out = {c: row[c] for c in prediction_cols}
+    pos = row["__positive"]
+    out["majority_share"] = None if pos is None else max(pos, 1 - pos)
+    return out
 
 
 def confusion_counts(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:

@@ -54,18 +54,18 @@ def price_model(
     ]
     try:
         model = Pipeline(stages=stages).fit(fit_part)
-        fit_scored = model.transform(fit_part)
-        test_scored = model.transform(test_part)
-        fit_metrics = regression_metrics(fit_scored)
+        fit_metrics = regression_metrics(model.transform(fit_part))
     finally:
         fit_part.unpersist()
+    test_scored = model.transform(test_part)
     tvs_model = model.stages[-1]
     best = tvs_model.bestModel
-    metrics = {"fit": fit_metrics, "test": regression_metrics(test_scored)}
-    mean_price = fit_part.agg(F.avg("label")).first()[0]
-    metrics["test_baseline_rmse"] = regression_metrics(
-        test_scored.withColumn("prediction", F.lit(mean_price))
-    )["rmse"]
+    test_metrics = regression_metrics(test_scored, baseline=fit_metrics["mean"])
+    metrics = {
+        "fit": fit_metrics,
+        "test": test_metrics,
+        "test_baseline_rmse": test_metrics.get("baseline_rmse"),
+    }
     if model_path:
         model.write().overwrite().save(model_path)
     return ModelRun(

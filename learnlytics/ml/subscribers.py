@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.ml.evaluation import accuracy, regression_metrics
+from learnlytics.ml.evaluation import accuracies, regression_metrics
 from learnlytics.ml.features import as_array, assembler, frequency_indexers, one_hot
 from learnlytics.ml.report import ModelRun
 from learnlytics.ml.tuning import chosen_params, grid_search
@@ -161,12 +161,10 @@ def churn_model(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1) ->
         F.col("churn_label").cast("int").alias("label"),
         F.col("prediction").cast("int").alias("prediction"),
     )
-    (shares,) = predictions.agg(F.avg("label").alias("positive_share")).collect()
-    positive_share = shares["positive_share"]
-    majority = None if positive_share is None else max(positive_share, 1 - positive_share)
+    scores = accuracies(predictions, "label", ["prediction"])
     return ModelRun(
         predictions=predictions,
-        metrics={"test_accuracy": accuracy(predictions), "majority_share": majority},
+        metrics={"test_accuracy": scores["prediction"], "majority_share": scores["majority_share"]},
         params=chosen_params(tvs_model),
         coefficients=[float(c) for c in best.coefficients],
         intercept=float(best.intercept),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import country_group
-from learnlytics.ml.evaluation import accuracy
+from learnlytics.ml.evaluation import accuracies
 from learnlytics.ml.features import assembler, frequency_indexers
 from learnlytics.ml.report import ModelRun
 from learnlytics.operators.sampling import split_frames
@@ -54,6 +54,7 @@ def trial_conversion(trials: DataFrame, seed: int = 42, test_fraction: float = 0
         F.col("tree_prediction").cast("int").alias("tree_prediction"),
         F.col("forest_prediction").cast("int").alias("forest_prediction"),
     )
+    scores = accuracies(predictions, "label", ["tree_prediction", "forest_prediction"])
     labels = list(indexer.labels)
     index_map = IndexToString(inputCol="i", outputCol="country_group", labels=labels)
     groups = index_map.transform(
@@ -62,8 +63,9 @@ def trial_conversion(trials: DataFrame, seed: int = 42, test_fraction: float = 0
     return ModelRun(
         predictions=predictions,
         metrics={
-            "tree_accuracy": accuracy(predictions, prediction="tree_prediction"),
-            "forest_accuracy": accuracy(predictions, prediction="forest_prediction"),
+            "tree_accuracy": scores["tree_prediction"],
+            "forest_accuracy": scores["forest_prediction"],
+            "majority_share": scores["majority_share"],
         },
         extra={
             "tree_rules": tree.toDebugString,
