@@ -19,9 +19,22 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` hinted for broadcast when it holds at most ``max_rows`` rows."""
     if df.isStreaming:
         return df
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def broadcast_when(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` hinted for broadcast when an earlier check proved it small.
+
+    Use when several frames derive from one checked table (say, aggregates of a
+    catalogue), each no larger than it, so one check covers them all.
+    """
+    return F.broadcast(df) if small else df

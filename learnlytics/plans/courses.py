@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import completion_points
-from learnlytics.operators.joins import bounded_broadcast
+from learnlytics.operators.joins import bounded_broadcast, broadcast_when, is_bounded
 from learnlytics.operators.quality import GateResult, quality_gate
 from learnlytics.operators.ranking import global_position, small_position
 from learnlytics.sources.files import read_many
@@ -52,8 +52,9 @@ def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
     A (user, chapter) pair counts once; a chapter listed twice in the
     catalogue counts twice on both sides of the ratio.
     """
-    catalogue = bounded_broadcast(chapter_copies(chapters))
-    sizes = bounded_broadcast(course_sizes(chapters))
+    small = is_bounded(chapters)
+    catalogue = broadcast_when(chapter_copies(chapters), small)
+    sizes = broadcast_when(course_sizes(chapters), small)
     seen = (
         viewed_pairs(views)
         .join(catalogue, "chapter_id")
