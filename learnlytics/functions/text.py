@@ -45,24 +45,11 @@ def letters_lower(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, _NOT_LETTER_OR_SPACE, ""))
 
 
-def space_tokens(col: Column) -> Column:
-    """Split on the space character alone and drop empty tokens.
-
-    Nothing else is trimmed, so a tab stays inside its token.
-    """
-    return F.filter(F.split(col, " "), lambda t: t != "")
-
-
 def has_non_space(col: Column) -> Column:
     """True when the text holds at least one character outside regex white space."""
     return col.rlike(r"\S")
 
 
-def word_tokens(col: Column) -> Column:
-    """Cleaned words of a line: letters only, lower case, space-split, no blank tokens."""
-    return F.filter(space_tokens(letters_lower(col)), lambda t: has_non_space(t))
-
-
 def raw_word_pieces(col: Column) -> Column:
     """The space-split pieces of a cleaned line, blanks included (explode, then filter)."""
     return F.split(letters_lower(col), " ")

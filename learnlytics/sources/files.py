@@ -47,8 +47,3 @@ def read_csv_header(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """CSV with a header row and column types inferred from the data (one extra pass)."""
     return spark.read.csv(list(paths), header=True, inferSchema=True)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a Parquet table."""
-    df.write.mode(mode).parquet(path)

@@ -124,3 +124,18 @@ def test_message_style_levels(spark):
     assert got == {"WARN": 2, "ERROR": 2, "FATAL": 1}
     profile = logs.level_group_profile(df, separator=":").collect()
     assert {r.n_levels for r in profile} == {3}
+
+
+def test_month_numbers_from_names(spark):
+    from pyspark.sql import functions as F
+
+    from learnlytics.functions.dates import MONTH_NAMES, month_number
+    from learnlytics.functions.rules import register_rule_functions
+
+    df = spark.createDataFrame([(m,) for m in MONTH_NAMES + ["Decemberr", None]], "m string")
+    got = [r.n for r in df.select(month_number(F.col("m")).alias("n")).collect()]
+    assert got == list(range(1, 13)) + [None, None]
+    register_rule_functions(spark)
+    df.createOrReplaceTempView("month_cases")
+    via_sql = [r.n for r in spark.sql("SELECT month_num(m) AS n FROM month_cases").collect()]
+    assert via_sql == got

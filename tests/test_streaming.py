@@ -100,3 +100,25 @@ def test_log_sliding_over_many_batches_equals_sql(spark, sf001, scratch):
     stream = feeds.folder_stream(spark, f"{scratch}/landing/*", "server_logs", max_files_per_trigger=1)
     counts = stream_jobs.sliding_level_counts(stream, f"{scratch}/work")
     assert_same_rows(counts, stream_logs.LOG_LEVEL_SLIDING_COUNTS_SQL, sf001)
+
+
+def test_socket_feed_shape_without_connecting(spark):
+    lines = feeds.socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["value", "received_at"]
+
+
+def test_kafka_feed_needs_the_connector(spark):
+    with pytest.raises(Exception, match="(?i)kafka"):
+        feeds.kafka_records(spark, "localhost:9092", "viewrecords")
+
+
+def test_console_preview_runs(spark, sf001, scratch):
+    from learnlytics.streaming.runner import console_preview
+
+    query = console_preview(watch.tumbling_watch_time(watch.decode_records(
+        feeds.table_stream(spark, sf001, "view_records"))), rows=3)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None
+    finally:
+        query.stop()
