@@ -3,8 +3,9 @@
     spark-submit -m learnlytics course_ranking /data/platform --output /data/out/ranking
     python -m learnlytics --list
 
-The session takes its settings from spark-submit or spark-defaults; set
-``spark.checkpoint.dir`` to a shared folder on a cluster.
+The session takes its settings from spark-submit or spark-defaults, over the
+cluster profile of ``learnlytics.session``; set ``spark.checkpoint.dir`` to a
+shared folder on a cluster.
 """
 
 from __future__ import annotations
@@ -43,10 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir")
 
-    from pyspark.sql import SparkSession
+    from learnlytics.session import builder
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = SparkSession.builder.appName(f"learnlytics-{args.job}").getOrCreate()
+    spark = builder(f"learnlytics-{args.job}").getOrCreate()
     result = available[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)
