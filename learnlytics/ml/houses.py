@@ -67,7 +67,7 @@ def price_model(
         "test_baseline_rmse": test_metrics.get("baseline_rmse"),
     }
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return ModelRun(
         predictions=test_scored.select("id", "date", "price", "prediction"),
         metrics=metrics,

@@ -174,7 +174,7 @@ def recommend_courses(
         F.coalesce(F.col("seen"), F.lit(False)).alias("seen"),
     )
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return ModelRun(
         predictions=out,
         metrics=metrics,

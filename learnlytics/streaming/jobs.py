@@ -13,25 +13,40 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from learnlytics.streaming import logs as stream_logs
 from learnlytics.streaming import watch
-from learnlytics.streaming.runner import append_to_table, complete_to_table, run_until_done
+from learnlytics.streaming.runner import (
+    append_to_table,
+    batch_path,
+    complete_to_table,
+    run_until_done,
+)
 
 
 def run_complete(
     stream: DataFrame, work_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Drain ``stream`` in complete mode into ``work_dir/table``; return that table."""
+    """Drain ``stream`` in complete mode under ``work_dir``; return the newest published table.
+
+    When this run published nothing new (its input was already processed),
+    the newest batch folder already under ``work_dir/table`` is read instead.
+    """
     table, checkpoint = f"{work_dir}/table", f"{work_dir}/checkpoint"
-    run_until_done(complete_to_table(stream, table, checkpoint, finish))
+    published: list[int] = []
+    run_until_done(complete_to_table(stream, table, checkpoint, finish, published=published))
     spark = stream.sparkSession
+    if published:
+        return spark.read.parquet(batch_path(table, max(published)))
     try:
-        return spark.read.parquet(table)
+        stored = spark.read.parquet(table)
     except AnalysisException:
-        # No micro-batch ran (empty input): publish an empty table of the right shape.
+        # No micro-batch ever ran (empty input): an empty table of the right shape.
         empty = spark.createDataFrame([], stream.schema)
         return empty if finish is None else finish(empty)
+    newest = stored.agg(F.max("batch")).first()[0]
+    return spark.read.parquet(batch_path(table, newest))
 
 
 def run_append(stream: DataFrame, work_dir: str) -> DataFrame:

@@ -5,10 +5,13 @@ Two delivery shapes:
 * append -- new rows only, through the Parquet file sink. Its commit log in
   the checkpoint makes delivery exactly-once across restarts.
 * complete -- the whole result table after every micro-batch, through
-  ``foreachBatch``. Each batch overwrites the target, so replaying a batch
-  after a failure rewrites the same table: idempotent, no duplicates.
-  An optional ``finish`` function turns the batch (say, per-slide buckets)
-  into the published table (say, sliding windows or a leaderboard).
+  ``foreachBatch``. Batch ``n`` is published as its own table
+  ``<path>/batch=<n>``; replaying a batch after a failure rewrites only that
+  batch's own folder with the same rows, so delivery is idempotent and nothing
+  else under ``path`` is ever removed. The newest batch folder is the current
+  result; expiring older ones is left to the table's owner. An optional
+  ``finish`` function turns the batch (say, per-slide buckets) into the
+  published table (say, sliding windows or a leaderboard).
 
 ``available_now=True`` processes everything available and stops, which is how
 scheduled jobs and tests drive a stream; otherwise the query keeps running on
@@ -55,12 +58,18 @@ def complete_to_table(
     finish: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    published: list[int] | None = None,
 ) -> StreamingQuery:
-    """Publish the full result after every micro-batch by overwriting ``path``."""
+    """Publish the full result after every micro-batch as ``<path>/batch=<id>``.
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    Batch ids published by this process are appended to ``published``.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch if finish is None else finish(batch)
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(batch_path(path, batch_id))
+        if published is not None:
+            published.append(batch_id)
 
     writer = (
         stream.writeStream.outputMode("complete")
@@ -70,6 +79,11 @@ def complete_to_table(
     return _trigger(writer, available_now, interval).start()
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """Folder holding the result published by micro-batch ``batch_id``."""
+    return f"{path}/batch={batch_id}"
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an ``available_now`` query to drain its input, then surface any failure."""
     query.awaitTermination()

@@ -122,3 +122,10 @@ def test_console_preview_runs(spark, sf001, scratch):
         assert query.lastProgress is not None
     finally:
         query.stop()
+
+
+def test_rerun_without_new_input_returns_the_published_table(spark, sf001, scratch):
+    first = stream_jobs.tumbling_watch_time(feeds.table_stream(spark, sf001, "view_records"), f"{scratch}/w")
+    again = stream_jobs.tumbling_watch_time(feeds.table_stream(spark, sf001, "view_records"), f"{scratch}/w")
+    assert first.count() == again.count() > 0
+    assert first.exceptAll(again).count() == 0
