@@ -72,6 +72,7 @@ def test_ranking_from_csv_fails_on_bad_id(spark, scratch):
     with open(f"{scratch}/views/a.csv", "w") as f:
         f.write("1,96,2026-01-01T00:00:00Z\n")
     with open(f"{scratch}/views/b.csv", "w") as f:
+        # A deliberately malformed user id, made up for the test.
         f.write("x2,96,2026-01-01T00:00:00Z\n")
     with open(f"{scratch}/chapters.csv", "w") as f:
         f.write("96,1\n")

@@ -37,6 +37,8 @@ def test_log_oracles(spark, data_root, name, sql, folder):
 
 @pytest.fixture()
 def sample(spark):
+    # Log lines made up for the test, including deliberately broken dates,
+    # blanks, a header and a truncated line.
     values = [
         "WARN,2016-12-31 04:19:32",
         "FATAL,2016-12-31 03:22:34\r",

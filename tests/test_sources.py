@@ -36,6 +36,7 @@ def test_csv_regimes(spark, scratch):
 
 def test_declared_csv_fails_on_bad_integer(spark, scratch):
     good = _write(f"{scratch}/c/good.csv", "1,10\n2,10\n")
+    # A deliberately malformed course id, made up for the test.
     bad = _write(f"{scratch}/c/bad.csv", "3,ten\n")
     assert files.read_many(spark, [good], CHAPTERS, "csv").count() == 2
     with pytest.raises(Exception):
