@@ -240,26 +240,36 @@ def views_per_user(views: DataFrame) -> DataFrame:
     )
 
 
-def user_chapter_lists(views: DataFrame) -> DataFrame:
-    """Each user's viewed chapters as one ascending list, repeats kept: user_id, chapters, n_views.
+def user_chapter_runs(views: DataFrame) -> DataFrame:
+    """Each user's viewed chapters in run form: user_id, runs (ascending chapter_id, repeats), n_views.
 
     The shuffle carries (chapter, repeat count) pairs, pre-aggregated on the
     map side per (user, chapter), so a heavy user moves at most one entry per
-    distinct chapter; the list is expanded only when the output row is built.
+    distinct chapter and the row stays bounded by the chapter catalogue.
     """
     per_pair = (
         counted_views(views)
         .groupBy("user_id", "chapter_id")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("repeats"))
     )
-    grouped = per_pair.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("chapter_id", "n"))).alias("runs"),
-        F.sum("n").cast("bigint").alias("n_views"),
+    return per_pair.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("chapter_id", "repeats"))).alias("runs"),
+        F.sum("repeats").cast("bigint").alias("n_views"),
     )
+
+
+def user_chapter_lists(views: DataFrame) -> DataFrame:
+    """Each user's viewed chapters as one ascending list, repeats kept: user_id, chapters, n_views.
+
+    Built from ``user_chapter_runs``; the runs are expanded only when the
+    output row is formed. The expanded list holds one element per view, so a
+    user with more views than an array can hold (about two billion) should be
+    read in run form instead.
+    """
     expanded = F.flatten(
-        F.transform("runs", lambda r: F.array_repeat(r["chapter_id"], r["n"].cast("int")))
+        F.transform("runs", lambda r: F.array_repeat(r["chapter_id"], r["repeats"].cast("int")))
     )
-    return grouped.select("user_id", expanded.alias("chapters"), "n_views")
+    return user_chapter_runs(views).select("user_id", expanded.alias("chapters"), "n_views")
 
 
 def course_titles_left(chapters: DataFrame, titles: DataFrame) -> DataFrame:
