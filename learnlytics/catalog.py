@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnlytics.ml import evaluation, gym, recommend, subscribers
 from learnlytics.ml import houses as ml_houses
@@ -87,6 +88,17 @@ def user_chapter_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return courses.user_chapter_lists(_t(spark, data_dir, "chapter_views"))
 
 
+def user_chapter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's viewed chapters as parallel lists of chapter ids and repeat counts."""
+    runs = courses.user_chapter_runs(_t(spark, data_dir, "chapter_views"))
+    return runs.select(
+        "user_id",
+        F.col("runs.chapter_id").alias("chapter_ids"),
+        F.col("runs.repeats").alias("repeats"),
+        "n_views",
+    )
+
+
 def course_titles_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses with chapters and their upper-cased title, or BLANK."""
     return courses.course_titles_left(

@@ -441,6 +441,16 @@ SELECT user_id, list_sort(list(chapter_id)) AS chapters, CAST(count(*) AS BIGINT
 FROM chapter_views WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL GROUP BY user_id
 """
 
+USER_CHAPTER_RUNS_SQL = """
+WITH p AS (
+  SELECT user_id, chapter_id, count(*) AS repeats FROM chapter_views
+  WHERE user_id IS NOT NULL AND chapter_id IS NOT NULL GROUP BY ALL)
+SELECT user_id, list(chapter_id ORDER BY chapter_id) AS chapter_ids,
+       list(CAST(repeats AS BIGINT) ORDER BY chapter_id) AS repeats,
+       CAST(sum(repeats) AS BIGINT) AS n_views
+FROM p GROUP BY user_id
+"""
+
 COURSE_TITLES_LEFT_SQL = """
 SELECT c.course_id, coalesce(upper(t.title), 'BLANK') AS title_upper
 FROM (SELECT DISTINCT course_id FROM chapters) c LEFT JOIN course_titles t USING (course_id)

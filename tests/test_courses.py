@@ -148,6 +148,7 @@ def test_views_per_user_positions(spark):
         ("chapter_view_totals", courses.CHAPTER_VIEW_TOTALS_SQL),
         ("views_per_user", courses.VIEWS_PER_USER_SQL),
         ("user_chapter_lists", courses.USER_CHAPTER_LISTS_SQL),
+        ("user_chapter_runs", courses.USER_CHAPTER_RUNS_SQL),
         ("course_titles_left", courses.COURSE_TITLES_LEFT_SQL),
         ("titled_course_views_right", courses.TITLED_COURSE_VIEWS_SQL),
         ("course_viewers", courses.COURSE_VIEWERS_SQL),
