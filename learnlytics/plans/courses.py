@@ -353,7 +353,14 @@ def course_user_matrix(views: DataFrame, chapters: DataFrame) -> DataFrame:
     column count is bounded by the catalogue (and by ``spark.sql.pivotMaxValues``).
     """
     ratings = course_ratings(views, chapters)
-    course_ids = sorted(r["course_id"] for r in chapters.select("course_id").distinct().collect())
+    limit = int(views.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
+    listed = chapters.select("course_id").distinct().limit(limit + 1).collect()
+    if len(listed) > limit:
+        raise ValueError(
+            f"more than {limit} courses: too many columns for one row per user "
+            "(raise spark.sql.pivotMaxValues, or use course_ratings in long form)"
+        )
+    course_ids = sorted(r["course_id"] for r in listed)
     wide = ratings.groupBy("user_id").pivot("course_id", course_ids).agg(F.first("rating"))
     return wide.select(
         "user_id", *[F.col(str(c)).alias(f"course_{c}") for c in course_ids]
