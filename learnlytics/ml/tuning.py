@@ -16,12 +16,13 @@ def grid_search(
     elastic_net_params: Sequence[float],
     train_ratio: float,
     seed: int,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TrainValidationSplit:
     """TrainValidationSplit over regParam x elasticNetParam.
 
-    Candidates are fitted ``parallelism`` at a time; the split's two parts are
-    cached by Spark for the duration of the search.
+    Candidates are fitted ``parallelism`` at a time as concurrent Spark jobs
+    sharing the executors; the split's two parts are cached by Spark for the
+    duration of the search.
     """
     grid = (
         ParamGridBuilder()
