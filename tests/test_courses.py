@@ -180,3 +180,13 @@ def test_user_matrix_matches_ratings(spark, sf0001):
         )),
     ).where(F.col("value").isNotNull())
     assert long.count() == ratings.count()
+
+
+def test_left_join_blank_golden(spark):
+    # Courses 4, 6 and 10 have chapters; only 1-6 have titles.
+    chapters = spark.createDataFrame([(1, 4), (2, 6), (3, 10), (4, 10)], CHAPTERS)
+    titles = spark.createDataFrame(
+        [(1, "John"), (2, "Bob"), (3, "Alan"), (4, "Doris"), (5, "Shaw"), (6, "Ava")], COURSE_TITLES
+    )
+    got = {r.course_id: r.title_upper for r in courses.course_titles_left(chapters, titles).collect()}
+    assert got == {4: "DORIS", 6: "AVA", 10: "BLANK"}
