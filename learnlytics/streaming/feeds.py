@@ -13,8 +13,6 @@ processed in the query checkpoint, so a restart neither skips nor repeats one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +66,20 @@ def table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if _is_single_file(spark, path, name):
+        # A file stream watches folders: watch the parent, admitting only this file.
+        parent, base = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", base).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_single_file(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether ``path`` is one Parquet file rather than a folder of them, on any file system."""
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    base = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + base)
+
+
 def folder_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

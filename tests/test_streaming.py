@@ -129,3 +129,9 @@ def test_rerun_without_new_input_returns_the_published_table(spark, sf001, scrat
     again = stream_jobs.tumbling_watch_time(feeds.table_stream(spark, sf001, "view_records"), f"{scratch}/w")
     assert first.count() == again.count() > 0
     assert first.exceptAll(again).count() == 0
+
+
+def test_table_stream_reads_a_folder_table(spark, sf001, scratch):
+    read_table(spark, sf001, "view_records").repartition(3).write.parquet(f"{scratch}/t/view_records.parquet")
+    ingested = stream_jobs.ingest_records(feeds.table_stream(spark, f"{scratch}/t", "view_records"), f"{scratch}/w")
+    assert ingested.count() == read_table(spark, sf001, "view_records").count()
