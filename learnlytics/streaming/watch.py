@@ -56,8 +56,12 @@ def watermarked_watch_time(
 ) -> DataFrame:
     """Tumbling watch time that emits each window once the watermark passes its end.
 
-    Records later than ``lateness`` behind the latest event time seen are
-    dropped, which bounds the state; use append mode.
+    The watermark trails the latest event time seen by ``lateness``; windows
+    that end before it are emitted once and their state is dropped, which
+    bounds the state (use append mode). A record whose window ended before the
+    watermark of the previous micro-batch is dropped; Spark judges lateness
+    against that watermark, so a record may slip in during the one batch in
+    which the watermark first passes its window.
     """
     return tumbling_watch_time(decoded.withWatermark("event_time", lateness), length, units)
 

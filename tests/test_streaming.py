@@ -135,3 +135,35 @@ def test_table_stream_reads_a_folder_table(spark, sf001, scratch):
     read_table(spark, sf001, "view_records").repartition(3).write.parquet(f"{scratch}/t/view_records.parquet")
     ingested = stream_jobs.ingest_records(feeds.table_stream(spark, f"{scratch}/t", "view_records"), f"{scratch}/w")
     assert ingested.count() == read_table(spark, sf001, "view_records").count()
+
+
+def test_watermark_drops_a_record_that_arrives_too_late(spark, scratch):
+    import datetime as dt
+    import time
+
+    from learnlytics.sources.tables import VIEW_RECORDS
+
+    def at(minute):
+        return dt.datetime(2026, 5, 4, 10, minute, tzinfo=dt.timezone.utc)
+
+    # Watch records made up for the test: the third file brings one record
+    # 26 minutes behind the latest time seen two batches earlier. Spark judges
+    # late input against the watermark of the batch before, so the record is
+    # dropped only once that watermark has moved past its window.
+    batches = [
+        [(b"A", 0, 0, at(0)), (b"A", 0, 1, at(30)), (b"B", 0, 2, at(31))],
+        [(b"B", 0, 3, at(29))],
+        [(b"A", 0, 4, at(5))],
+        [(b"C", 0, 5, at(59))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(
+            [(None, v, "views", p, o, t, 0) for v, p, o, t in rows], VIEW_RECORDS
+        ).coalesce(1).write.parquet(f"{scratch}/land/f{i}")
+        time.sleep(1.1)
+    stream = feeds.folder_stream(spark, f"{scratch}/land/*", "view_records", max_files_per_trigger=1)
+    got = stream_jobs.watermarked_watch_time(stream, f"{scratch}/w", lateness="10 minutes")
+    cells = {(r.window_start.minute, r.course_name): r.watch_time for r in got.collect()}
+    assert (4, "A") not in cells  # 10:05 arrived after the watermark passed 10:20
+    assert cells[(0, "A")] == 5 and cells[(30, "A")] == 5
+    assert cells[(30, "B")] == 5 and cells[(28, "B")] == 5
