@@ -141,3 +141,44 @@ def test_month_numbers_from_names(spark):
     df.createOrReplaceTempView("month_cases")
     via_sql = [r.n for r in spark.sql("SELECT month_num(m) AS n FROM month_cases").collect()]
     assert via_sql == got
+
+
+def test_datetime_parse_matches_python_calendar(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from learnlytics.functions.dates import datetime_fields, split_datetime
+
+    rng = random.Random(11)
+
+    def field(v, pad):
+        return f"{v:02d}" if pad else str(v)
+
+    cases = []
+    for _ in range(3000):
+        y = rng.choice([1999, 2015, 2016, 2018, 2020, 2100, 999, 10000])
+        mo, d = rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 25), rng.randint(0, 61), rng.randint(0, 61)
+        text = f"{y}-{field(mo, rng.random() < .5)}-{field(d, rng.random() < .5)} " + ":".join(
+            field(v, rng.random() < .5) for v in (h, mi, s)
+        )
+        cases.append(text)
+    cases += ["2016-2-29 0:0:0", "2015-2-29 0:0:0", "2016-12-31 23:59:59", "2016-1-1 1:2", "x"]
+    df = spark.createDataFrame([(c,) for c in cases], "t string")
+    parsed = split_datetime(df, "t").select("t", datetime_fields(F.col("dt_parts"))["instant"].alias("i"))
+    got = {r.t: r.i for r in parsed.collect()}
+
+    def expected(text):
+        import re
+
+        m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", text)
+        if not m:
+            return None
+        try:
+            return dt.datetime(*map(int, m.groups()))
+        except ValueError:
+            return None
+
+    for text in cases:
+        assert got[text] == expected(text), text
