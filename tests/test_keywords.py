@@ -71,3 +71,26 @@ def test_token_totals_message_lines(spark):
     )
     (r,) = keywords.token_totals(lines).collect()
     assert (r.tokens, r.long_tokens, r.colon_tokens) == (25, 20, 5)
+
+
+def test_word_counts_match_a_plain_python_count(spark):
+    import random
+    import re
+    from collections import Counter
+
+    rng = random.Random(3)
+    alphabet = list("abcXYZ ") * 4 + ["  ", "\t", "\r", "\x0b", "\x0c", "\x1c", "é", "ß", "'", "-", "7", ".", "\n"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(1500)]
+    stops = ["abc", "Abc", "a ", "x"]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    stop_df = spark.createDataFrame([(w,) for w in stops], "word string")
+    got = {r.word: r.occurrences for r in keywords.word_counts(df, stop_df).collect()}
+
+    white = " \t\n\x0b\x0c\r"
+    expected = Counter()
+    for line in lines:
+        cleaned = re.sub(r"[^a-zA-Z \t\n\x0b\x0c\r]", "", line).lower()
+        for token in cleaned.split(" "):
+            if token and any(c not in white for c in token) and token not in stops:
+                expected[token] += 1
+    assert got == dict(expected)
