@@ -34,17 +34,14 @@ MONTH_NAMES = [
 
 
 def split_datetime(df: DataFrame, text_col: str, out_col: str = "dt_parts") -> DataFrame:
-    """Add ``out_col``: the six numeric fields of a well-shaped date-time text, else null.
+    """Add ``out_col``: the six digit fields of a well-shaped date-time text, else null.
 
     The shape test and the split run once per row. They sit in a one-row
     generator, so later filters on the parsed values stay above it instead
     of being pushed below and re-running the text parsing once per reference.
     """
     text = F.col(text_col)
-    parts = F.when(
-        text.rlike(LOG_DATETIME_PATTERN),
-        F.transform(F.split(text, "[- :]"), lambda x: x.cast("int")),
-    )
+    parts = F.when(text.rlike(LOG_DATETIME_PATTERN), F.split(text, "[- :]"))
     return df.select("*", F.explode_outer(F.array(parts)).alias(out_col))
 
 
@@ -55,7 +52,7 @@ def datetime_fields(parts: Column) -> Column:
     the parts form a real calendar date-time: hours 0-23, minutes and seconds
     0-59, no 30 February, no month 13.
     """
-    year, month, day, hour, minute, second = (parts[i] for i in range(6))
+    year, month, day, hour, minute, second = (parts[i].cast("int") for i in range(6))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     ok = in_range & instant.isNotNull()
