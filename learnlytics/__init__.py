@@ -14,6 +14,9 @@ Layout:
 * ``streaming`` -- Structured Streaming jobs over the watch-record and log feeds.
 * ``ml``        -- feature encoding, model recipes and evaluation.
 * ``catalog``   -- every job as a function of ``(spark, data_dir)``.
+* ``session``   -- the cluster settings profile the jobs are designed for.
+
+Run a job from the command line with ``python -m learnlytics <job> <data_dir>``.
 """
 
 __version__ = "0.1.0"
