@@ -1,7 +1,8 @@
 """Run one job from the command line, e.g. under spark-submit.
 
-    spark-submit -m learnlytics course_ranking /data/platform --output /data/out/ranking
     python -m learnlytics --list
+    python -m learnlytics course_ranking /data/platform --output /data/out/ranking
+    spark-submit --py-files learnlytics.zip learnlytics/__main__.py course_ranking /data/platform
 
 The session takes its settings from spark-submit or spark-defaults, over the
 cluster profile of ``learnlytics.session``; set ``spark.checkpoint.dir`` to a
