@@ -129,3 +129,15 @@ def test_recommender_beats_mean_rating(spark, sf001):
     run = recommend.recommend_courses(ratings)
     assert run.metrics["test_pairs_scored"] > 0
     assert run.metrics["test_rmse"] < run.metrics["test_mean_baseline_rmse"]
+
+
+def test_unseen_category_is_still_encoded(spark):
+    from pyspark.ml import Pipeline
+
+    from learnlytics.ml.features import as_array, frequency_indexers, one_hot
+
+    fit = spark.createDataFrame([("a",), ("a",), ("b",)], "zip string")
+    later = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "zip string")
+    model = Pipeline(stages=frequency_indexers(["zip"], handle_invalid="keep") + [one_hot(["zip_index"])]).fit(fit)
+    got = {r.zip: list(r.code) for r in model.transform(later).select("zip", as_array("zip_index_code").alias("code")).collect()}
+    assert got == {"a": [1.0, 0.0], "b": [0.0, 1.0], "z": [0.0, 0.0], None: [0.0, 0.0]}
