@@ -257,7 +257,7 @@ def log_lines_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_lines_parsed")
     )
     log.info("log_lines_parsed: %d parsed, %d quarantined", gate.valid_rows, gate.quarantined_rows)
-    return gate.valid.drop("datetime")
+    return gate.valid.drop("datetime", "pad_bits")
 
 
 def log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

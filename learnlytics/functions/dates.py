@@ -68,6 +68,65 @@ def datetime_fields(parts: Column) -> Column:
     return F.struct(*[F.when(ok, v).alias(k) for k, v in fields.items()])
 
 
+def padding_bits(parts: Column) -> Column:
+    """Which of month, day, hour, minute and second were written with two digits.
+
+    Bits 16, 8, 4, 2 and 1 in that order. With the parsed instant, these bits
+    determine the written text exactly (the year always has four digits).
+    """
+    weights = [16, 8, 4, 2, 1]
+    bits = [F.when(F.length(parts[i + 1]) == 2, F.lit(w)).otherwise(F.lit(0)) for i, w in enumerate(weights)]
+    total = bits[0]
+    for b in bits[1:]:
+        total = total + b
+    return total.cast("int")
+
+
+def packed_time_text(instant: Column, bits: Column) -> Column:
+    """One long ordering by instant, then by padding bits: micros x 32 + bits.
+
+    The maximum of this long is a hash-aggregatable stand-in for the maximum
+    of (instant, written text); ``unpack_time`` and ``unpack_text`` undo it.
+    Four-digit years keep it well inside a signed 64-bit range.
+    """
+    return F.shiftleft(F.unix_micros(instant), 5).bitwiseOR(bits.cast("bigint"))
+
+
+def unpack_time(packed: Column) -> Column:
+    """The instant packed by ``packed_time_text``."""
+    return F.timestamp_micros(F.shiftright(packed, 5))
+
+
+def unpack_text(packed: Column) -> Column:
+    """The written date-time text packed by ``packed_time_text``, from its UTC fields.
+
+    Fields come from the day number and the second of the day, so the result
+    does not depend on the session time zone.
+    """
+    bits = packed.bitwiseAND(F.lit(31))
+    seconds = F.unix_seconds(unpack_time(packed))
+    day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    in_day = F.pmod(seconds, F.lit(86400))
+
+    def field(value: Column, bit: int) -> Column:
+        text = value.cast("bigint").cast("string")
+        return F.when(bits.bitwiseAND(F.lit(bit)) != 0, F.lpad(text, 2, "0")).otherwise(text)
+
+    return F.concat(
+        F.lpad(F.year(day).cast("string"), 4, "0"),
+        F.lit("-"),
+        field(F.month(day), 16),
+        F.lit("-"),
+        field(F.dayofmonth(day), 8),
+        F.lit(" "),
+        field(F.floor(in_day / 3600), 4),
+        F.lit(":"),
+        field(F.floor(F.pmod(in_day, F.lit(3600)) / 60), 2),
+        F.lit(":"),
+        field(F.pmod(in_day, F.lit(60)), 1),
+    )
+
+
 def month_name(month_num: Column) -> Column:
     """English month name of a month number 1-12."""
     return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_num)

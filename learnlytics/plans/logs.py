@@ -23,7 +23,11 @@ from learnlytics.functions.dates import (
     datetime_fields,
     day_label,
     month_name,
+    packed_time_text,
+    padding_bits,
     split_datetime,
+    unpack_text,
+    unpack_time,
 )
 from learnlytics.functions.rules import register_rule_functions
 from learnlytics.functions.text import strip_edges
@@ -69,7 +73,11 @@ def classified_lines(logs: DataFrame) -> DataFrame:
     level = F.when(F.col("has_comma"), F.substring_index("line", ",", 1))
     text = F.when(F.col("has_comma"), F.expr("substr(line, instr(line, ',') + 1)"))
     split = split_datetime(kept.withColumn("level", level).withColumn("datetime", text), "datetime")
-    parsed = split.withColumn("dt", datetime_fields(F.col("dt_parts"))).drop("dt_parts")
+    parsed = (
+        split.withColumn("dt", datetime_fields(F.col("dt_parts")))
+        .withColumn("pad_bits", padding_bits(F.col("dt_parts")))
+        .drop("dt_parts")
+    )
     reason = (
         F.when(~F.col("has_comma"), "no_comma")
         .when(F.col("dt.instant").isNull(), "bad_datetime")
@@ -78,7 +86,11 @@ def classified_lines(logs: DataFrame) -> DataFrame:
 
 
 def parsed_lines(logs: DataFrame) -> DataFrame:
-    """Valid lines: level, event_time, month_name, month_num, day_label, received_at, datetime."""
+    """Valid lines: level, event_time, month_name, month_num, day_label, received_at, datetime, pad_bits.
+
+    ``pad_bits`` records which fields of the text were zero-padded (see
+    ``functions.dates.padding_bits``).
+    """
     valid = classified_lines(logs).where(F.col("reason").isNull())
     return valid.select(
         "level",
@@ -88,6 +100,7 @@ def parsed_lines(logs: DataFrame) -> DataFrame:
         day_label(F.col("dt.year"), F.col("dt.month"), F.col("dt.day")).alias("day_label"),
         "received_at",
         "datetime",
+        "pad_bits",
     )
 
 
@@ -117,11 +130,19 @@ def stage_parsed_lines(logs: DataFrame, out_dir: str) -> GateResult:
             F.col("reason").isNull(),
             day_label(F.col("dt.year"), F.col("dt.month"), F.col("dt.day")),
         ).alias("day_label"),
+        F.when(F.col("reason").isNull(), F.col("pad_bits")).alias("pad_bits"),
         "reason",
     )
     gate = quality_gate(rows, "reason", out_dir)
     valid = gate.valid.select(
-        "level", "event_time", "month_name", "month_num", "day_label", "received_at", "datetime"
+        "level",
+        "event_time",
+        "month_name",
+        "month_num",
+        "day_label",
+        "received_at",
+        "datetime",
+        "pad_bits",
     )
     quarantine = gate.quarantine.select("value", "received_at", "reason")
     return GateResult(valid, quarantine, gate.valid_rows, gate.quarantined_rows)
@@ -212,12 +233,20 @@ def level_month_grid(parsed: DataFrame) -> DataFrame:
 def latest_per_level(parsed: DataFrame) -> DataFrame:
     """Latest event time per level, compared as times, with the text of a line holding it.
 
-    Among lines holding the latest time, the greatest text is reported, so the
-    result is the same on every run.
+    The time and the text's zero-padding are packed into one long whose
+    maximum is taken with an ordinary hash aggregate (a maximum over a
+    (time, text) pair would force a sort-based aggregate over every line);
+    the text is rebuilt from the packed value. Among lines holding the latest
+    time, the one with the most padding bits set is reported, so the result
+    is the same on every run.
     """
-    return parsed.groupBy("level").agg(
-        F.max("event_time").alias("latest"),
-        F.max(F.struct("event_time", "datetime"))["datetime"].alias("latest_text"),
+    best = parsed.groupBy("level").agg(
+        F.max(packed_time_text(F.col("event_time"), F.col("pad_bits"))).alias("packed")
+    )
+    return best.select(
+        "level",
+        unpack_time(F.col("packed")).alias("latest"),
+        unpack_text(F.col("packed")).alias("latest_text"),
     )
 
 
@@ -342,7 +371,13 @@ FROM levels l CROSS JOIN months m LEFT JOIN counts c ON c.level = l.level AND c.
 
 LOG_LATEST_PER_LEVEL_SQL = f"""
 WITH {_CLEAN_LINES}
-SELECT level, CAST(max(ts) AS TIMESTAMPTZ) AS latest, max({{'t': ts, 'd': dt}}).d AS latest_text
+SELECT level, CAST(max(ts) AS TIMESTAMPTZ) AS latest,
+       arg_max(dt, epoch_us(ts) * 32
+         + (CASE WHEN length(string_split_regex(dt, '[- :]')[2]) = 2 THEN 16 ELSE 0 END)
+         + (CASE WHEN length(string_split_regex(dt, '[- :]')[3]) = 2 THEN 8 ELSE 0 END)
+         + (CASE WHEN length(string_split_regex(dt, '[- :]')[4]) = 2 THEN 4 ELSE 0 END)
+         + (CASE WHEN length(string_split_regex(dt, '[- :]')[5]) = 2 THEN 2 ELSE 0 END)
+         + (CASE WHEN length(string_split_regex(dt, '[- :]')[6]) = 2 THEN 1 ELSE 0 END)) AS latest_text
 FROM valid GROUP BY level
 """
 

@@ -182,3 +182,30 @@ def test_datetime_parse_matches_python_calendar(spark):
 
     for text in cases:
         assert got[text] == expected(text), text
+
+
+def test_packed_time_text_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from learnlytics.functions.dates import (
+        datetime_fields,
+        packed_time_text,
+        padding_bits,
+        split_datetime,
+        unpack_text,
+        unpack_time,
+    )
+
+    texts = ["2016-12-31 23:59:59", "2016-2-9 4:05:06", "0999-01-1 0:0:00", "1969-7-20 20:17:40",
+             "2015-04-21 14:32:21", "2015-4-21 14:32:21", "9999-12-31 23:59:59"]
+    df = split_datetime(spark.createDataFrame([(t,) for t in texts], "t string"), "t")
+    packed = df.select(
+        "t",
+        datetime_fields(F.col("dt_parts"))["instant"].alias("i"),
+        packed_time_text(
+            datetime_fields(F.col("dt_parts"))["instant"], padding_bits(F.col("dt_parts"))
+        ).alias("p"),
+    )
+    rows = packed.select("t", "i", unpack_time(F.col("p")).alias("i2"), unpack_text(F.col("p")).alias("t2")).collect()
+    for r in rows:
+        assert r.t2 == r.t and r.i2 == r.i
