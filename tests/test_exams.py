@@ -106,3 +106,16 @@ def test_quantiles_within_rank_error(spark, sf001):
             positions = [i for i, v in enumerate(s) if v == value]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
         assert q.median_score <= q.p90_score
+
+
+def test_deviation_exactly_on_a_rounding_tie(spark):
+    # 63 zeros and one score d give a sample deviation of exactly d / 8:
+    # 0.125, 0.375 and 0.625, which round half away from zero to 0.13, 0.38, 0.63.
+    rows = []
+    for subject, d in (("A", 1), ("B", 3), ("C", 5)):
+        rows += [(i, subject, 2000, 0, "E") for i in range(63)] + [(63, subject, 2000, d, "E")]
+    got = {
+        r.subject: (r.results, r.avg_score, r.std_score)
+        for r in exams.subject_year_stats(spark.createDataFrame(rows, EXAM_RESULTS)).collect()
+    }
+    assert got == {"A": (64, 0.02, 0.13), "B": (64, 0.05, 0.38), "C": (64, 0.08, 0.63)}
