@@ -51,7 +51,7 @@ def fit_recommender(
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
-        checkpointInterval=5,
+        checkpointInterval=10,
     )
     return als.fit(fit_part), fit_part, test_part
 
