@@ -28,6 +28,7 @@ log = logging.getLogger("learnlytics.catalog")
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of the data folder, read with its declared schema."""
     return read_table(spark, data_dir, name)
 
 

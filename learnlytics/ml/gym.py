@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
@@ -59,7 +60,11 @@ def gender_encoding(gym: DataFrame) -> DataFrame:
 
 
 def cluster_sweep(
-    gym: DataFrame, ks=range(2, 9), max_iter: int = 20, seed: int = 7, parallelism: int = 4
+    gym: DataFrame,
+    ks: Iterable[int] = range(2, 9),
+    max_iter: int = 20,
+    seed: int = 7,
+    parallelism: int = 4,
 ) -> ModelRun:
     """k-means for each k, reporting sizes, squared error and silhouette.
 
