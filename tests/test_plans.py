@@ -49,3 +49,9 @@ def test_no_cartesian_products(spark, sf0001):
     for name in ["course_completion", "log_level_month_grid", "house_correlation_matrix", "churn_label_rates"]:
         plan = _plan(getattr(catalog, name)(spark, sf0001))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["log_latest_per_level", "exam_score_range", "course_viewers", "chapter_view_totals"])
+def test_aggregates_are_hash_based(spark, sf0001, name):
+    plan = _plan(getattr(catalog, name)(spark, sf0001))
+    assert "SortAggregate" not in plan, name
