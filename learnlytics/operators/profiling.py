@@ -54,7 +54,9 @@ def _pearson(a: str, b: str) -> Column:
     if a == b:
         sd = F.stddev_samp(xm)
         return F.when(sd > 0, F.lit(1.0))
-    return F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
+    found = F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym))
+    # Rounding can carry a perfect correlation just past 1.
+    return F.when(found > 1, F.lit(1.0)).when(found < -1, F.lit(-1.0)).otherwise(found)
 
 
 def _pairs_frame(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import completion_points
-from learnlytics.operators.joins import bounded_broadcast, broadcast_when, is_bounded
 from learnlytics.operators.quality import GateResult, quality_gate
 from learnlytics.operators.ranking import global_position, small_position
 from learnlytics.sources.files import read_many
@@ -52,9 +51,8 @@ def course_completion(views: DataFrame, chapters: DataFrame) -> DataFrame:
     A (user, chapter) pair counts once; a chapter listed twice in the
     catalogue counts twice on both sides of the ratio.
     """
-    small = is_bounded(chapters)
-    catalogue = broadcast_when(chapter_copies(chapters), small)
-    sizes = broadcast_when(course_sizes(chapters), small)
+    catalogue = chapter_copies(chapters)
+    sizes = course_sizes(chapters)
     seen = (
         viewed_pairs(views)
         .join(catalogue, "chapter_id")
@@ -121,7 +119,7 @@ def course_ranking(views: DataFrame, chapters: DataFrame, titles: DataFrame) ->
     set is bounded by the title catalogue, so a plain window numbers it.
     """
     ranked = course_scores(views, chapters).join(
-        bounded_broadcast(titles.select("course_id", "title")), "course_id"
+        titles.select("course_id", "title"), "course_id"
     )
     ranked = small_position(ranked, [F.col("score").desc(), F.col("course_id").asc()])
     return ranked.select(
@@ -160,7 +158,7 @@ def clean_views(views: DataFrame, chapters: DataFrame, out_dir: str) -> GateResu
     ``null_chapter_id`` or ``unknown_chapter`` (first that applies). Repeated
     input rows stay repeated; a chapter listed twice does not double a row.
     """
-    courses = bounded_broadcast(chapters.select("chapter_id", "course_id").distinct())
+    courses = chapters.select("chapter_id", "course_id").distinct()
     classified = views.join(courses, "chapter_id", "left").select(
         "user_id",
         "chapter_id",
@@ -275,7 +273,7 @@ def user_chapter_lists(views: DataFrame) -> DataFrame:
 def course_titles_left(chapters: DataFrame, titles: DataFrame) -> DataFrame:
     """Every course with chapters and its title upper-cased, BLANK when untitled."""
     courses = chapters.select("course_id").distinct()
-    named = courses.join(bounded_broadcast(titles.select("course_id", "title")), "course_id", "left")
+    named = courses.join(titles.select("course_id", "title"), "course_id", "left")
     return named.select("course_id", F.coalesce(F.upper("title"), F.lit("BLANK")).alias("title_upper"))
 
 
@@ -290,7 +288,7 @@ def titled_course_views(views: DataFrame, chapters: DataFrame, titles: DataFrame
         .groupBy("chapter_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    courses = bounded_broadcast(chapters.select("chapter_id", "course_id").distinct())
+    courses = chapters.select("chapter_id", "course_id").distinct()
     per_course = (
         per_chapter.join(courses, "chapter_id")
         .groupBy("course_id")
@@ -307,7 +305,7 @@ def titled_course_views(views: DataFrame, chapters: DataFrame, titles: DataFrame
 
 
 def _course_viewer_rows(views: DataFrame, chapters: DataFrame) -> DataFrame:
-    courses = bounded_broadcast(chapters.select("chapter_id", "course_id").distinct())
+    courses = chapters.select("chapter_id", "course_id").distinct()
     return counted_views(views).join(courses, "chapter_id").select("course_id", "user_id")
 
 
@@ -321,7 +319,7 @@ def course_viewers(views: DataFrame, chapters: DataFrame) -> DataFrame:
 
 
 def course_viewers_approx(
-    views: DataFrame, chapters: DataFrame, relative_error: float = 0.01
+    views: DataFrame, chapters: DataFrame, relative_error: float = 0.0125
 ) -> DataFrame:
     """Estimated distinct viewers per course from a HyperLogLog++ sketch.
 
@@ -349,18 +347,10 @@ def course_user_matrix(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """User x course matrix of completion percentages; one column ``course_<id>`` per course.
 
     Cells the user never viewed are null. The pivot columns are the courses of
-    the catalogue, listed up front so Spark skips its discovery pass; the
-    column count is bounded by the catalogue (and by ``spark.sql.pivotMaxValues``).
+    the catalogue, listed up front so Spark skips its discovery pass.
     """
     ratings = course_ratings(views, chapters)
-    limit = int(views.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    listed = chapters.select("course_id").distinct().limit(limit + 1).collect()
-    if len(listed) > limit:
-        raise ValueError(
-            f"more than {limit} courses: too many columns for one row per user "
-            "(raise spark.sql.pivotMaxValues, or use course_ratings in long form)"
-        )
-    course_ids = sorted(r["course_id"] for r in listed)
+    course_ids = sorted(r["course_id"] for r in chapters.select("course_id").distinct().collect())
     wide = ratings.groupBy("user_id").pivot("course_id", course_ids).agg(F.first("rating"))
     return wide.select(
         "user_id", *[F.col(str(c)).alias(f"course_{c}") for c in course_ids]

@@ -30,7 +30,7 @@ def students_per_year(exams: DataFrame) -> DataFrame:
     return exams.groupBy("year").agg(F.count_distinct("student_id").alias("students"))
 
 
-def students_per_year_approx(exams: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def students_per_year_approx(exams: DataFrame, relative_error: float = 0.0125) -> DataFrame:
     """Sketch-based distinct students per year, never above the year's row count."""
     return exams.groupBy("year").agg(
         F.least(

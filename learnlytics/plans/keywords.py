@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions.text import has_non_space, is_blank, raw_word_pieces
-from learnlytics.operators.joins import bounded_broadcast
 from learnlytics.operators.ranking import top_n
 
 # Known misspellings in subtitles and their corrections (one identity entry).
@@ -40,7 +39,7 @@ def word_counts(lines: DataFrame, stop_words: DataFrame, text_col: str = "value"
     counts = cleaned_words(lines, text_col).groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    stops = bounded_broadcast(stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct())
+    stops = stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
     return counts.join(stops, "word", "left_anti")
 
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlytics.operators.joins import bounded_broadcast
 from learnlytics.operators.ranking import top_n_per_group
 
 UNITS_PER_RECORD = 5
@@ -154,7 +153,7 @@ def enrich_with_course(decoded: DataFrame, titles: DataFrame) -> DataFrame:
     A stream-static left join against the title table, broadcast behind a
     size check. A title shared by two courses yields two rows.
     """
-    lookup = bounded_broadcast(titles.select(F.col("title").alias("course_name"), "course_id"))
+    lookup = titles.select(F.col("title").alias("course_name"), "course_id")
     return decoded.join(lookup, "course_name", "left").select(
         "partition", "offset", "event_time", "course_name", "course_id"
     )

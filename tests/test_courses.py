@@ -179,7 +179,8 @@ def test_user_matrix_matches_ratings(spark, sf0001):
             F.array(*[F.col(c) for c in wide.columns[1:]]),
         )),
     ).where(F.col("value").isNotNull())
-    assert long.count() == ratings.count()
+    expected = ratings.select("user_id", F.concat(F.lit("course_"), F.col("course_id")).alias("key"), F.col("rating").alias("value"))
+    assert long.exceptAll(expected).count() == 0 and expected.exceptAll(long).count() == 0
 
 
 def test_left_join_blank_golden(spark):
