@@ -1,24 +1,54 @@
-"""Course recommender: explicit-rating matrix factorisation (ALS) on completion ratings.
+"""Course recommender: rating deviations and matrix factorisation (ALS).
 
-Ratings are completion percentages per (user, course). They are split 90/10 on
-a hash of (user, course, seed). ALS alternates distributed least-squares
-solves over user and course blocks; with the session's checkpoint folder set it
-also cuts its lineage every ``checkpointInterval`` rounds, so a lost executor
-does not replay the whole factorisation.
+Ratings are completion percentages per (user, course). A rating is expected to be
+the mean of all, plus how the course and then the user deviate from it. Each
+deviation is drawn to zero by ``SHRINK`` ratings, since most users have few. ALS
+is fitted to what is left, in units of ``SCALE``. The session's checkpoint folder
+lets it cut its lineage, so a lost executor does not replay the factorisation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.ml.report import ModelRun
 from learnlytics.operators.sampling import split_frames
-from learnlytics.sources.workspace import shared_dir
+from learnlytics.sources.workspace import shared_dir, written
+
+SHRINK = 10
+SCALE = 100.0
+#: Courses whose factors are sent to the tasks at a time, and users scored against them at a time.
+COURSE_BLOCK = 50_000
+USER_SLICE = 256
+
+
+@dataclass
+class Recommender:
+    """The factors with the mean and the deviations they were fitted beside."""
+
+    als: ALSModel
+    mean: float
+    courses: DataFrame
+    users: DataFrame
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Adds ``prediction`` to pairs of a fitted ``user`` and ``item``; other pairs are dropped."""
+        found = self.als.transform(pairs).join(self.courses, "item").join(self.users, "user")
+        rest = F.col("prediction").cast("double") * SCALE
+        return found.withColumn("prediction", F.lit(self.mean) + F.col("course_shift") + F.col("user_shift") + rest)
+
+
+def als_id(column: str) -> Column:
+    """The id as the 32-bit integer that ALS needs; an id out of range fails the job."""
+    fits = F.col(column).between(-(2**31), 2**31 - 1) | F.col(column).isNull()
+    return F.when(fits, F.col(column)).otherwise(F.raise_error(F.lit(f"{column} does not fit 32 bits"))).cast("int")
 
 
 def fit_recommender(
@@ -28,117 +58,126 @@ def fit_recommender(
     rank: int = 10,
     reg_param: float = 0.1,
     max_iter: int = 10,
-) -> tuple[ALSModel, DataFrame, DataFrame]:
-    """Fit ALS on the fitting part; return (model, fit part, test part).
-
-    Ids are cast to 32-bit integers as ALS requires; an id out of that range
-    fails the cast rather than wrapping.
-    """
+) -> tuple[Recommender, DataFrame, DataFrame]:
+    """Fit to the fitting part; return (model, fit part, test part)."""
     shared_dir(ratings.sparkSession)
     data = ratings.select(
-        F.col("user_id").cast("int").alias("user"),
-        F.col("course_id").cast("int").alias("item"),
-        F.col("rating").cast("float").alias("rating"),
+        als_id("user_id").alias("user"), als_id("course_id").alias("item"), F.col("rating").cast("float").alias("rating")
     )
     fit_part, test_part = split_frames(data, ["user", "item"], test_fraction, seed)
+    mean = fit_part.agg(F.avg("rating")).first()[0] or 0.0
+
+    def shifts(rows: DataFrame, key: str, name: str) -> DataFrame:
+        drawn = F.sum("rest") / (F.count(F.lit(1)) + SHRINK)
+        return written(rows.groupBy(key).agg(drawn.alias(name)), name)
+
+    rest = fit_part.withColumn("rest", F.col("rating").cast("double") - F.lit(mean))
+    courses = shifts(rest, "item", "course_shift")
+    rest = rest.join(courses, "item").withColumn("rest", F.col("rest") - F.col("course_shift"))
+    users = shifts(rest, "user", "user_shift")
+    rest = rest.join(users, "user").select(
+        "user", "item", ((F.col("rest") - F.col("user_shift")) / SCALE).cast("float").alias("rest")
+    )
     als = ALS(
         rank=rank,
         regParam=reg_param,
         maxIter=max_iter,
         userCol="user",
         itemCol="item",
-        ratingCol="rating",
+        ratingCol="rest",
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
         checkpointInterval=10,
     )
-    return als.fit(fit_part), fit_part, test_part
-
-
-# Largest item catalogue scored from a broadcast factor matrix; beyond it the
-# blocked scoring of Spark's ALS model is used.
-MAX_BROADCAST_ITEMS = 200_000
-
-_RECS_SCHEMA = "user_id bigint, rank int, course_id bigint, predicted_rating float"
-
-
-def _score_batches(item_ids: np.ndarray, item_matrix: np.ndarray, n: int):
-    def score(batches):
-        k = min(n, len(item_ids))
-        for pdf in batches:
-            if pdf.empty or k == 0:
-                continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            scores = users @ item_matrix.T
-            # Order by score descending, ties by item id ascending.
-            order = np.lexsort((np.broadcast_to(item_ids, scores.shape), -scores), axis=1)[:, :k]
-            top = np.take_along_axis(scores, order, axis=1)
-            yield pd.DataFrame(
-                {
-                    "user_id": np.repeat(pdf["id"].to_numpy().astype(np.int64), k),
-                    "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), len(pdf)),
-                    "course_id": item_ids[order].reshape(-1).astype(np.int64),
-                    "predicted_rating": top.reshape(-1).astype(np.float32),
-                }
-            )
-
-    return score
-
-
-def top_courses(model: ALSModel, n: int, users: DataFrame | None = None) -> DataFrame:
+    return Recommender(als.fit(rest), mean, courses, users), fit_part, test_part
+
+
+def _course_blocks(model: Recommender) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Course ids, ascending, with their factors and shift as rows, a bounded block at a time."""
+    rows = model.als.itemFactors.withColumnRenamed("id", "item").join(model.courses, "item").orderBy("item")
+    ids: list[int] = []
+    factors: list[list[float]] = []
+    for item, features, shift in rows.select("item", "features", "course_shift").toLocalIterator():
+        ids.append(item)
+        factors.append([*features, shift / SCALE])
+        if len(ids) == COURSE_BLOCK:
+            yield np.array(ids, np.int64), np.array(factors, np.float32)
+            ids, factors = [], []
+    if ids:
+        yield np.array(ids, np.int64), np.array(factors, np.float32)
+
+
+def _best(scores: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` best scores of each row and their ids; ties go to the smaller id."""
+    n = min(n, scores.shape[1])
+    least = np.partition(scores, -n, axis=1)[:, -n]
+    row, column = np.nonzero(scores >= least[:, None])
+    ids = np.broadcast_to(ids, scores.shape)[row, column]
+    order = np.lexsort((ids, -scores[row, column], row))
+    first = np.searchsorted(row[order], np.arange(len(scores)))
+    chosen = order[first[:, None] + np.arange(n)]
+    return scores[row[chosen], column[chosen]], ids[chosen]
+
+
+def top_courses(model: Recommender, n: int, users: DataFrame | None = None) -> DataFrame:
     """Top ``n`` courses for each fitted user (or each of ``users`` the model knows).
 
-    Columns: user_id, rank, course_id, predicted_rating. The course factor
-    matrix -- bounded by the course catalogue and checked against
-    ``MAX_BROADCAST_ITEMS`` -- is broadcast, and each task scores a batch of
-    users with one matrix product and keeps the top ``n`` per user. No pair
-    table of users and courses is ever formed or shuffled. Larger catalogues
-    use the model's own blocked scoring.
+    Columns: user_id, rank, course_id, predicted_rating. Course factors reach the
+    tasks in blocks; every user carries the best courses so far from one block to
+    the next, so no table of user and course pairs is formed, however long the
+    catalogue is.
     """
-    spark = model.itemFactors.sparkSession
-    user_factors = model.userFactors
+    spark = model.als.itemFactors.sparkSession
+    known = model.als.userFactors.withColumnRenamed("id", "user").join(model.users, "user")
     if users is not None:
-        user_factors = user_factors.join(users.select(F.col("user").alias("id")).distinct(), "id", "left_semi")
-    if model.itemFactors.limit(MAX_BROADCAST_ITEMS + 1).count() > MAX_BROADCAST_ITEMS:
-        recs = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
-        return _explode_recs(recs)
-    items = model.itemFactors.orderBy("id").toPandas()
-    item_ids = items["id"].to_numpy().astype(np.int64)
-    item_matrix = (
-        np.stack(items["features"].to_numpy()).astype(np.float32)
-        if len(items)
-        else np.zeros((0, model.rank), dtype=np.float32)
-    )
-    shared = spark.sparkContext.broadcast((item_ids, item_matrix))
-
-    def score(batches):
-        ids, matrix = shared.value
-        yield from _score_batches(ids, matrix, n)(batches)
-
-    return user_factors.mapInPandas(score, _RECS_SCHEMA)
-
-
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    return recs.select(
+        known = known.join(users.select("user").distinct(), "user", "left_semi")
+    none = F.array().cast("array<long>"), F.array().cast("array<float>")
+    columns = "user int, user_shift double, features array<float>, courses array<long>, scores array<float>"
+    best = known.select("user", "user_shift", "features", none[0].alias("courses"), none[1].alias("scores"))
+    for block in _course_blocks(model):
+        sent = spark.sparkContext.broadcast(block)
+
+        def score(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            ids, factors = sent.value
+            for batch in batches:
+                for start in range(0, batch.num_rows, USER_SLICE):
+                    part = batch.slice(start, USER_SLICE)
+                    own, size = np.ones((part.num_rows, factors.shape[1]), np.float32), part.num_rows
+                    own[:, :-1] = part["features"].flatten().to_numpy().reshape(size, -1)
+                    scores, found = _best(own @ factors.T, ids, n)
+                    scores = np.hstack([part["scores"].flatten().to_numpy().reshape(size, -1), scores])
+                    found = np.hstack([part["courses"].flatten().to_numpy().reshape(size, -1), found])
+                    order = np.lexsort((found, -scores))[:, :n]
+                    ends = pa.array(np.arange(size + 1, dtype=np.int32) * order.shape[1])
+                    lists = [
+                        pa.ListArray.from_arrays(ends, pa.array(np.take_along_axis(x, order, axis=1).ravel()))
+                        for x in (found, scores)
+                    ]
+                    yield pa.RecordBatch.from_arrays(
+                        [part["user"], part["user_shift"], part["features"], *lists],
+                        ["user", "user_shift", "features", "courses", "scores"],
+                    )
+
+        best = best.mapInArrow(score, columns)
+    ranked = best.select("user", "user_shift", F.posexplode(F.arrays_zip("courses", "scores")).alias("place", "found"))
+    rating = F.lit(model.mean) + F.col("user_shift") + F.col("found.scores").cast("double") * SCALE
+    return ranked.select(
         F.col("user").cast("bigint").alias("user_id"),
-        F.posexplode("recommendations").alias("pos", "rec"),
-    ).select(
-        "user_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").cast("bigint").alias("course_id"),
-        F.col("rec.rating").cast("float").alias("predicted_rating"),
+        (F.col("place") + 1).cast("int").alias("rank"),
+        F.col("found.courses").alias("course_id"),
+        rating.cast("float").alias("predicted_rating"),
     )
 
 
-def _test_metrics(model: ALSModel, fit_part: DataFrame, test_part: DataFrame) -> dict:
+def _test_metrics(model: Recommender, fit_part: DataFrame, test_part: DataFrame) -> dict:
     """RMSE on test pairs whose user and course were fitted, beside the fit-mean baseline.
 
     Two aggregates: the fitting mean, then both errors in one pass over the
     scored test pairs.
     """
     mean = fit_part.agg(F.avg("rating")).first()[0]
-    scored = model.transform(test_part)
+    scored = model.predict(test_part)
     err = F.col("rating").cast("double") - F.col("prediction").cast("double")
     base = F.col("rating").cast("double") - F.lit(mean if mean is not None else 0.0)
     row = scored.agg(
@@ -161,12 +200,9 @@ def recommend_courses(
     viewed courses may be recommended; ``seen`` flags them, from one join of
     the (at most n per user) recommendations with the ratings.
     """
-    kept = ratings.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model, fit_part, test_part = fit_recommender(kept, seed=seed)
-        metrics = _test_metrics(model, fit_part, test_part)
-    finally:
-        kept.unpersist()
+    ratings = written(ratings, "ratings")
+    model, fit_part, test_part = fit_recommender(ratings, seed=seed)
+    metrics = _test_metrics(model, fit_part, test_part)
     recs = top_courses(model, n)
     viewed = ratings.select("user_id", "course_id", F.lit(True).alias("seen"))
     out = recs.join(viewed, ["user_id", "course_id"], "left").select(
@@ -174,12 +210,12 @@ def recommend_courses(
         F.coalesce(F.col("seen"), F.lit(False)).alias("seen"),
     )
     if model_path:
-        model.write().save(model_path)
+        model.als.write().save(model_path)
     return ModelRun(
         predictions=out,
         metrics=metrics,
         params={"rank": 10, "regParam": 0.1, "maxIter": 10},
-        model=model,
+        model=model.als,
         saved_to=model_path,
     )
 
@@ -192,16 +228,13 @@ def recommend_for_active_users(
     Users unknown to the fitted model get no rows. Predictions: user_id, rank,
     course_id, predicted_rating.
     """
-    kept = ratings.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model, fit_part, test_part = fit_recommender(kept, seed=seed)
-        metrics = _test_metrics(model, fit_part, test_part)
-    finally:
-        kept.unpersist()
+    ratings = written(ratings, "ratings")
+    model, fit_part, test_part = fit_recommender(ratings, seed=seed)
+    metrics = _test_metrics(model, fit_part, test_part)
     users = (
         views.where(F.col("user_id").isNotNull() & (F.col("viewed_at") >= F.lit(since)))
-        .select(F.col("user_id").cast("int").alias("user"))
+        .select(als_id("user_id").alias("user"))
         .distinct()
     )
     recs = top_courses(model, n, users)
-    return ModelRun(predictions=recs, metrics=metrics, model=model)
+    return ModelRun(predictions=recs, metrics=metrics, model=model.als)
