@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,14 @@ def gender_encoding(gym: DataFrame) -> DataFrame:
     )
 
 
+def squared_error(assigned: DataFrame, centres: list) -> float:
+    """Sum of squared distances of the ``features`` of ``assigned`` to the centres of their clusters."""
+    listed = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    steps = F.zip_with(vector_to_array("features"), listed[F.col("prediction")], lambda x, c: (x - c) * (x - c))
+    distance = F.aggregate(steps, F.lit(0.0), lambda total, x: total + x)
+    return float(assigned.agg(F.sum(distance)).first()[0])
+
+
 def cluster_sweep(
     gym: DataFrame,
     ks: Iterable[int] = range(2, 9),
@@ -87,7 +96,8 @@ def cluster_sweep(
         summary = model.summary
         silhouette = evaluator.evaluate(summary.predictions)
         sizes = sorted((int(s) for s in summary.clusterSizes), reverse=True)
-        return (int(k), sizes, float(summary.trainingCost), float(silhouette))
+        centres = [c.tolist() for c in model.clusterCenters()]
+        return (int(k), sizes, squared_error(summary.predictions, centres), float(silhouette), centres)
 
     try:
         n_rows = features.count()
@@ -95,11 +105,11 @@ def cluster_sweep(
             fitted = list(pool.map(fit_one, list(ks)))
     finally:
         features.unpersist()
-    per_k = [(k, int(n_rows), sizes, sse, sil) for k, sizes, sse, sil in fitted]
+    per_k = [(k, int(n_rows), sizes, sse, sil) for k, sizes, sse, sil, _ in fitted]
     table = gym.sparkSession.createDataFrame(
         per_k, "k int, n_rows bigint, sizes array<bigint>, sse double, silhouette double"
     )
-    return ModelRun(predictions=table, extra={"per_k": per_k})
+    return ModelRun(predictions=table, extra={"per_k": per_k, "centres": [{"sse": f[2], "centres": f[4]} for f in fitted]})
 
 
 GYM_GENDER_ENCODING_SQL = """

@@ -43,7 +43,7 @@ def price_model(
     fit_part, test_part = split_frames(data, ["id", "date"], test_fraction, seed)
     fit_part = fit_part.cache()
     texts = [f"{c}_text" for c in CATEGORIES]
-    lr = LinearRegression(solver="normal", maxIter=100)
+    lr = LinearRegression(solver="l-bfgs", maxIter=200, tol=1e-8)
     search = grid_search(
         lr, RegressionEvaluator(metricName="r2"), [0.01, 0.1, 0.5], [0.0, 0.5, 1.0], 0.8, seed
     )

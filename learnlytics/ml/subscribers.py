@@ -123,7 +123,7 @@ def views_forecast(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1)
 
     Predictions: subscriber_id, observation_date, label, prediction.
     """
-    lr = LinearRegression(solver="normal", maxIter=100)
+    lr = LinearRegression(solver="l-bfgs", maxIter=200, tol=1e-8)
     model, _, test_part = _fit_tuned(
         model_rows(subs), "views_label", lr, RegressionEvaluator(metricName="r2"), seed, test_fraction
     )

@@ -35,6 +35,19 @@ def test_cluster_sweep_laws(spark, sf001):
     assert rows[-1].sse < rows[0].sse
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_cluster_error_belongs_to_the_final_centres(spark, data_root, folder):
+    table = read_table(spark, f"{data_root}/{folder}", "gym_competitors").dropna(subset=["gender", "height", "weight"])
+    rows = table.toPandas()
+    kinds = rows["gender"].value_counts().index.tolist()
+    points = np.column_stack(
+        [*[(rows["gender"] == g).to_numpy(float) for g in kinds[:-1]], rows[["age", "height", "weight", "no_of_reps"]].to_numpy(float)]
+    )
+    for r in gym.cluster_sweep(table).extra["centres"]:
+        nearest = ((points[:, None, :] - np.array(r["centres"])[None]) ** 2).sum(axis=2).min(axis=1)
+        assert abs(nearest.sum() - r["sse"]) <= 1e-6 * r["sse"]
+
+
 def test_price_model_quality(spark, sf001):
     run = ml_houses.price_model(read_table(spark, sf001, "house_sales"))
     test = run.metrics["test"]
@@ -98,37 +111,44 @@ def test_recommend_for_active_users_only(spark, sf001):
     assert got.select("user_id").distinct().join(active, "user_id", "left_anti").count() == 0
 
 
-def test_top_courses_match_spark_scoring(spark, sf001):
+def test_top_courses_match_a_full_scoring(spark, sf0001):
     from learnlytics.ml import recommend
     from learnlytics.plans import courses
 
     ratings = courses.course_ratings(
-        read_table(spark, sf001, "chapter_views"), read_table(spark, sf001, "chapters")
+        read_table(spark, sf0001, "chapter_views"), read_table(spark, sf0001, "chapters")
     )
     model, _, _ = recommend.fit_recommender(ratings)
-    mine = recommend.top_courses(model, 5)
-    spark_recs = recommend._explode_recs(model.recommendForAllUsers(5))
-    assert mine.count() == spark_recs.count()
-    joined = mine.alias("a").join(spark_recs.alias("b"), ["user_id", "rank"])
-    close = F.abs(F.col("a.predicted_rating") - F.col("b.predicted_rating")) < 1e-3
-    assert joined.where(~close).count() == 0
-
-
-@pytest.mark.xfail(
-    strict=True,
-    reason="rank 10, regParam 0.1, 10 rounds overfit users with about four ratings each; "
-    "test RMSE is about twice that of the fitting mean",
-)
-def test_recommender_beats_mean_rating(spark, sf001):
+    shift = {r.item: r.course_shift for r in model.courses.collect()}
+    items = {r.id: np.array(r.features) for r in model.als.itemFactors.collect()}
+    own = {r.user: r.user_shift for r in model.users.collect()}
+    got = {}
+    for block in (recommend.COURSE_BLOCK, 7):
+        recommend.COURSE_BLOCK, before = block, recommend.COURSE_BLOCK
+        got[block] = {(r.user_id, r.rank): r.predicted_rating for r in recommend.top_courses(model, 5).collect()}
+        recommend.COURSE_BLOCK = before
+    for r in model.als.userFactors.collect():
+        full = sorted((model.mean + own[r.id] + shift[i] + 100 * v @ np.array(r.features) for i, v in items.items()), reverse=True)
+        for k, value in enumerate(full[:5], 1):
+            assert all(abs(found[r.id, k] - value) < 0.01 for found in got.values())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_recommender_beats_mean_rating(spark, data_root, folder):
     from learnlytics.ml import recommend
     from learnlytics.plans import courses
 
+    data_dir = f"{data_root}/{folder}"
     ratings = courses.course_ratings(
-        read_table(spark, sf001, "chapter_views"), read_table(spark, sf001, "chapters")
+        read_table(spark, data_dir, "chapter_views"), read_table(spark, data_dir, "chapters")
     )
     run = recommend.recommend_courses(ratings)
     assert run.metrics["test_pairs_scored"] > 0
     assert run.metrics["test_rmse"] < run.metrics["test_mean_baseline_rmse"]
+    viewed = ratings.select("user_id", "course_id").distinct()
+    seen = run.predictions.where("seen")
+    assert seen.join(viewed, ["user_id", "course_id"], "left_anti").count() == 0
+    assert run.predictions.where("not seen").join(viewed, ["user_id", "course_id"], "left_semi").count() == 0
 
 
 def test_unseen_category_is_still_encoded(spark):
