@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LOG_DATETIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+LOG_DATETIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 # English month names, January first.
 MONTH_NAMES = [
@@ -52,7 +52,7 @@ def datetime_fields(parts: Column) -> Column:
     the parts form a real calendar date-time: hours 0-23, minutes and seconds
     0-59, no 30 February, no month 13.
     """
-    year, month, day, hour, minute, second = (parts[i].cast("int") for i in range(6))
+    year, month, day, hour, minute, second = (parts[i].try_cast("int") for i in range(6))
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
     instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
     ok = in_range & instant.isNotNull()
