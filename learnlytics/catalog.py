@@ -20,7 +20,7 @@ from learnlytics.ml import houses as ml_houses
 from learnlytics.ml import trials as ml_trials
 from learnlytics.plans import courses, exams, houses, keywords, logs, trials
 from learnlytics.sources.tables import read_table, table_path
-from learnlytics.sources.workspace import fresh_dir
+from learnlytics.sources.workspace import fresh_dir, written
 from learnlytics.streaming import feeds
 from learnlytics.streaming import jobs as stream_jobs
 
@@ -268,11 +268,9 @@ def log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per level and month name, ordered by level then month; bad lines quarantined."""
-    gate = logs.stage_parsed_lines(
-        _t(spark, data_dir, "server_logs"), fresh_dir(spark, "log_monthly_report")
-    )
-    log.info("log_monthly_report: %d parsed, %d quarantined", gate.valid_rows, gate.quarantined_rows)
-    return logs.monthly_report(gate.valid)
+    bad = written(logs.bad_lines(_t(spark, data_dir, "server_logs")), "log_monthly_report")
+    log.info("log_monthly_report: %d lines quarantined", bad.count())
+    return logs.monthly_report(_parsed_logs(spark, data_dir))
 
 
 def log_monthly_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

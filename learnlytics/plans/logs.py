@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.functions.dates import (
@@ -32,7 +32,8 @@ from learnlytics.functions.dates import (
 from learnlytics.functions.rules import register_rule_functions
 from learnlytics.functions.text import strip_edges
 from learnlytics.operators.quality import GateResult, quality_gate
-from learnlytics.operators.ranking import small_position, top_n
+from learnlytics.operators.ranking import global_position, top_n
+from learnlytics.sources.workspace import written
 
 HEADER = "level,datetime"
 
@@ -156,11 +157,11 @@ def level_counts(logs: DataFrame, separator: str = ",") -> DataFrame:
 def level_group_profile(logs: DataFrame, separator: str = ",") -> DataFrame:
     """Lines per level plus n_levels, the number of level groups, on every row.
 
-    The level table holds one row per distinct level, so counting its rows with
-    an unpartitioned window touches only that small table.
+    Levels are free text, so dirty logs may hold any number of them. The level
+    table is written once, then counted and returned.
     """
-    counts = level_counts(logs, separator)
-    return counts.withColumn("n_levels", F.count(F.lit(1)).over(Window.partitionBy()))
+    counts = written(level_counts(logs, separator), "level-counts")
+    return counts.withColumn("n_levels", F.lit(counts.count()).cast("bigint"))
 
 
 def monthly_counts(parsed: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def monthly_counts(parsed: DataFrame) -> DataFrame:
 def monthly_report(parsed: DataFrame) -> DataFrame:
     """position, level, month_name, month_num, total; ordered by level, then month."""
     counts = monthly_counts(parsed)
-    ranked = small_position(counts, [F.col("level").asc(), F.col("month_num").asc()], "position")
+    ranked = global_position(counts, [F.col("level").asc(), F.col("month_num").asc()], "position")
     return ranked.select(
         F.col("position").cast("int"), "level", "month_name", "month_num", "total"
     ).orderBy("position")
@@ -193,8 +194,12 @@ def monthly_report_calendar(parsed: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def monthly_pivot(parsed: DataFrame) -> DataFrame:
-    """Level x month-name counts; month columns discovered from the data, empty cells null."""
-    return parsed.groupBy("level").pivot("month_name").count()
+    """Level x month-name counts; month columns discovered from the data, empty cells null.
+
+    The lines are counted once. Months are discovered in the written counts.
+    """
+    counts = written(monthly_counts(parsed), "month-counts")
+    return counts.groupBy("level").pivot("month_name").agg(F.sum("total"))
 
 
 def monthly_pivot_filled(parsed: DataFrame, months: list[str] | None = None) -> DataFrame:

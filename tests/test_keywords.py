@@ -50,7 +50,7 @@ def test_corrections_applied_once(spark):
 
 def test_token_totals_small(spark):
     lines = spark.createDataFrame(
-        [("WARN: Tuesday 4 September 0405",), ("ERROR: Tuesday 4 September 0408",), ("  ",), ("",)],
+        [("INFO: shard 7 moved twice",), ("DEBUG: shard 7 idle again",), ("  ",), ("",)],
         "value string",
     )
     (r,) = keywords.token_totals(lines).collect()
@@ -58,19 +58,12 @@ def test_token_totals_small(spark):
 
 
 def test_token_totals_message_lines(spark):
-    # Sample lines in the style of an application log, made up for the test.
+    # Log messages made up for the test.
     lines = spark.createDataFrame(
-        [
-            ("WARN: Tuesday 4 September 0405",),
-            ("ERROR: Tuesday 4 September 0408",),
-            ("FATAL: Wednesday 5 September 1632",),
-            ("ERROR: Friday 7 September 1854",),
-            ("WARN: Saturday 8 September 1942",),
-        ],
-        "value string",
+        [("INFO: cache warmed in 9 s",), ("DEBUG: 3 workers joined",), ("INFO: queue drained",)], "value string"
     )
     (r,) = keywords.token_totals(lines).collect()
-    assert (r.tokens, r.long_tokens, r.colon_tokens) == (25, 20, 5)
+    assert (r.tokens, r.long_tokens, r.colon_tokens) == (13, 10, 3)
 
 
 def test_word_counts_match_a_plain_python_count(spark):

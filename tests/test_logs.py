@@ -40,12 +40,12 @@ def sample(spark):
     # Log lines made up for the test, including deliberately broken dates,
     # blanks, a header and a truncated line.
     values = [
-        "WARN,2016-12-31 04:19:32",
-        "FATAL,2016-12-31 03:22:34\r",
+        "WARN,2017-12-30 05:18:31",
+        "FATAL,2017-12-30 02:21:35\r",
         "level,datetime",
-        "WARN,2016-12-31 03:21:21",
-        "  INFO,2015-4-21 14:32:21  ",
-        "FATAL,2015-4-21 19:23:20",
+        "WARN,2017-12-30 01:20:22",
+        "  INFO,2015-4-11 13:31:20  ",
+        "FATAL,2015-4-11 18:22:19",
         "",
         "   ",
         "DEBUG,2016-2-30 1:2:3",
@@ -70,12 +70,12 @@ def test_parse_and_reasons(sample):
         ("TRUNCATED", "no_comma"),
     ])
     parsed = {(r.level, r.day_label) for r in logs.parsed_lines(sample).collect()}
-    assert ("WARN", "2016 December 31") in parsed and ("INFO", "2015 April 21") in parsed
+    assert ("WARN", "2017 December 30") in parsed and ("INFO", "2015 April 11") in parsed
 
 
 def test_latest_compares_times(sample):
     got = {r.level: r.latest_text for r in logs.latest_per_level(logs.parsed_lines(sample)).collect()}
-    assert got == {"WARN": "2016-12-31 04:19:32", "FATAL": "2016-12-31 03:22:34", "INFO": "2015-12-01 00:00:00"}
+    assert got == {"WARN": "2017-12-30 05:18:31", "FATAL": "2017-12-30 02:21:35", "INFO": "2015-12-01 00:00:00"}
 
 
 def test_calendar_report_order(sample):
@@ -113,17 +113,11 @@ def test_sql_report_order(sample):
 
 
 def test_message_style_levels(spark):
-    # Sample lines in the style of an application log, made up for the test.
-    values = [
-        "WARN: Tuesday 4 September 0405",
-        "ERROR: Tuesday 4 September 0408",
-        "FATAL: Wednesday 5 September 1632",
-        "ERROR: Friday 7 September 1854",
-        "WARN: Saturday 8 September 1942",
-    ]
+    # Log messages made up for the test.
+    values = ["INFO: cache warmed", "DEBUG: worker joined", "INFO: queue drained", "TRACE: tick", "DEBUG: worker left"]
     df = spark.createDataFrame([(v, R) for v in values], SERVER_LOGS)
     got = {r.level: r.lines for r in logs.level_counts(df, separator=":").collect()}
-    assert got == {"WARN": 2, "ERROR": 2, "FATAL": 1}
+    assert got == {"INFO": 2, "DEBUG": 2, "TRACE": 1}
     profile = logs.level_group_profile(df, separator=":").collect()
     assert {r.n_levels for r in profile} == {3}
 
@@ -209,3 +203,14 @@ def test_packed_time_text_round_trip(spark):
     rows = packed.select("t", "i", unpack_time(F.col("p")).alias("i2"), unpack_text(F.col("p")).alias("t2")).collect()
     for r in rows:
         assert r.t2 == r.t and r.i2 == r.i
+
+
+def test_unusual_line_ends_are_bad_lines(spark):
+    # Lines made up for the test: a date-time followed by a line end other than CR or LF.
+    values = [f"INFO,2016-1-2 3:4:5{end}" for end in ("\u0085", "\u2028", "\u2029")]
+    df = spark.createDataFrame([(v, R) for v in [*values, "INFO,2016-1-2 3:4:5"]], SERVER_LOGS)
+    assert sorted(r.value for r in logs.bad_lines(df).collect()) == sorted(values)
+    parsed = logs.parsed_lines(df)
+    assert [r.total for r in logs.monthly_report(parsed).collect()] == [1]
+    assert [r.January for r in logs.monthly_pivot(parsed).collect()] == [1]
+    assert logs.latest_per_level(parsed).count() == 1
