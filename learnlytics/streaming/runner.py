@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -51,6 +51,9 @@ def append_to_table(
     return _trigger(writer, available_now, interval).start()
 
 
+KEPT_RESULTS = 2
+
+
 def complete_to_table(
     stream: DataFrame,
     path: str,
@@ -62,14 +65,18 @@ def complete_to_table(
 ) -> StreamingQuery:
     """Publish the full result after every micro-batch as ``<path>/batch=<id>``.
 
-    Batch ids published by this process are appended to ``published``.
+    Batch ids published by this run are appended to ``published``. Of the
+    results that the run has published, the newest ``KEPT_RESULTS`` stay, so a
+    reader of the one before the last is not cut off.
     """
+    own = [] if published is None else published
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = batch if finish is None else finish(batch)
         out.write.mode("overwrite").parquet(batch_path(path, batch_id))
-        if published is not None:
-            published.append(batch_id)
+        own.append(batch_id)
+        for old in own[:-KEPT_RESULTS][-1:]:
+            _remove_folder(batch.sparkSession, batch_path(path, old))
 
     writer = (
         stream.writeStream.outputMode("complete")
@@ -79,6 +86,11 @@ def complete_to_table(
     return _trigger(writer, available_now, interval).start()
 
 
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def batch_path(path: str, batch_id: int) -> str:
     """Folder holding the result published by micro-batch ``batch_id``."""
     return f"{path}/batch={batch_id}"

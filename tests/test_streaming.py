@@ -78,7 +78,7 @@ def test_watermark_drops_only_late_and_open(spark, sf001, scratch):
         feeds.table_stream(spark, sf001, "view_records"), f"{scratch}/wm"
     )
     full = catalog.watch_time_tumbling(spark, sf001)
-    assert got.count() <= full.count()
+    assert 0.95 * full.count() <= got.count() <= full.count()
     extra = got.join(full, ["window_start", "course_name", "watch_time"], "left_anti").count()
     assert extra == 0
 
