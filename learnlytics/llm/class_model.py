@@ -114,7 +114,8 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, rounds: int = ROUNDS, f
             table[own] -= out
             table[:, own] -= into
             table[own, own] -= self_
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # Whatever the new class, other classes keep their bigrams with the unit.
+            rows, columns = table.sum(axis=1) + into, table.sum(axis=0) + out
             gain = (f(table + out) - f(table)).sum(axis=1) + (f(table + into[:, None]) - f(table)).sum(axis=0)
             corner = np.diag(table)
             gain += f(corner + out + into + self_) - f(corner + out) - f(corner + into) + f(corner)
@@ -212,7 +213,9 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
     texts count as empty: they hold one token, the end.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in docs.columns if c != "text"]
+    added_names = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    carried = F.struct(*[c for c in docs.columns if c not in {"text", *added_names}])
+    docs, others = docs.select(carried.alias("own"), "text"), ["own"]
     floor = float(np.log10(model.total + model.distinct + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +254,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
     )
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     return part.join(sums, "row", "left").select(
-        *others,
+        "own.*",
         "n_tokens",
         (F.col("known") + zero("rare_known")).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),

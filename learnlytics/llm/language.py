@@ -136,7 +136,7 @@ def identify_languages(docs: DataFrame, model: TextModel) -> DataFrame:
         size = F.aggregate(rest, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(rest, lower, lambda a, b: (a + STRENGTH * b) / (size + STRENGTH))
 
-    total = spread([]).first()["n"] or [0.0] * count
+    total = [n or 0.0 for n in spread([]).first()["n"]]
     prior = (np.array(total) + 1) / (sum(total) + count)
     found = rows.withColumn("prior", F.array(*[F.lit(float(p)) for p in prior]))
     for level in ("suffix", "domain", "host"):
