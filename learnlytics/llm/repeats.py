@@ -37,6 +37,8 @@ from learnlytics.sources.tables import read_table
 LENGTH = 200
 SAMPLE = 64
 FINE = 16
+#: Text that a task hashes at a time; the hashes take about fifty times as much memory.
+BLOCK_BYTES = 4 << 20
 RUN = "id long, version long, first int, count int, at int"
 RANKED = f"rank long, reach long, sure boolean, {RUN}"
 
@@ -94,7 +96,7 @@ def ranked_batch(part: pa.RecordBatch, offsets: np.ndarray, rows: tuple[np.ndarr
 def sampled(length: int) -> Callable:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", BLOCK_BYTES):
                 data, offsets = text_bytes(part["text"])
                 hashes = PrefixHash(BYTE_CODES[data])
                 owner, first, count, at = runs = sample_runs(data, offsets, hashes, length)
@@ -109,7 +111,7 @@ def refined(length: int, size: int) -> Callable:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", BLOCK_BYTES):
                 data, offsets = text_bytes(part["text"])
                 hashes = PrefixHash(BYTE_CODES[data])
                 opened = part["runs"].combine_chunks() if isinstance(part["runs"], pa.ChunkedArray) else part["runs"]
