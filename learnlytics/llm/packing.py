@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlytics.llm.hashing import blocks
-from learnlytics.llm.tokens import Encoder, default_tokenizer
+from learnlytics.llm.tokens import default_tokenizer, encoder_for
 from learnlytics.sources.tables import read_table
 
 LENGTHS = (1024, 2048, 4096, 8192)
@@ -128,11 +128,11 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary.value)
+        encoder = encoder_for(vocabulary.value)
         for batch in batches:
             for part in blocks(batch, "text", 4 << 20):
-                sizes = [len(ids) // 4 + 1 for ids in encoder.batch(part["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
+                sizes = encoder.counts(part["text"]) + 1
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes)], ["doc_id", "n_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(count, "doc_id long, n_tokens long")

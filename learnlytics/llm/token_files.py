@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from learnlytics.llm.frames import stored
 from learnlytics.llm.hashing import blocks
 from learnlytics.llm.planes import PlaneReader, PlaneWriter
-from learnlytics.llm.tokens import Encoder, default_tokenizer
+from learnlytics.llm.tokens import default_tokenizer, encoder_for
 from learnlytics.sources.tables import read_table
 from learnlytics.sources.workspace import fresh_dir
 
@@ -44,22 +44,21 @@ def write_token_files(
     """
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    ending = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, total = None, 0
         for batch in batches:
             for part in blocks(batch, "text", 4 << 20):
                 if encoder is None:
-                    encoder = Encoder(vocabulary.value)
+                    encoder = encoder_for(vocabulary.value)
                     store, root = fs.FileSystem.from_uri(folder)
                     store.create_dir(root)
                     name = f"{uuid.uuid4().hex}.planes"
                     file = store.open_output_stream(f"{root}/{name}", compression=None)
                     writer = PlaneWriter(file, STREAMS, unit)
-                found = [ids + ending for ids in encoder.batch(part["text"].to_pylist())]
-                lengths = np.array([len(ids) // 4 for ids in found], np.int64)
-                writer.append("ids", np.frombuffer(b"".join(found), "<u4"))
+                ids, offsets = encoder.batch(part["text"])
+                lengths = np.diff(offsets) + 1
+                writer.append("ids", np.insert(ids, offsets[1:], end_id))
                 writer.append("doc_id", part["id"].fill_null(NO_ID).to_numpy())
                 writer.append("length", lengths)
                 total += int(lengths.sum())

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from learnlytics.llm import class_model, decontaminate, fingerprint, near_dedup, packing, repeats, token_files, toxicity
@@ -164,8 +165,12 @@ def test_token_files_round_trip(spark, scratch, texts):
 def test_pieces_are_encoded_like_whole_texts():
     rng = random.Random(3)
     encoder = Encoder(open(default_tokenizer(), encoding="utf-8").read())
-    odd = ["".join(rng.choice(["a", "'s", " ", " ", "\n", "\t", "1", "é", "!", "　", "日"]) for _ in range(rng.randint(0, 14))) for _ in range(5000)]
-    assert encoder.batch(odd) == encoder.encode(odd)
+    odd = ["".join(rng.choice(["a", "'s", " ", " ", "\n", "\t", "1", "é", "!", ".", "…", "　", "日"]) for _ in range(rng.randint(0, 14))) for _ in range(20000)]
+    for part in (odd[:2500], odd[2000:], ["", None], []):
+        ids, offsets = encoder.batch(pa.array(part, pa.string()))
+        expected = encoder.encode([t or "" for t in part])
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.tolist() for e in expected]
+        assert encoder.counts(pa.array(part, pa.string())).tolist() == [len(e) for e in expected]
 
 
 def test_packing_covers_every_token_once(spark):
