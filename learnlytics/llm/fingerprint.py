@@ -54,9 +54,7 @@ def fingerprint(text: str) -> np.ndarray:
     out = np.empty((DRAWS, picked), np.uint64)
     limit = U64(min(2**64 - 1, 24 * PICKED * 2**64 // len(items)))
     for draw, key in enumerate(DRAW_KEYS):
-        rank = items * key
-        rank ^= rank >> U64(32)
-        rank *= key
+        rank = items * key  # the items are mixed already, so an odd factor is a new order
         low = np.flatnonzero(rank <= limit)
         if len(low) < picked:
             low = np.arange(len(rank))
