@@ -7,8 +7,9 @@ A document is scanned once, and the words inside any occurrence are hit. Hits
 are also mapped to character offsets in the original text.
 
 Patterns reach the tasks in blocks of ``BLOCK`` windows, so what is broadcast
-stays bounded however large the test set is; with more blocks, each document
-passes one automaton after the other in the same task.
+stays bounded however large the test set is. With more blocks, the documents
+pass one automaton after the other, and are stored in between so that no task
+holds two.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlytics.llm.frames import stored
 from learnlytics.sources.tables import read_table
 
 WINDOW = 10
@@ -134,11 +136,14 @@ def benchmark_hits(
         none[0].alias("hit"),
         none[1].alias("items"),
     )
+    scan = None
     for patterns in pattern_blocks(items, window, block):
+        if scan is not None:
+            rows = stored(rows.mapInArrow(scan, SCANNED), "scanned")
         sent = spark.sparkContext.broadcast(patterns)
-        rows = rows.mapInArrow(scanner(lambda sent=sent: sent.value), SCANNED)
+        scan = scanner(lambda sent=sent: sent.value)
     out = "id long, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
-    return rows.mapInArrow(character_spans, out).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(lambda batches: character_spans(scan(batches)), out).withColumnRenamed("id", id_col)
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

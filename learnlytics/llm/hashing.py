@@ -97,7 +97,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(begin, offsets)
 
 
-def blocks(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> list[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 1 << 20) -> list[pa.RecordBatch | pa.Table]:
     """The batch cut into runs of rows with about ``limit`` bytes of text each, to bound memory."""
     if not batch.num_rows:
         return []

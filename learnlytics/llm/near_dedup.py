@@ -167,7 +167,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 group = table.slice(a, b - a)
-                items, cuts = shingle_sets(*text_bytes(group["text"]))
+                parts = [shingle_sets(*text_bytes(part["text"])) for part in blocks(group, "text")]
+                items = np.concatenate([own for own, _ in parts])
+                cuts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(ends) for _, ends in parts]))])
                 node = group["node"].to_numpy()
                 own = np.flatnonzero(set_keys(items, cuts) == node)  # an id may also stand at another text
                 sets = [items[cuts[k] : cuts[k + 1]] for k in own.tolist()]

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlytics.llm.frames import stored
 from learnlytics.llm.hashing import blocks
 from learnlytics.llm.tokens import default_tokenizer, encoder_for
 from learnlytics.sources.tables import read_table
@@ -123,19 +124,22 @@ def pack_documents(lengths_of: DataFrame, lengths: tuple[int, ...] = LENGTHS) ->
 
 
 def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of each text, the end id included; a null text has only that."""
+    """``doc_id`` and ``n_tokens`` of each text, the end id included; a null text has only that.
+
+    The counts are stored, so packing them never encodes a text again.
+    """
     with open(tokenizer, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(vocabulary.value)
         for batch in batches:
-            for part in blocks(batch, "text", 2 << 20):
+            for part in blocks(batch, "text"):
                 sizes = encoder.counts(part["text"]) + 1
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(sizes)], ["doc_id", "n_tokens"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(count, "doc_id long, n_tokens long")
+    return stored(rows.mapInArrow(count, "doc_id long, n_tokens long"), "token-counts")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

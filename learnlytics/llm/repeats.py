@@ -38,7 +38,7 @@ LENGTH = 200
 SAMPLE = 64
 FINE = 16
 #: Text that a task hashes at a time; the hashes take about fifty times as much memory.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 RUN = "id long, version long, first int, count int, at int"
 RANKED = f"rank long, reach long, sure boolean, {RUN}"
 
