@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +114,18 @@ def test_kafka_feed_needs_the_connector(spark):
         feeds.kafka_records(spark, "localhost:9092", "viewrecords")
 
 
+@pytest.mark.parametrize("given, position", [({}, "latest"), ({"starting_offsets": "earliest", "maxOffsetsPerTrigger": "500"}, "earliest")])
+def test_kafka_feed_options(given, position):
+    session = MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.return_value = reader
+    assert feeds.kafka_records(session, "broker:9092", "viewrecords", **given) is reader.load.return_value
+    session.readStream.format.assert_called_once_with("kafka")
+    expected = {"kafka.bootstrap.servers": "broker:9092", "subscribe": "viewrecords", "startingOffsets": position}
+    expected |= {k: v for k, v in given.items() if k != "starting_offsets"}
+    assert dict(call.args for call in reader.option.call_args_list) == expected
+
+
 def test_console_preview_runs(spark, sf001, scratch):
     from learnlytics.streaming.runner import console_preview
 
