@@ -4,12 +4,14 @@ Words belong to classes. The probability of a word after another is that of its
 class after the other's class, times that of the word within its class:
 p(w | v) = p(class(w) | class(v)) * p(w | class(w)).
 
-The commonest words are units of the clustering by themselves; all other words
-are grouped into units by their last two bytes. Exchange clustering moves one unit
-at a time to the class that raises the likelihood of the training bigrams most.
-The number of units is fixed, so the bigram table that the clustering works on
-stays small. Word counts cover the whole training text and stay distributed: the
-``HEAD`` commonest words are sent to all tasks, and the others are joined.
+Every training word is placed by exchange clustering. A first grouping, of the
+commonest words one by one and of the others by their last two bytes, gives each
+word a class to start from. Then, round by round, each word's neighbours are counted by
+class, and all words move in parallel to the class that raises the likelihood of
+the training bigrams most. Word pairs, neighbour counts and classes are Spark
+tables. Tasks hold only the table of class pairs and the ``HEAD`` commonest words;
+other words are joined. Words that training has not seen take the class that most
+words with their ending have.
 
 Words are known by 64-bit hashes. Lower-casing covers A-Z; words stand between
 ASCII white space; every text ends with one end token.
@@ -22,12 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.frames import stored
-from learnlytics.llm.hashing import IS_SPACE, LOWER, blocks, text_bytes, word_hashes
+from learnlytics.llm.frames import stored, whole_groups
+from learnlytics.llm.hashing import IS_SPACE, LOWER, blocks, mix, text_bytes, word_hashes
 from learnlytics.sources.tables import read_table
 
 COMMON_WORDS = 384
@@ -35,7 +37,13 @@ ENDINGS = 127
 UNITS = COMMON_WORDS + ENDINGS + 2
 CLASSES = 48
 ROUNDS = 8
+#: Rounds in which every word moves, as long as the likelihood grows.
+WORD_ROUNDS = 2
 HEAD = 200_000
+#: Slots of a word's neighbour counts: by class of the next word, by class of the one before, the word itself, its own class.
+BEFORE, SAME, OWN = CLASSES, 2 * CLASSES, 2 * CLASSES + 1
+PAIRS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 512
 #: Added to every count within a class, unseen words included.
 PSEUDO = 0.5
 END = np.uint64(0x0E0D).view(np.int64)
@@ -70,30 +78,38 @@ def word_last_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ClassModel:
-    """What every task needs: the common words with their counts, the classes and their probabilities."""
+    """What every task needs: the common words with their counts and classes, and the classes' probabilities."""
 
     head: np.ndarray
     head_count: np.ndarray
-    head_unit: np.ndarray
-    unit_of_ending: np.ndarray
-    class_of_unit: np.ndarray
+    head_class: np.ndarray
+    class_of_ending: np.ndarray
     transition: np.ndarray
     class_size: np.ndarray
     total: int
     distinct: int
 
-    def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The head count of each token (-1 for others) and its unit."""
-        at = np.minimum(np.searchsorted(self.head, hashes), max(len(self.head) - 1, 0))
-        found = self.head[at] == hashes if len(self.head) else np.zeros(len(hashes), bool)
-        own = np.where(found, self.head_unit[at] if len(self.head) else 0, -1)
-        count = np.where(found, self.head_count[at] if len(self.head) else 0, -1)
-        return count, np.where(own >= 0, own, self.unit_of_ending[endings])
+
+def look_up(head: np.ndarray, values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The value of each word by the sorted ``head``, -1 for words that are not in it."""
+    if not len(head):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(head, hashes), len(head) - 1)
+    return np.where(head[at] == hashes, values[at], -1)
+
+
+def weight(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def likelihood(table: np.ndarray) -> float:
+    """What the classes add to the log-likelihood of the bigrams."""
+    return float(weight(table).sum() - weight(table.sum(axis=0)).sum() - weight(table.sum(axis=1)).sum())
 
 
 def exchange_clusters(bigrams: np.ndarray, classes: int, rounds: int = ROUNDS, fixed: tuple[int, ...] = ()) -> np.ndarray:
     """The class of each unit. ``bigrams`` counts unit pairs; ``fixed`` units keep classes of their own."""
-    f = lambda x: x * np.log(np.maximum(x, 1))
+    f = weight
     size = bigrams.sum(axis=0) + bigrams.sum(axis=1)
     free = classes - len(fixed)
     found = np.zeros(len(bigrams), np.int64)
@@ -134,6 +150,199 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, rounds: int = ROUNDS, f
     return found
 
 
+def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class for each word that raises the likelihood most if only this word moves.
+
+    ``own`` has the classes of the words; ``word`` (ascending), ``slot`` and ``n``
+    are their neighbour counts. ``table`` counts class pairs. Its last class is fixed.
+    """
+    classes, size = len(table), len(own)
+    dense = np.zeros((size, 2 * classes + 1))
+    dense[word, slot] = n
+    after, before, self_ = dense[:, :classes], dense[:, classes:-1], dense[:, -1]
+    gain = np.zeros((size, classes))
+    for counts, others, first, pairs in ((after, before, 0, table.T), (before, after, classes, table)):
+        # Only classes that a word has as neighbours change the sum; the table is taken without the word.
+        at = (slot >= first) & (slot < first + classes)
+        i, k, own_n = word[at], slot[at] - first, n[at].astype(float)
+        if not len(i):
+            continue
+        base = pairs[k].astype(float)
+        base[np.arange(len(i)), own[i]] -= own_n
+        home = np.flatnonzero(k == own[i])
+        base[home] -= others[i[home]]
+        base[home, own[i[home]]] -= self_[i[home]]
+        starts = np.flatnonzero(np.concatenate([[True], i[1:] != i[:-1]]))
+        gain[i[starts]] += np.add.reduceat(weight(base + own_n[:, None]) - weight(base), starts)
+    rows, here = np.arange(size), np.zeros((size, classes))
+    here[rows, own] = 1
+    corner = np.diag(table) - here * (after + before + self_[:, None])
+    gain += weight(corner + after + before + self_[:, None]) - weight(corner + after) - weight(corner + before) + weight(corner)
+    for counts, sums in ((after, table.sum(axis=1)), (before, table.sum(axis=0))):
+        added = (counts.sum(axis=1) + self_)[:, None]
+        rest = sums - here * added
+        gain -= weight(rest + added) - weight(rest)
+    best = np.argmax(gain[:, :-1], axis=1)
+    stay = (own == classes - 1) | (gain[rows, best] <= gain[rows, own] + 1e-9)
+    return np.where(stay, own, best)
+
+
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """How often (``n``) the word ``a`` stands before ``b``. Texts follow one another: each begins after an end."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                b = tokens(part["text"])[0]
+                a = np.concatenate([[END], b[:-1]])
+                both = mix(a.view(np.uint64)) + b.view(np.uint64)
+                _, first, n = np.unique(both, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(n)], ["a", "b", "n"])
+
+    return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def summed(word: np.ndarray, slot: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Counts with one row for each word and slot, by ascending word."""
+    order = np.lexsort((slot, word))
+    word, slot, n = word[order], slot[order], n[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (slot[1:] != slot[:-1])
+    starts = np.flatnonzero(new)
+    total = np.add.reduceat(n, starts) if len(starts) else n
+    return pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.array(slot[starts].astype(np.int32)), pa.array(total)], ["word", "slot", "n"])
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of several batches at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= PAIRS_AT_ONCE:
+            yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+            held = []
+    if held:
+        yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+
+
+def far_pairs(pairs: DataFrame, head: Broadcast) -> DataFrame:
+    """Each ``word`` with its neighbours ``other`` outside the head; ``side`` is the first slot for them."""
+
+    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n = (c.to_numpy() for c in batch.columns)
+            for word, other, side in ((a, b, 0), (b, a, BEFORE)):
+                at = (look_up(head.value, head.value, other) != other) & (a != b)
+                columns = [pa.array(word[at]), pa.array(other[at]), pa.array(np.full(at.sum(), side, np.int32)), pa.array(n[at])]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "other", "side", "n"])
+
+    return pairs.mapInArrow(far, "word long, other long, side int, n long")
+
+
+def head_classes(classes: DataFrame, head: Broadcast) -> np.ndarray:
+    """The classes of the words of ``head``, in its order."""
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = look_up(head.value, np.arange(len(head.value)), batch["word"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(at[at >= 0]), batch["class"].filter(pa.array(at >= 0))], ["at", "class"])
+
+    found = classes.select("word", "class").mapInArrow(inside, "at long, class int").toPandas()
+    own = np.zeros(len(head.value), np.int64)
+    own[found["at"].to_numpy(np.int64)] = found["class"]
+    return own
+
+
+def neighbour_counts(pairs: DataFrame, far: DataFrame, classes: DataFrame, head: Broadcast) -> DataFrame:
+    """One row for each ``word``: its class ``own`` and the counts ``n`` of its neighbours by ``slot``."""
+    sent = pairs.sparkSession.sparkContext.broadcast(head_classes(classes, head))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b, n in gathered(batches):
+            of_a, of_b = look_up(head.value, sent.value, a), look_up(head.value, sent.value, b)
+            same = a == b
+            next_, last = (of_b >= 0) & ~same, (of_a >= 0) & ~same
+            slot = np.concatenate([of_b[next_], BEFORE + of_a[last], np.full(same.sum(), SAME)])
+            yield summed(np.concatenate([a[next_], b[last], a[same]]), slot, np.concatenate([n[next_], n[last], n[same]]))
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, slot, n in gathered(batches):
+            yield summed(word, slot, n)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in whole_groups(batches, ["word"]):
+            word, slot, n = summed(*(table[c].to_numpy() for c in ("word", "slot", "n"))).columns
+            word, slot = word.to_numpy(), slot.to_numpy()
+            own = slot >= OWN  # the last slot of each word
+            at = np.flatnonzero(own)
+            cuts = pa.array(np.concatenate([[0], np.cumsum(~own)[at]]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(cuts, c) for c in (pa.array(slot[~own]), n.filter(pa.array(~own)))]
+            yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(slot[at] - OWN), *lists], ["word", "own", "slot", "n"])
+
+    kinds = "word long, slot int, n long"
+    joined = far.join(classes.select(F.col("word").alias("other"), "class"), "other")
+    rows = pairs.mapInArrow(near, kinds).unionByName(
+        joined.select("word", (F.col("side") + F.col("class")).alias("slot"), "n").mapInArrow(combined, kinds)
+    )
+    rows = rows.unionByName(classes.select("word", (F.col("class") + OWN).alias("slot"), F.lit(0).cast("long").alias("n")))
+    rows = rows.repartition("word").sortWithinPartitions("word")
+    return rows.mapInArrow(packed, "word long, own int, slot array<int>, n array<long>")
+
+
+def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of the words of a batch, and their neighbour counts with the number of the word."""
+    word = np.repeat(np.arange(batch.num_rows), batch["slot"].value_lengths().to_numpy())
+    return batch["own"].to_numpy(), word, batch["slot"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
+
+
+def class_pairs(neighbours: DataFrame) -> np.ndarray:
+    """How often a word of one class stands before one of another."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            own, word, slot, n = unpacked(batch)
+            at = (slot < CLASSES) | (slot == SAME)
+            own, slot = own[word[at]], slot[at]
+            np.add.at(table, own * CLASSES + np.where(slot == SAME, own, slot), n[at])
+        used = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
+
+    found = neighbours.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(CLASSES * CLASSES)
+    table[found["pair"].to_numpy(np.int64)] = found["n"]
+    return table.reshape(CLASSES, CLASSES)
+
+
+def exchange_words(pairs: DataFrame, classes: DataFrame, head: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """Better ``classes`` (``word``, ``class``) for all words, and the table of class pairs."""
+    sent = pairs.sparkSession.sparkContext.broadcast(head)
+    far = stored(far_pairs(pairs, sent), "far-pairs")
+    best: tuple[DataFrame, np.ndarray] | None = None
+    for turn in range(WORD_ROUNDS + 1):
+        neighbours = stored(neighbour_counts(pairs, far, classes, sent), "neighbours")
+        table = class_pairs(neighbours)
+        if best is not None and likelihood(table) <= likelihood(best[1]):
+            break
+        best = classes, table
+        if turn < WORD_ROUNDS:
+            classes = stored(moved_words(neighbours, table), "classes")
+    return best
+
+
+def moved_words(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """Each ``word`` with its best ``class``, given the present classes of all others."""
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
+                part = batch.slice(start, WORDS_AT_ONCE)
+                found = best_classes(table, *unpacked(part)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part["word"], pa.array(found)], ["word", "class"])
+
+    return neighbours.mapInArrow(move, "word long, class int")
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (hash), ``ending`` and count ``n`` of every token of ``docs`` (``text``)."""
 
@@ -148,38 +357,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of the texts ``docs`` (``text``) and the table of all word counts."""
+def first_classes(docs: DataFrame, counts: DataFrame, words: np.ndarray) -> DataFrame:
+    """A ``class`` for each ``word`` to start from; ``words`` are the commonest, the end token first."""
     spark = docs.sparkSession
-    counts = stored(word_counts(docs), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    head_unit = np.full(len(head), -1)
-    head_unit[:COMMON_WORDS] = np.arange(min(COMMON_WORDS, len(head)))
-    head_unit[head["word"].to_numpy(np.int64) == END] = UNITS - 1
-    common = set(head["word"][:COMMON_WORDS].tolist())
-    rest = counts.where(~F.col("word").isin(list(common))) if common else counts
-    endings = rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
-    endings = endings.sort_values(["n", "ending"], ascending=[False, True])
+    common = words[words != END][:COMMON_WORDS]
+    rest = counts.where(~F.col("word").isin(common.tolist()) & (F.col("word") != int(END)))
+    endings = rest.groupBy("ending").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ENDINGS).toPandas()
     unit_of_ending = np.full(END_ENDING + 1, UNITS - 2)
-    chosen = endings["ending"].to_numpy(np.int64)[:ENDINGS]
-    unit_of_ending[chosen] = COMMON_WORDS + np.arange(len(chosen))
+    unit_of_ending[endings["ending"].to_numpy(np.int64)] = COMMON_WORDS + np.arange(len(endings))
     unit_of_ending[END_ENDING] = UNITS - 1
+    order = np.argsort(common)
+    sent = spark.sparkContext.broadcast((common[order], order, unit_of_ending))
 
-    order = np.argsort(head["word"].to_numpy(np.int64))
-    model = ClassModel(
-        head["word"].to_numpy(np.int64)[order], head["n"].to_numpy(np.int64)[order], head_unit[order], unit_of_ending,
-        np.zeros(UNITS, np.int64), np.zeros((1, 1)), np.zeros(1), int(total), int(distinct),
-    )
-    sent = spark.sparkContext.broadcast(model)
+    def units(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        head, unit, of_ending = sent.value
+        own = look_up(head, unit, hashes)
+        return np.where(own >= 0, own, of_ending[endings])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(UNITS * UNITS, np.int64)
         for batch in batches:
             for part in blocks(batch, "text"):
                 hashes, endings, _ = tokens(part["text"])
-                unit = sent.value.look_up(hashes, endings)[1]
-                # Texts follow one another, so the end of one is what the next begins after.
+                unit = units(hashes, endings)
                 table += np.bincount(np.concatenate([[UNITS - 1], unit[:-1]]) * UNITS + unit, minlength=len(table))
         used = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
@@ -187,22 +387,41 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     found = docs.select("text").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     bigrams = np.zeros(UNITS * UNITS)
     bigrams[found["pair"].to_numpy(np.int64)] = found["n"]
-    bigrams = bigrams.reshape(UNITS, UNITS)
-    classes = exchange_clusters(bigrams, CLASSES, fixed=(UNITS - 1,))
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ bigrams @ member + 0.1
-
-    # Tokens and kinds of words in each class: common words one by one, the others by their endings.
-    unit_tokens, unit_types = np.zeros(UNITS), np.zeros(UNITS)
-    own = head_unit >= 0
-    np.add.at(unit_tokens, head_unit[own], head["n"].to_numpy(float)[own])
-    np.add.at(unit_types, head_unit[own], 1)
-    of_rest = endings[endings["ending"] != END_ENDING]
-    np.add.at(unit_tokens, unit_of_ending[of_rest["ending"].to_numpy(np.int64)], of_rest["n"].to_numpy(float))
-    np.add.at(unit_types, unit_of_ending[of_rest["ending"].to_numpy(np.int64)], of_rest["types"].to_numpy(float))
-    model.class_of_unit = classes
-    model.transition = np.log10(table / table.sum(axis=1, keepdims=True))
-    model.class_size = np.log10(member.T @ unit_tokens + PSEUDO * (member.T @ unit_types + 1))
+    class_of_unit = exchange_clusters(bigrams.reshape(UNITS, UNITS), CLASSES, fixed=(UNITS - 1,)).astype(np.int32)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = class_of_unit[units(batch["word"].to_numpy(), batch["ending"].to_numpy())]
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(own)], ["word", "class"])
+
+    return stored(counts.select("word", "ending").mapInArrow(place, "word long, class int"), "classes")
+
+
+def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """The model of the texts ``docs`` (``text``) and the table of all words with their counts and classes."""
+    spark = docs.sparkSession
+    counts = stored(word_counts(docs), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    head = counts.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(HEAD).toPandas()
+    words, n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
+    order = np.argsort(words)
+    pairs = stored(word_pairs(docs), "word-pairs")
+    classes, table = exchange_words(pairs, first_classes(docs, counts, words), words[order])
+    counts = stored(counts.join(classes, "word"), "word-classes")
+
+    sizes = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
+    class_size = np.full(CLASSES, PSEUDO)
+    class_size[sizes["class"].to_numpy(np.int64)] += sizes["n"] + PSEUDO * sizes["types"]
+    endings = counts.where(F.col("word") != int(END)).groupBy("ending", "class").count()
+    endings = endings.groupBy("ending").agg(F.max_by("class", F.struct("count", "class")).alias("class")).toPandas()
+    class_of_ending = np.full(END_ENDING + 1, int(np.argmax(class_size[:-1])))
+    class_of_ending[endings["ending"].to_numpy(np.int64)] = endings["class"]
+    class_of_ending[END_ENDING] = CLASSES - 1
+    table = table + 0.1
+    model = ClassModel(
+        words[order], n[order], head_classes(counts, spark.sparkContext.broadcast(words[order])), class_of_ending,
+        np.log10(table / table.sum(axis=1, keepdims=True)), np.log10(class_size), int(total), int(distinct),
+    )
     return model, counts
 
 
@@ -223,15 +442,23 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
         for batch in batches:
             for part in blocks(batch, "text"):
                 hashes, endings, offsets = tokens(part["text"])
-                count, unit = model.look_up(hashes, endings)
-                own = model.class_of_unit[unit]
-                before = np.concatenate([[model.class_of_unit[UNITS - 1]], own[:-1]])
+                count = look_up(model.head, model.head_count, hashes)
                 here = count >= 0
+                own = np.where(here, look_up(model.head, model.head_class, hashes), model.class_of_ending[endings])
+                before = np.concatenate([[CLASSES - 1], own[:-1]])
+                near = here & np.concatenate([[True], here[:-1]])
                 sums = lambda values: np.add.reduceat(values, offsets[:-1])
-                score = model.transition[before, own] - model.class_size[own] + np.where(here, np.log10(np.maximum(count, 0) + PSEUDO), 0)
+                score = np.where(near, model.transition[before, own], 0)
+                score += np.where(here, np.log10(np.maximum(count, 0) + PSEUDO) - model.class_size[own], 0)
                 base = np.where(here, np.log10(np.maximum(count, 0) + 1), 0)
-                rare = np.flatnonzero(~here)
-                cuts = pa.array(np.searchsorted(rare, offsets).astype(np.int32))
+                # Steps from or to a word outside the head wait for its class. Words of the head
+                # get keys of their own there, so that no common word gathers rows in the join.
+                far = np.flatnonzero(~near)
+                keys = np.where(here, mix(np.arange(len(hashes)).astype(np.uint64) + np.uint64(number)).view(np.int64), hashes)
+                keys_before = np.concatenate([[0], keys[:-1]])
+                cuts = pa.array(np.searchsorted(far, offsets).astype(np.int32))
+                steps = [keys_before[far], before[far].astype(np.int32), keys[far], own[far].astype(np.int32), ~here[far]]
+                steps = pa.StructArray.from_arrays([pa.array(c) for c in steps], ["a", "class_a", "b", "class_b", "rare"])
                 columns = [
                     *(part[c] for c in others),
                     pa.array(number + np.arange(part.num_rows)),
@@ -239,18 +466,27 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
                     pa.array(sums((count > 0).astype(np.int64))),
                     pa.array(sums(base)),
                     pa.array(sums(score)),
-                    pa.ListArray.from_arrays(cuts, pa.array(hashes[rare])),
+                    pa.ListArray.from_arrays(cuts, steps),
                 ]
                 number += part.num_rows
-                yield pa.RecordBatch.from_arrays(columns, [*others, "row", "n_tokens", "known", "base", "model", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, [*others, "row", "n_tokens", "known", "base", "model", "steps"])
 
     kinds = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*others).schema)
-    added = "row long, n_tokens long, known long, base double, model double, rare array<long>"
+    added = "row long, n_tokens long, known long, base double, model double, steps array<struct<a:long,class_a:int,b:long,class_b:int,rare:boolean>>"
     part = stored(docs.select(*others, "text").mapInArrow(score, kinds + added), "text-scores")
-    rare = part.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+    steps = part.select("row", F.explode("steps").alias("step")).select("row", "step.*")
+    steps = steps.join(counts.select(F.col("word").alias("a"), F.col("class").alias("found_a")), "a", "left")
+    steps = steps.join(counts.select(F.col("word").alias("b"), F.col("class").alias("found_b"), "n"), "b", "left")
+    # The joined class holds for words outside the head only; unseen ones keep that of their ending.
+    pair = F.coalesce("found_a", "class_a") * CLASSES + F.coalesce("found_b", "class_b")
+    chances = [(k, float(t), float(model.class_size[k % CLASSES])) for k, t in enumerate(model.transition.ravel())]
+    chances = docs.sparkSession.createDataFrame(chances, "pair int, chance double, size double")
+    steps = steps.withColumn("pair", pair).join(F.broadcast(chances), "pair")
     n = F.coalesce("n", F.lit(0))
-    sums = rare.groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(n + 1)).alias("rare_base"), F.sum(F.log10(n + PSEUDO)).alias("rare_model")
+    sums = steps.groupBy("row").agg(
+        F.sum((F.col("rare") & F.col("n").isNotNull()).cast("long")).alias("rare_known"),
+        F.sum(F.when(F.col("rare"), F.log10(n + 1)).otherwise(0)).alias("rare_base"),
+        F.sum(F.col("chance") + F.when(F.col("rare"), F.log10(n + PSEUDO) - F.col("size")).otherwise(0)).alias("rare_model"),
     )
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     return part.join(sums, "row", "left").select(

@@ -218,6 +218,51 @@ def test_exchange_finds_alternating_classes():
     assert len(set(found[:10])) == len(set(found[10:])) == 1 and found[0] != found[10]
 
 
+def test_best_classes_raise_the_likelihood_most():
+    rng = np.random.default_rng(1)
+    bigrams, classes = rng.poisson(0.7, (30, 30)).astype(float), 5
+    own = np.append(rng.integers(0, classes - 1, 29), classes - 1)
+
+    def table(of):
+        member = np.eye(classes)[of]
+        return member.T @ bigrams @ member
+
+    member = np.eye(classes)[own]
+    alone = np.diag(bigrams)
+    others = bigrams - np.diag(alone)
+    counts = np.hstack([others @ member, others.T @ member, alone[:, None]])
+    word, slot = np.nonzero(counts)
+    found = class_model.best_classes(table(own), own, word, slot, counts[word, slot])
+    for k in range(29):
+        value = [class_model.likelihood(table(np.where(np.arange(30) == k, c, own))) for c in range(classes - 1)]
+        assert math.isclose(value[found[k]], max(value), rel_tol=1e-12)
+    assert found[29] == classes - 1
+
+
+@pytest.mark.parametrize("head", [class_model.HEAD, 400])
+def test_rare_words_are_placed_by_their_neighbours(spark, monkeypatch, head):
+    monkeypatch.setattr(class_model, "HEAD", head)
+    rng = random.Random(6)
+    # Made-up words of two kinds that take turns; all end alike.
+    kinds = [[f"{kind}{k}zz" for k in range(700)] for kind in "pq"]
+    texts = [" ".join(rng.choice(kinds[k % 2]) for k in range(60)) for _ in range(600)]
+    model, counts = class_model.fit_class_model(frame(spark, texts))
+    found = {r.word: r["class"] for r in counts.collect()}
+    members = Counter()
+    for kind, names in enumerate(kinds):
+        hashes, _, _ = class_model.tokens(pa.array([" ".join(names)]))
+        members.update((found[h], kind) for h in hashes[:-1].tolist())
+    assert sum(max(members[c, 0], members[c, 1]) for c in set(found.values())) >= 0.97 * 1400
+    # The same score by hand, whether a word is in the head or joined.
+    row = class_model.score_texts(frame(spark, ["p1zz q2zz new p3zz"]), model, counts).first()
+    n = {r.word: r.n for r in counts.collect()}
+    hashes, endings, _ = class_model.tokens(pa.array(["p1zz q2zz new p3zz"]))
+    own = [found.get(h, model.class_of_ending[e]) for h, e in zip(hashes.tolist(), endings)]
+    steps = zip([class_model.CLASSES - 1, *own], own, hashes.tolist())
+    score = sum(model.transition[a, b] - model.class_size[b] + math.log10(n.get(h, 0) + class_model.PSEUDO) for a, b, h in steps)
+    assert math.isclose(row.score, score, rel_tol=1e-9)
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     # Neutral stand-ins for abusive words, made up for the test.
