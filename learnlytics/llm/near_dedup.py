@@ -12,8 +12,8 @@ Large buckets and families are cut into blocks and every pair of blocks is
 compared in a task of its own, so no task holds a whole hot group. Only the
 links that first join two parts leave a task, never all pairs.
 
-With 24 bands of five coordinates a pair at 0.85 misses every bucket with a
-probability of 8e-7.
+With 30 bands of four coordinates a pair at 0.8 misses every bucket with a
+probability of 1.4e-7.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from learnlytics.llm.hashing import U64, blocks, mix, text_bytes
 from learnlytics.llm.sketch import SIZE, shingle_sets, sketches
 from learnlytics.sources.tables import read_table
 
-ROWS = 5
+ROWS = 4
 BANDS = SIZE // ROWS
 #: Sketches of a pair that is to be linked agree in at least the threshold less this, but for 2 pairs in a million.
-SLACK = 0.15
+SLACK = 0.19
 BUCKET_BLOCK = 1024
 FAMILY_BLOCK_BYTES = 4 << 20
 
@@ -118,7 +118,7 @@ def edge_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.85) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``id_col``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` (xxhash64) for each row of ``docs``.
 
     Words are lower-cased in A-Z and split at ASCII white space. Texts without
@@ -212,5 +212,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:
-    """Every document with its group of near copies and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Every document with its group of near copies, linked from 0.85, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)

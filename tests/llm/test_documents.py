@@ -55,7 +55,8 @@ def texts():
     return out
 
 
-def test_near_duplicates_equal_all_pairs(spark, texts):
+@pytest.mark.parametrize(("share", "options"), [(85, {"threshold": 0.85}), (80, {})])
+def test_near_duplicates_equal_all_pairs(spark, texts, share, options):
     sets = []
     for text in texts:
         own = [w for w in split_words(text) if w]
@@ -64,14 +65,23 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     for _ in texts:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
+                if x and y and 100 * len(x & y) >= share * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    got = {r.doc_id: r for r in near_dedup.near_duplicates(frame(spark, texts)).collect()}
+    got = {r.doc_id: r for r in near_dedup.near_duplicates(frame(spark, texts), **options).collect()}
     assert {k: (r.n_shingles, r.component_id, r.kept) for k, r in got.items()} == {
         k: (len(s), group[k], group[k] == k) for k, s in enumerate(sets)
     }
 
 
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    own = [f"w{k}" for k in range(104)]
+    copy = [*own[:50], "other", *own[51:90], "another", *own[91:]]  # 90 of 110 shingles are common
+    docs = [(k, " ".join(t), "en", "web", 1) for k, t in enumerate([own, copy])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long")
+    assert [r.doc_id for r in pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_large_groups_are_compared_in_blocks(spark, texts, monkeypatch):
     whole = near_dedup.near_duplicates(frame(spark, texts)).collect()
     monkeypatch.setattr(near_dedup, "BUCKET_BLOCK", 2)
