@@ -4,11 +4,12 @@ Byte-level BPE never joins a word with the punctuation or the line end after it,
 nor with the space before the next word. Texts are cut there, and a piece that
 was encoded before need not be encoded again. Pieces are known by
 64-bit hashes and found for a whole batch at a time; only new ones go to the
-tokenizer. What a worker has learned stays with it for its next tasks.
+tokenizer. Texts that hold an added token of the tokenizer file are encoded whole. What a worker has learned stays with it for its next tasks.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -39,6 +40,8 @@ class Encoder:
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        added = [re.escape(t["content"]) for t in json.loads(tokenizer_json).get("added_tokens") or []]
+        self.added = re.compile("|".join(added) or r"(?!)")
         (self.line_end,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
@@ -53,7 +56,7 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Adds pieces by ascending hash; words go in one call, a line each, and are cut again at the line ends."""
-        plain = np.array([p != " " and not SPACE.search(p, p[0] == " ") for p in pieces], bool)
+        plain = np.array([p != " " and not SPACE.search(p, p[0] == " ") and not self.added.search(p) for p in pieces], bool)
         count, first = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
         (joined,) = self.encode(["".join(p + "\n" for p, simple in zip(pieces, plain) if simple)])
         ends = np.flatnonzero(joined == self.line_end)
@@ -84,7 +87,7 @@ class Encoder:
         cut[1:] |= single
         cut[2:] |= letter[2:] & single[:-1]
         for k, text in enumerate(column.to_pylist()):
-            if text and JOINED_SPACE.search(text):
+            if text and (JOINED_SPACE.search(text) or self.added.search(text)):
                 cut[offsets[k] : offsets[k + 1]] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(cut)

@@ -176,7 +176,9 @@ def test_pieces_are_encoded_like_whole_texts():
     rng = random.Random(3)
     encoder = Encoder(open(default_tokenizer(), encoding="utf-8").read())
     odd = ["".join(rng.choice(["a", "'s", " ", " ", "\n", "\t", "1", "é", "!", ".", "…", "　", "日"]) for _ in range(rng.randint(0, 14))) for _ in range(20000)]
-    for part in (odd[:2500], odd[2000:], ["", None], []):
+    marked = ["".join(rng.choice(["a", " ", "\n", "!", "<|endoftext|>", "<|endoftext", "|>"]) for _ in range(rng.randint(0, 9))) for _ in range(2000)]
+    assert encoder.counts(pa.array(["<|endoftext|>", "end <|endoftext|>"])).tolist() == [1, 3]
+    for part in (odd[:2500], odd[2000:], marked, ["", None], []):
         ids, offsets = encoder.batch(pa.array(part, pa.string()))
         expected = encoder.encode([t or "" for t in part])
         assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [e.tolist() for e in expected]
