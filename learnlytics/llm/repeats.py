@@ -131,7 +131,10 @@ def refined(length: int, size: int) -> Callable:
                 # The step is part of both names: runs of two samples can cover the same bytes.
                 mark = mix(step.astype(np.uint64) + U64(1)) if size > 1 else U64(0)
                 rank = hashes.slices(high, low + length) ^ mark
-                reach = hashes.slices(np.maximum(low, offsets[:-1][owner]), np.minimum(high + length, offsets[1:][owner])) ^ mark
+                start = np.maximum(low, offsets[:-1][owner])
+                # So is the distance from the start: two runs of a short text can both reach over all of it.
+                mark = mark ^ mix((high - start).astype(np.uint64))
+                reach = hashes.slices(start, np.minimum(high + length, offsets[1:][owner])) ^ mark
                 yield ranked_batch(part, offsets, (owner, own_first, own_last - own_first + 1, at[row]), rank, reach)
 
     return rows
@@ -210,7 +213,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(np.iinfo(np.int64).min)).alias("id"),
-        F.hash(text).cast("long").alias("version"),
+        F.xxhash64(text).alias("version"),
         text.alias("text"),
         F.struct(*docs.columns).alias("row"),
     )

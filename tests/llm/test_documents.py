@@ -106,6 +106,27 @@ def test_repeats_equal_a_plain_search(spark, texts):
     assert any(0 < e[2] < e[1] for e in expected)
 
 
+def test_short_near_copies_are_not_repeats(spark):
+    rng = random.Random(9)
+    # Texts made up for the test, little longer than a repeated string, and copies of each with one letter changed.
+    texts = []
+    for _ in range(700):
+        own = [rng.choice("abcd ") for _ in range(rng.randint(198, 216))]
+        texts.append("".join(own))
+        for _ in range(3):
+            copy = list(own)
+            copy[rng.randrange(len(copy))] = "x"
+            texts.append("".join(copy))
+    times = Counter(t[s : s + 200] for t in texts for s in range(len(t) - 199))
+    expected = {}
+    for k, t in enumerate(texts):
+        gone = {p for s in range(len(t) - 199) if times[t[s : s + 200]] > 1 for p in range(s, s + 200)}
+        expected[k] = len(gone)
+    got = repeats.without_repeats(frame(spark, texts)).select("doc_id", "n_removed").collect()
+    assert {r.doc_id: r.n_removed for r in got} == expected
+    assert 0 < sum(n > 0 for n in expected.values()) < len(texts)
+
+
 def test_decontamination_equals_a_plain_search(spark):
     normal = lambda t: "".join(c if c.isdigit() and c < "\x80" or "a" <= c <= "z" or c >= "\x80" else " " for c in lower(t)).split(" ")
     plain = lambda t: [w for w in normal(t) if w]
