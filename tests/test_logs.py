@@ -40,21 +40,21 @@ def sample(spark):
     # Log lines made up for the test, including deliberately broken dates,
     # blanks, a header and a truncated line.
     values = [
-        "WARN,2017-12-30 05:18:31",
-        "FATAL,2017-12-30 02:21:35\r",
+        "INFO,2018-7-3 6:45:09",
         "level,datetime",
-        "WARN,2017-12-30 01:20:22",
-        "  INFO,2015-4-11 13:31:20  ",
-        "FATAL,2015-4-11 18:22:19",
+        "ERROR,2016-03-27 23:10:4\r",
+        "TRACE,2015-4-31 7:8:9",
         "",
+        "  ERROR,2017-3-8 12:30:00  ",
+        "INFO,2016-07-31 08:09:10",
+        "half a li",
         "   ",
-        "DEBUG,2016-2-30 1:2:3",
-        "DEBUG,2016-13-1 1:2:3",
-        "DEBUG,2016-1-1 24:0:0",
-        "DEBUG,2016-1-1 23:59:60",
-        "DEBUG,201",
-        "TRUNCATED",
-        "INFO,2015-12-01 00:00:00",
+        "TRACE,2017-7-19 0:0:1",
+        "TRACE,2018-0-5 7:8:9",
+        "INFO,2018-5-5 25:0:0",
+        "INFO,2018-5-5 7:60:0",
+        "ERROR,20",
+        "INFO,2016-11-2 10:20:30",
     ]
     return spark.createDataFrame([(v, R) for v in values], SERVER_LOGS)
 
@@ -62,53 +62,52 @@ def sample(spark):
 def test_parse_and_reasons(sample):
     bad = sorted((r.value, r.reason) for r in logs.bad_lines(sample).collect())
     assert bad == sorted([
-        ("DEBUG,2016-2-30 1:2:3", "bad_datetime"),
-        ("DEBUG,2016-13-1 1:2:3", "bad_datetime"),
-        ("DEBUG,2016-1-1 24:0:0", "bad_datetime"),
-        ("DEBUG,2016-1-1 23:59:60", "bad_datetime"),
-        ("DEBUG,201", "bad_datetime"),
-        ("TRUNCATED", "no_comma"),
+        ("TRACE,2015-4-31 7:8:9", "bad_datetime"),
+        ("TRACE,2018-0-5 7:8:9", "bad_datetime"),
+        ("INFO,2018-5-5 25:0:0", "bad_datetime"),
+        ("INFO,2018-5-5 7:60:0", "bad_datetime"),
+        ("ERROR,20", "bad_datetime"),
+        ("half a li", "no_comma"),
     ])
     parsed = {(r.level, r.day_label) for r in logs.parsed_lines(sample).collect()}
-    assert ("WARN", "2017 December 30") in parsed and ("INFO", "2015 April 11") in parsed
+    assert ("ERROR", "2016 March 27") in parsed and ("ERROR", "2017 March 08") in parsed
 
 
 def test_latest_compares_times(sample):
     got = {r.level: r.latest_text for r in logs.latest_per_level(logs.parsed_lines(sample)).collect()}
-    assert got == {"WARN": "2017-12-30 05:18:31", "FATAL": "2017-12-30 02:21:35", "INFO": "2015-12-01 00:00:00"}
+    assert got == {"INFO": "2018-7-3 6:45:09", "ERROR": "2017-3-8 12:30:00", "TRACE": "2017-7-19 0:0:1"}
 
 
 def test_calendar_report_order(sample):
     rows = logs.monthly_report_calendar(logs.parsed_lines(sample)).collect()
     assert [(r.position, r.label, r.total) for r in rows] == [
-        (1, "FATAL:April", 1), (2, "INFO:April", 1), (3, "FATAL:December", 1),
-        (4, "INFO:December", 1), (5, "WARN:December", 2),
+        (1, "ERROR:March", 2), (2, "INFO:July", 2), (3, "TRACE:July", 1), (4, "INFO:November", 1),
     ]
 
 
 def test_misspelled_month_column_is_zero(sample):
-    months = ["January", "Decemberr"]
-    (row,) = logs.monthly_pivot_filled(logs.parsed_lines(sample), months).where("level = 'WARN'").collect()
-    assert (row.january, row.decemberr) == (0, 0)
+    months = ["March", "Julyy"]
+    (row,) = logs.monthly_pivot_filled(logs.parsed_lines(sample), months).where("level = 'INFO'").collect()
+    assert (row.march, row.julyy) == (0, 0)
 
 
 def test_discovered_pivot_has_nulls(sample):
     wide = logs.monthly_pivot(logs.parsed_lines(sample))
-    assert wide.columns == ["level", "April", "December"]
-    row = {r.level: r for r in wide.collect()}["WARN"]
-    assert row.April is None and row.December == 2
+    assert wide.columns == ["level", "July", "March", "November"]
+    row = {r.level: r for r in wide.collect()}["INFO"]
+    assert row.March is None and row.July == 2
 
 
 def test_group_profile(sample):
     rows = logs.level_group_profile(sample).collect()
-    assert {r.level for r in rows} == {"WARN", "FATAL", "INFO", "DEBUG"}
-    assert all(r.n_levels == 4 for r in rows)
+    assert {r.level for r in rows} == {"INFO", "ERROR", "TRACE"}
+    assert all(r.n_levels == 3 for r in rows)
 
 
 def test_sql_report_order(sample):
     rows = logs.monthly_report_sql(logs.parsed_lines(sample)).collect()
     assert [(r.position, r.level, r.month_num) for r in rows] == [
-        (1, "FATAL", 4), (2, "INFO", 4), (3, "FATAL", 12), (4, "INFO", 12), (5, "WARN", 12),
+        (1, "ERROR", 3), (2, "INFO", 7), (3, "TRACE", 7), (4, "INFO", 11),
     ]
 
 
