@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.sources.workspace import fresh_dir
@@ -88,3 +88,17 @@ def components(edges: DataFrame) -> DataFrame:
             step = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
             labels = labels.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
     return labels
+
+
+def positioned(df: DataFrame, order: list[Column], purpose: str) -> DataFrame:
+    """``df`` written in ``order``, with the place of each row, from 0, in ``position`` (long).
+
+    Only the number of rows of each part of the sorted table is broadcast.
+    """
+    part, row = "__part", "__row"
+    placed = df.orderBy(*order).withColumn(row, F.monotonically_increasing_id())
+    placed = stored(placed, purpose).withColumn(part, F.shiftright(row, 33))
+    before = F.sum("n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    starts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("n")).select(part, F.coalesce(before, F.lit(0)).alias("__before"))
+    position = F.col("__before") + F.col(row) - F.shiftleft(part, 33)
+    return placed.join(F.broadcast(starts), part).withColumn("position", position).drop(part, row, "__before")
