@@ -12,9 +12,10 @@ A hash of what a set holds in a segment is a key; linked sets share keys.
   is also indexed without any one of its shingles: then a segment still matches
   when it differs by one, and ``h`` differences can spoil only half as many.
 * Larger sets get more than ``h + 1`` segments. Each set then leaves out as many
-  as it can spare: first the nearly empty ones, then those whose keys are the most
-  common. All sets leave out in one order, so two linked sets keep a common key. A
-  passage that stands in a great many documents thus rarely brings them together.
+  as it can spare: first those with the fewest shingles, and last, when all keys are
+  counted, a few whose keys are the most common. All sets leave out in one order, so
+  two linked sets keep a common key. A passage that stands in a great many documents
+  thus rarely brings them together.
 
 Sets joined by the keys left form a family. In each family the full sets are
 compared, those of large families in pairs of blocks, so no task holds a whole
@@ -40,9 +41,11 @@ from learnlytics.llm.sketch import shingle_sets
 from learnlytics.sources.tables import read_table
 
 WIDTH = 4
-BAND_GROWTH = 1.5
+BAND_GROWTH = 2
 #: What a nearly empty segment costs, in keys: many sets share it by chance.
 WEAK_COST = 50
+#: One in this many segments is only left out once it is known how common its key is.
+COUNTED_SHARE = 16
 FAMILY_BLOCK_SHINGLES = 700_000
 
 
@@ -109,15 +112,16 @@ def segment_keys(items: np.ndarray, offsets: np.ndarray, share: int, below: bool
     salt = mix(((band[of] << 40) + np.arange(first[-1]) - first[of] + 1).astype(np.uint64))
     keys = mix(sums + salt)
 
-    # Nearly empty segments go first, in an order that is the same for all sets.
+    # The emptiest segments go first, in an order that is the same for all sets. What is
+    # kept for later is the same for all sets of a band that have as much to spare.
     spare = np.where(by_one, 0, np.maximum(count - differ - 1, 0))
-    weak = np.flatnonzero((held < 2) & ~by_one[of])
-    weak = weak[np.lexsort((keys[weak], held[weak], of[weak]))]
-    nth = np.arange(len(weak)) - np.searchsorted(of[weak], of[weak])
-    gone = weak[nth < spare[of[weak]]]
+    weak = np.bincount(of[held < 2], minlength=len(size))
+    now = np.minimum(spare, np.maximum(weak, spare - 1 - count // COUNTED_SHARE))
+    order = np.lexsort((keys, held, of))
+    gone = order[np.arange(len(of)) - first[of] < now[of]]
     left = np.ones(len(keys), bool)
     left[gone] = False
-    spare = spare - np.bincount(of[gone], minlength=len(size))
+    spare = spare - now
 
     near = by_one[own]
     all_keys = np.concatenate([keys[left], mix(sums[place[near]] - codes[near] + salt[place[near]])])
@@ -193,18 +197,17 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     columns = "id long, n_shingles long, node long, own array<long>, own_spare long, below array<long>, below_spare long"
     rows = stored(docs.mapInArrow(indexed, columns), "segment-keys")
-    classes = rows.where("n_shingles > 0 and id is not null").groupBy("node")
-    classes = stored(
-        classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "own", "own_spare", "below", "below_spare")]),
-        "shingle-classes",
-    )
+    named = rows.where("n_shingles > 0 and id is not null").groupBy("node")
+    classes = stored(named.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")), "shingle-classes")
 
-    entries = classes.select("node", F.lit(0).alias("band"), F.col("own_spare").alias("spare"), F.explode("own").alias("key")).unionByName(
-        classes.select("node", F.lit(1).alias("band"), F.col("below_spare").alias("spare"), F.explode("below").alias("key"))
+    # Of equal sets only one is indexed.
+    indexes = named.agg(
+        F.first(F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"{b}_spare").alias("spare"), F.col(b).alias("keys")) for b in ("own", "below")])).alias("indexes")
     )
-    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    entries = indexes.select("node", F.inline("indexes")).select("node", F.hash("band").alias("band"), F.col("spare").cast("int").alias("spare"), F.explode("keys").alias("key"))
+    shared = entries.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("sets > 1")
     commonest = Window.partitionBy("node", "band").orderBy(F.col("sets").desc(), "key")
-    kept = entries.join(shared, "key").withColumn("nth", F.row_number().over(commonest)).where("nth > spare")
+    kept = shared.withColumn("nth", F.row_number().over(commonest)).where("nth > spare")
     # Keys are nodes of the graph too, so sets with a common key end in one family.
     families = components(kept.select(F.col("node").alias("a"), F.col("key").alias("b")))
     sized = stored(families.join(classes.select("node", "id", "n_shingles"), "node"), "shingle-families")
