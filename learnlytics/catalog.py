@@ -485,6 +485,11 @@ def watch_time_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watch_time_daily_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch time per day and course, counting records that were sent again once."""
+    return stream_jobs.daily_watch_time_once(_records(spark, data_dir), fresh_dir(spark, "watch_time_daily_once"))
+
+
 def watch_time_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running watch time per course from streaming SQL."""
     return stream_jobs.watch_time_by_course(_records(spark, data_dir), fresh_dir(spark, "watch_time_by_course"))

@@ -9,7 +9,6 @@ are not duplicated.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -23,11 +22,10 @@ from learnlytics.streaming.runner import (
     complete_to_table,
     run_until_done,
 )
+from learnlytics.streaming.totals import TotalsTable
 
 
-def run_complete(
-    stream: DataFrame, work_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def run_complete(stream: DataFrame, work_dir: str) -> DataFrame:
     """Drain ``stream`` in complete mode under ``work_dir``; return the newest published table.
 
     When this run published nothing new (its input was already processed),
@@ -35,7 +33,7 @@ def run_complete(
     """
     table, checkpoint = f"{work_dir}/table", f"{work_dir}/checkpoint"
     published: list[int] = []
-    run_until_done(complete_to_table(stream, table, checkpoint, finish, published=published))
+    run_until_done(complete_to_table(stream, table, checkpoint, published=published))
     spark = stream.sparkSession
     if published:
         return spark.read.parquet(batch_path(table, max(published)))
@@ -43,8 +41,7 @@ def run_complete(
         stored = spark.read.parquet(table)
     except AnalysisException:
         # No micro-batch ever ran (empty input): an empty table of the right shape.
-        empty = spark.createDataFrame([], stream.schema)
-        return empty if finish is None else finish(empty)
+        return spark.createDataFrame([], stream.schema)
     newest = stored.agg(F.max("batch")).first()[0]
     return spark.read.parquet(batch_path(table, newest))
 
@@ -72,16 +69,30 @@ def watermarked_watch_time(records: DataFrame, work_dir: str, lateness: str = "1
     return run_append(stream, work_dir)
 
 
+def run_totals(stream: DataFrame, table: TotalsTable, work_dir: str, empty: str) -> DataFrame:
+    """Drain ``stream`` into ``table``; return its current rows (none, of schema ``empty``, if nothing ever came)."""
+    run_until_done(table.start(stream, f"{work_dir}/checkpoint"))
+    found = table.read(stream.sparkSession)
+    return stream.sparkSession.createDataFrame([], empty) if found is None else found
+
+
 def sliding_watch_time(records: DataFrame, work_dir: str) -> DataFrame:
     """Watch time per course over trailing hours, one window per minute."""
-    buckets = watch.slide_buckets(watch.decode_records(records), "1 minute")
-    return run_complete(buckets, work_dir, finish=watch.sliding_from_buckets)
+    table = watch.sliding_totals(f"{work_dir}/table")
+    return run_totals(watch.decode_records(records), table, work_dir, watch.WINDOW_TOTALS)
 
 
 def watch_time_leaderboard(records: DataFrame, work_dir: str, n: int = 10) -> DataFrame:
-    """Top ``n`` courses per trailing-hour window, ranked from each batch's complete state."""
-    buckets = watch.slide_buckets(watch.decode_records(records), "1 minute")
-    return run_complete(buckets, work_dir, finish=lambda b: watch.leaderboard_from_buckets(b, n))
+    """Top ``n`` courses per trailing-hour window, ranked from the whole totals of each window that changed."""
+    table = watch.sliding_totals(f"{work_dir}/table", report=lambda totals: watch.leaderboard(totals, n))
+    return run_totals(watch.decode_records(records), table, work_dir, watch.LEADERBOARD)
+
+
+def daily_watch_time_once(records: DataFrame, work_dir: str) -> DataFrame:
+    """Watch time per day and course in which a record that was sent again counts once."""
+    table = watch.daily_totals(f"{work_dir}/table")
+    found = run_totals(watch.sent_and_first(watch.decode_records(records)), table, work_dir, watch.DAILY_TOTALS)
+    return watch.daily_watch_time(found)
 
 
 def watch_time_by_course(records: DataFrame, work_dir: str) -> DataFrame:
@@ -101,6 +112,4 @@ def enriched_records(records: DataFrame, titles: DataFrame, work_dir: str) -> Da
 
 def sliding_level_counts(lines: DataFrame, work_dir: str) -> DataFrame:
     """Log lines per level over two-minute windows sliding every five seconds of arrival time."""
-    buckets = stream_logs.level_buckets(lines, "5 seconds")
-    return run_complete(buckets, work_dir, finish=stream_logs.sliding_level_counts)
-
+    return run_totals(lines, stream_logs.sliding_totals(f"{work_dir}/table"), work_dir, stream_logs.WINDOW_LINES)

@@ -2,8 +2,9 @@
 
 Lines are cleaned as in the batch log reports (edges stripped, blank and header
 lines skipped, level before the first comma, lines without a comma skipped);
-the date inside the line is ignored. State is kept per (slide-sized bucket,
-level) and expanded into the sliding windows when the result is published.
+the date inside the line is ignored. Each micro-batch counts its lines per
+(slide-sized bucket, level), expands the counts into the windows that contain the
+bucket, and adds them to the stored totals of those windows.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.plans.logs import leveled_lines
+from learnlytics.streaming.totals import TotalsTable, slot_of
 from learnlytics.streaming.watch import expand_buckets
 
 
 def level_buckets(lines: DataFrame, slide: str = "5 seconds", time_col: str = "received_at") -> DataFrame:
-    """Streaming state: lines per (slide bucket of ``time_col``, level)."""
+    """Lines per (slide bucket of ``time_col``, level)."""
     return (
         leveled_lines(lines)
         .groupBy(F.window(time_col, slide).alias("b"), "level")
@@ -34,6 +36,20 @@ def sliding_level_counts(
     )
 
 
+WINDOW_LINES = "window_start timestamp, window_end timestamp, level string, lines bigint"
+
+
+def sliding_totals(path: str) -> TotalsTable:
+    """The table of lines per two-minute window and level, in slots of an hour."""
+    return TotalsTable(
+        path,
+        lambda batch: sliding_level_counts(level_buckets(batch)),
+        ["window_start", "window_end", "level"],
+        ["lines"],
+        slot_of("window_start", 3600),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the result after the whole feed is read.
 
 LOG_LEVEL_SLIDING_COUNTS_SQL = r"""

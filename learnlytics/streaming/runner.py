@@ -7,11 +7,12 @@ Two delivery shapes:
 * complete -- the whole result table after every micro-batch, through
   ``foreachBatch``. Batch ``n`` is published as its own table
   ``<path>/batch=<n>``; replaying a batch after a failure rewrites only that
-  batch's own folder with the same rows, so delivery is idempotent and nothing
-  else under ``path`` is ever removed. The newest batch folder is the current
-  result; expiring older ones is left to the table's owner. An optional
-  ``finish`` function turns the batch (say, per-slide buckets) into the
-  published table (say, sliding windows or a leaderboard).
+  batch's own folder with the same rows, so delivery is idempotent. The newest
+  batch folder is the current result. A run removes the results that it
+  published itself, but for the newest two; those of earlier runs are left to
+  the table's owner.
+
+Sums that are updated in place are in ``totals.py``.
 
 ``available_now=True`` processes everything available and stops, which is how
 scheduled jobs and tests drive a stream; otherwise the query keeps running on
@@ -20,13 +21,12 @@ the given processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def triggered(writer, available_now: bool, interval: str | None):
+    """``writer`` set to drain what is available and stop, or to go on at an interval."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -48,7 +48,7 @@ def append_to_table(
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
 KEPT_RESULTS = 2
@@ -58,7 +58,6 @@ def complete_to_table(
     stream: DataFrame,
     path: str,
     checkpoint: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
     available_now: bool = True,
     interval: str | None = None,
     published: list[int] | None = None,
@@ -72,21 +71,21 @@ def complete_to_table(
     own = [] if published is None else published
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = batch if finish is None else finish(batch)
-        out.write.mode("overwrite").parquet(batch_path(path, batch_id))
+        batch.write.mode("overwrite").parquet(batch_path(path, batch_id))
         own.append(batch_id)
         for old in own[:-KEPT_RESULTS][-1:]:
-            _remove_folder(batch.sparkSession, batch_path(path, old))
+            remove_folder(batch.sparkSession, batch_path(path, old))
 
     writer = (
         stream.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _trigger(writer, available_now, interval).start()
+    return triggered(writer, available_now, interval).start()
 
 
-def _remove_folder(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller wrote itself."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -121,4 +120,4 @@ def console_preview(
         .option("numRows", rows)
         .option("truncate", truncate)
     )
-    return _trigger(writer, False, interval).start()
+    return triggered(writer, False, interval).start()

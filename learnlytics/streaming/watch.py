@@ -4,19 +4,22 @@ Each record's value is a course title (UTF-8 bytes); each record is worth a
 fixed number of watch units. Windows are on record time, ``[start, end)`` and
 aligned to the epoch.
 
-Sliding windows are not expanded per record. The stream keeps state per
-(slide-sized bucket, course) -- a tumbling aggregate, ``length / slide`` times
-smaller than per-window state -- and each published result expands the
-buckets into the windows that contain them and sums them. For a window length
-that is a multiple of the slide this gives exactly the sliding-window counts.
+Sliding windows are not expanded per record. Each micro-batch first counts its
+records per (slide-sized bucket, course); only those counts are expanded into the
+windows that contain the bucket, and added to the stored totals of those windows.
+For a window length that is a multiple of the slide this gives exactly the
+sliding-window counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlytics.operators.ranking import top_n_per_group
+from learnlytics.streaming.totals import SLOT, TotalsTable, slot_of
 
 UNITS_PER_RECORD = 5
 
@@ -66,7 +69,7 @@ def watermarked_watch_time(
 
 
 def slide_buckets(decoded: DataFrame, slide: str = "1 minute") -> DataFrame:
-    """Streaming state for sliding windows: records per (slide bucket, course)."""
+    """Records per (slide bucket, course)."""
     return decoded.groupBy(F.window("event_time", slide).alias("b"), "course_name").agg(
         F.count(F.lit(1)).alias("records")
     ).select(F.col("b.start").alias("bucket_start"), "course_name", "records")
@@ -114,30 +117,67 @@ def sliding_from_buckets(
     )
 
 
-def leaderboard_from_buckets(
-    buckets: DataFrame,
-    n: int = 10,
-    length_seconds: int = 3600,
-    slide_seconds: int = 60,
-    units: int = UNITS_PER_RECORD,
-) -> DataFrame:
-    """Top ``n`` courses per sliding window: window_start, window_end, rank, course_name, watch_time.
+WINDOW_TOTALS = "window_start timestamp, window_end timestamp, course_name string, watch_time bigint"
+LEADERBOARD = "window_start timestamp, window_end timestamp, rank int, course_name string, watch_time bigint"
+DAILY_TOTALS = "day date, course_name string, records bigint, events bigint"
+
+
+def sliding_totals(path: str, report: Callable[[DataFrame], DataFrame] | None = None) -> TotalsTable:
+    """The table of watch time per trailing hour and course, in slots of an hour."""
+    return TotalsTable(
+        path,
+        lambda batch: sliding_from_buckets(slide_buckets(batch)),
+        ["window_start", "window_end", "course_name"],
+        ["watch_time"],
+        slot_of("window_start", 3600),
+        report,
+    )
+
+
+def leaderboard(windows: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` courses per window: window_start, window_end, rank, course_name, watch_time.
 
     Order: watch_time descending, then course_name. The per-window limit is
     applied before the shuffle, so each window moves at most ``n`` rows per task.
     """
-    windows = sliding_from_buckets(buckets, length_seconds, slide_seconds, units)
-    top = top_n_per_group(
-        windows,
-        ["window_start"],
-        [F.col("watch_time").desc(), F.col("course_name").asc()],
-        n,
-    )
-    return top.select(
+    order = [F.col("watch_time").desc(), F.col("course_name").asc()]
+    return top_n_per_group(windows, ["window_start"], order, n).select(
         "window_start", "window_end", F.col("rank").cast("int"), "course_name", "watch_time"
     )
 
 
+def sent_and_first(decoded: DataFrame) -> DataFrame:
+    """Every record as sent, and once more, with ``first``, the first of those that are one event.
+
+    Records that agree in partition, value and time are one event sent again. The
+    stream keeps the events it has seen, however old: put the state in RocksDB
+    (see ``session.py``), where it may outgrow memory.
+    """
+    seen = decoded.dropDuplicates(["partition", "course_name", "event_time"])
+    return decoded.withColumn("first", F.lit(False)).unionByName(seen.withColumn("first", F.lit(True)))
+
+
+def daily_totals(path: str) -> TotalsTable:
+    """The table of records and events per UTC day and course, in slots of a day."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")).alias("day")
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(day, "course_name").agg(F.count_if(~F.col("first")).alias("records"), F.count_if("first").alias("events"))
+
+    return TotalsTable(path, changes, ["day", "course_name"], ["records", "events"], F.unix_date("day").cast("long").alias(SLOT))
+
+
+def daily_watch_time(totals: DataFrame, units: int = UNITS_PER_RECORD) -> DataFrame:
+    """day, course_name, events, resent, watch_time from the daily totals."""
+    return totals.select(
+        "day",
+        "course_name",
+        "events",
+        (F.col("records") - F.col("events")).alias("resent"),
+        (F.col("events") * units).alias("watch_time"),
+    )
+
+
 def watch_time_by_course_sql(decoded: DataFrame, view_name: str, units: int = UNITS_PER_RECORD) -> DataFrame:
     """Running records and watch time per course, stated in SQL over a named streaming view."""
     decoded.createOrReplaceTempView(view_name)
@@ -150,8 +190,7 @@ def watch_time_by_course_sql(decoded: DataFrame, view_name: str, units: int = UN
 def enrich_with_course(decoded: DataFrame, titles: DataFrame) -> DataFrame:
     """Attach course_id by exact title match; unknown titles keep a null id.
 
-    A stream-static left join against the title table, broadcast behind a
-    size check. A title shared by two courses yields two rows.
+    A stream-static left join against the title table. A title shared by two courses yields two rows.
     """
     lookup = titles.select(F.col("title").alias("course_name"), "course_id")
     return decoded.join(lookup, "course_name", "left").select(
@@ -188,6 +227,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY watch_time
 SELECT window_start, window_end, CAST(rk AS INTEGER) AS rank, course_name, watch_time FROM r WHERE rk <= 10
 """
 
+WATCH_TIME_DAILY_ONCE_SQL = """
+WITH e AS (
+  SELECT "partition", value, "timestamp" AS t, count(*) AS sent FROM view_records GROUP BY ALL)
+SELECT CAST(t AT TIME ZONE 'UTC' AS DATE) AS day, decode(value) AS course_name, CAST(count(*) AS BIGINT) AS events,
+       CAST(sum(sent) - count(*) AS BIGINT) AS resent, CAST(count(*) * 5 AS BIGINT) AS watch_time
+FROM e GROUP BY ALL
+"""
+
 WATCH_TIME_BY_COURSE_SQL = """
 SELECT decode(value) AS course_name, CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) * 5 AS BIGINT) AS watch_time

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import os
+import shutil
 from unittest.mock import MagicMock
 
 import pytest
@@ -12,7 +16,7 @@ from learnlytics.sources.tables import read_table
 from learnlytics.streaming import feeds
 from learnlytics.streaming import jobs as stream_jobs
 from learnlytics.streaming import logs as stream_logs
-from learnlytics.streaming import watch
+from learnlytics.streaming import totals, watch
 from tests.oracle import assert_same_rows
 
 ORACLES = [
@@ -20,6 +24,7 @@ ORACLES = [
     ("watch_time_tumbling", watch.WATCH_TIME_TUMBLING_SQL),
     ("watch_time_sliding", watch.WATCH_TIME_SLIDING_SQL),
     ("watch_time_leaderboard", watch.WATCH_TIME_LEADERBOARD_SQL),
+    ("watch_time_daily_once", watch.WATCH_TIME_DAILY_ONCE_SQL),
     ("watch_time_by_course", watch.WATCH_TIME_BY_COURSE_SQL),
     ("watch_events_enriched", watch.WATCH_EVENTS_ENRICHED_SQL),
     ("log_level_sliding_counts", stream_logs.LOG_LEVEL_SLIDING_COUNTS_SQL),
@@ -45,8 +50,6 @@ def test_restart_resumes_without_double_counting(spark, sf001, scratch):
     staged = _land_in_parts(spark, sf001, "view_records", f"{scratch}/staged", 3)
     landing = f"{scratch}/landing"
     work = f"{scratch}/work"
-    import shutil
-
     shutil.copytree(staged[0], f"{landing}/a")
     first = stream_jobs.tumbling_watch_time(feeds.folder_stream(spark, f"{landing}/*", "view_records"), work)
     first_total = first.agg(F.sum("watch_time")).first()[0]
@@ -64,8 +67,6 @@ def test_ingest_restart_lands_each_record_once(spark, sf001, scratch):
     staged = _land_in_parts(spark, sf001, "view_records", f"{scratch}/staged", 2)
     landing = f"{scratch}/landing"
     work = f"{scratch}/work"
-    import shutil
-
     shutil.copytree(staged[0], f"{landing}/a")
     stream_jobs.ingest_records(feeds.folder_stream(spark, f"{landing}/*", "view_records"), work)
     shutil.copytree(staged[1], f"{landing}/b")
@@ -152,7 +153,6 @@ def test_table_stream_reads_a_folder_table(spark, sf001, scratch):
 
 
 def test_watermark_drops_a_record_that_arrives_too_late(spark, scratch):
-    import datetime as dt
     import time
 
     from learnlytics.sources.tables import VIEW_RECORDS
@@ -181,3 +181,62 @@ def test_watermark_drops_a_record_that_arrives_too_late(spark, scratch):
     assert (4, "A") not in cells  # 10:05 arrived after the watermark passed 10:20
     assert cells[(0, "A")] == 5 and cells[(30, "A")] == 5
     assert cells[(30, "B")] == 5 and cells[(28, "B")] == 5
+
+
+def test_daily_totals_over_restarts_equal_sql(spark, sf001, scratch):
+    staged = _land_in_parts(spark, sf001, "view_records", f"{scratch}/staged", 5)
+    for k, upto in enumerate((2, 5)):
+        for part in staged[:upto]:
+            shutil.copytree(part, f"{scratch}/landing/{os.path.basename(part)}", dirs_exist_ok=True)
+        stream = feeds.folder_stream(spark, f"{scratch}/landing/*", "view_records", max_files_per_trigger=1)
+        found = stream_jobs.daily_watch_time_once(stream, f"{scratch}/work")
+        if k:
+            assert_same_rows(found, watch.WATCH_TIME_DAILY_ONCE_SQL, sf001)
+
+
+def _minute(minute, name="A"):
+    # Watch records made up for the test.
+    return (0, minute, dt.datetime(2026, 5, 4, minute // 60, minute % 60, tzinfo=dt.timezone.utc), name)
+
+
+def test_a_batch_rewrites_only_the_slots_it_touches_and_may_be_replayed(spark, scratch):
+    table = watch.sliding_totals(f"{scratch}/t", report=watch.leaderboard)
+    schema = "partition int, offset long, event_time timestamp, course_name string"
+    batches = [[_minute(m, n) for m in range(0, 1200, 7) for n in "AB"], [_minute(700)], [_minute(700, "C")], [_minute(701)], [_minute(702)]]
+    frames = [spark.createDataFrame(rows, schema) for rows in batches]
+    for k, frame in enumerate(frames):
+        table.merge(frame, k)
+        if k == 2:
+            table.merge(frame, k)
+    slots = totals.current_slots(spark, table.totals)
+    first = slot_number("2026-05-04 10:00")
+    # The windows over 11:40 to 11:42 start from 10:41 on.
+    assert {s for s, b in slots.items() if b > 0} == {first, first + 1} and len(slots) == 21
+    stored = glob.glob(f"{scratch}/t/totals/batch=*/slot={first}")
+    assert len(stored) == 2 and not glob.glob(f"{scratch}/t/changes/*")
+    whole = spark.createDataFrame([row for rows in batches for row in rows], schema)
+    expected = watch.leaderboard(watch.sliding_from_buckets(watch.slide_buckets(whole)))
+    got = table.read(spark)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def slot_number(text):
+    return int(dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc).timestamp()) // 3600
+
+
+def test_an_unfinished_batch_is_not_read(spark, scratch):
+    table = watch.sliding_totals(f"{scratch}/t")
+    schema = "partition int, offset long, event_time timestamp, course_name string"
+    table.merge(spark.createDataFrame([_minute(5)], schema), 0)
+    before = sorted(table.read(spark).collect())
+    table.merge(spark.createDataFrame([_minute(5)], schema), 1)
+    # As if the job had stopped while it was writing.
+    os.remove(f"{scratch}/t/totals/batch=1/_SUCCESS")
+    assert sorted(table.read(spark).collect()) == before
+
+
+def test_complete_results_keep_the_newest_two(spark, sf001, scratch):
+    _land_in_parts(spark, sf001, "view_records", f"{scratch}/landing", 5)
+    stream = feeds.folder_stream(spark, f"{scratch}/landing/*", "view_records", max_files_per_trigger=1)
+    stream_jobs.watch_time_by_course(stream, f"{scratch}/work")
+    assert len(glob.glob(f"{scratch}/work/table/batch=*")) == 2
