@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from learnlytics.ml import evaluation, gym, recommend, subscribers
 from learnlytics.ml import houses as ml_houses
 from learnlytics.ml import trials as ml_trials
-from learnlytics.plans import courses, exams, houses, keywords, logs, trials
+from learnlytics.plans import audience, courses, exams, houses, keywords, logs, trials
 from learnlytics.sources.tables import read_table, table_path
-from learnlytics.sources.workspace import fresh_dir, written
+from learnlytics.sources.workspace import fresh_dir
 from learnlytics.streaming import feeds
 from learnlytics.streaming import jobs as stream_jobs
 
@@ -150,6 +150,21 @@ def course_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five courses per course whose viewers overlap most with its own."""
+    return audience.related_courses(_t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters"))
+
+
+def next_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses that the viewers of each course start next."""
+    return audience.next_courses(_t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters"))
+
+
+def course_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers of each chapter, and how many went no further in its course."""
+    return audience.course_dropoff(_t(spark, data_dir, "chapter_views"), _t(spark, data_dir, "chapters"))
+
+
 # Exams -----------------------------------------------------------------------
 
 
@@ -268,9 +283,9 @@ def log_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per level and month name, ordered by level then month; bad lines quarantined."""
-    bad = written(logs.bad_lines(_t(spark, data_dir, "server_logs")), "log_monthly_report")
-    log.info("log_monthly_report: %d lines quarantined", bad.count())
-    return logs.monthly_report(_parsed_logs(spark, data_dir))
+    counts, bad = logs.monthly_groups(_t(spark, data_dir, "server_logs"))
+    log.info("log_monthly_report: %d lines quarantined", bad.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0])
+    return logs.ranked_months(counts)
 
 
 def log_monthly_report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,6 +420,18 @@ def churn_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.label_rates(run.predictions)
 
 
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly cohort still active in every later month."""
+    return subscribers.retention(_t(spark, data_dir, "subscriber_months"))
+
+
+def churn_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers of the latest month by their risk of watching nothing next month."""
+    run = subscribers.churn_watchlist(_t(spark, data_dir, "subscriber_months"), fresh_dir(spark, "churn_watchlist"))
+    run.log_summary("churn_watchlist")
+    return run.predictions
+
+
 # Free trials -----------------------------------------------------------------
 
 

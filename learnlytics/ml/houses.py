@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from learnlytics.ml.evaluation import regression_metrics
 from learnlytics.ml.features import assembler, frequency_indexers, one_hot
 from learnlytics.ml.report import ModelRun
-from learnlytics.ml.tuning import chosen_params, grid_search
+from learnlytics.ml.tuning import tuned_pipeline
 from learnlytics.operators.sampling import split_frames
 
 CATEGORIES = ["condition", "grade", "zipcode"]
@@ -44,22 +43,19 @@ def price_model(
     fit_part = fit_part.cache()
     texts = [f"{c}_text" for c in CATEGORIES]
     lr = LinearRegression(solver="l-bfgs", maxIter=200, tol=1e-8)
-    search = grid_search(
-        lr, RegressionEvaluator(metricName="r2"), [0.01, 0.1, 0.5], [0.0, 0.5, 1.0], 0.8, seed
-    )
-    stages = frequency_indexers(texts, handle_invalid="keep") + [
+    encoders = frequency_indexers(texts, handle_invalid="keep") + [
         one_hot([f"{t}_index" for t in texts]),
         assembler(NUMERIC + [f"{t}_index_code" for t in texts]),
-        search,
     ]
     try:
-        model = Pipeline(stages=stages).fit(fit_part)
+        model, params = tuned_pipeline(
+            encoders, lr, RegressionEvaluator(metricName="r2"), ([0.01, 0.1, 0.5], [0.0, 0.5, 1.0]), fit_part, ["id", "date"], 0.8, seed
+        )
         fit_metrics = regression_metrics(model.transform(fit_part))
     finally:
         fit_part.unpersist()
     test_scored = model.transform(test_part)
-    tvs_model = model.stages[-1]
-    best = tvs_model.bestModel
+    best = model.stages[-1]
     test_metrics = regression_metrics(test_scored, baseline=fit_metrics["mean"])
     metrics = {
         "fit": fit_metrics,
@@ -71,7 +67,7 @@ def price_model(
     return ModelRun(
         predictions=test_scored.select("id", "date", "price", "prediction"),
         metrics=metrics,
-        params=chosen_params(tvs_model),
+        params=params,
         coefficients=[float(c) for c in best.coefficients],
         intercept=float(best.intercept),
         model=model,

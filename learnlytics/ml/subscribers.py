@@ -10,18 +10,19 @@ dropped, and assembled after the numeric columns.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import Evaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.ml.evaluation import accuracies, regression_metrics
 from learnlytics.ml.features import as_array, assembler, frequency_indexers, one_hot
 from learnlytics.ml.report import ModelRun
-from learnlytics.ml.tuning import chosen_params, grid_search
-from learnlytics.operators.ranking import small_position
+from learnlytics.ml.tuning import tuned_pipeline
+from learnlytics.operators.ranking import global_position, small_position
 from learnlytics.operators.sampling import split_frames, split_label
 
 KEY = ["subscriber_id", "observation_date"]
@@ -101,21 +102,15 @@ def feature_vectors(subs: DataFrame) -> DataFrame:
     return encoded.select(*KEY, as_array("features").alias("features"))
 
 
-def _fit_tuned(rows: DataFrame, label: str, estimator, evaluator, seed: int, test_fraction: float):
-    data = rows.withColumn("label", F.col(label).cast("double"))
-    fit_part, test_part = split_frames(data, KEY, test_fraction, seed)
-    fit_part = fit_part.cache()
-    search = grid_search(estimator, evaluator, REG_PARAMS, ELASTIC_NET, 0.9, seed)
-    try:
-        model = Pipeline(stages=_encoding_stages() + [search]).fit(fit_part)
-    finally:
-        fit_part.unpersist()
-    return model, fit_part, test_part
+def _tuned(rows: DataFrame, label: str, estimator: Estimator, evaluator: Evaluator, seed: int) -> tuple[PipelineModel, dict]:
+    """The best candidate and its parameters, fitted on ``rows``."""
+    rows = rows.withColumn("label", F.col(label).cast("double"))
+    return tuned_pipeline(_encoding_stages(), estimator, evaluator, (REG_PARAMS, ELASTIC_NET), rows, KEY, 0.9, seed)
 
 
-def _best(model: PipelineModel):
-    tvs_model = model.stages[-1]
-    return tvs_model, tvs_model.bestModel
+def _churn_classifier(rows: DataFrame, seed: int) -> tuple[PipelineModel, dict]:
+    logit = LogisticRegression(maxIter=100, family="binomial")
+    return _tuned(rows, "churn_label", logit, MulticlassClassificationEvaluator(metricName="accuracy"), seed)
 
 
 def views_forecast(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1) -> ModelRun:
@@ -124,15 +119,14 @@ def views_forecast(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1)
     Predictions: subscriber_id, observation_date, label, prediction.
     """
     lr = LinearRegression(solver="l-bfgs", maxIter=200, tol=1e-8)
-    model, _, test_part = _fit_tuned(
-        model_rows(subs), "views_label", lr, RegressionEvaluator(metricName="r2"), seed, test_fraction
-    )
-    tvs_model, best = _best(model)
-    scored = model.transform(test_part)
+    fit_part, test_part = split_frames(model_rows(subs), KEY, test_fraction, seed)
+    model, params = _tuned(fit_part, "views_label", lr, RegressionEvaluator(metricName="r2"), seed)
+    best = model.stages[-1]
+    scored = model.transform(test_part.withColumn("label", F.col("views_label").cast("double")))
     return ModelRun(
         predictions=scored.select(*KEY, F.col("views_label").cast("int").alias("label"), "prediction"),
         metrics={"test": regression_metrics(scored)},
-        params=chosen_params(tvs_model),
+        params=params,
         coefficients=[float(c) for c in best.coefficients],
         intercept=float(best.intercept),
         model=model,
@@ -145,16 +139,9 @@ def churn_model(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1) ->
     Candidates are ranked by accuracy on the validation split. Predictions:
     subscriber_id, observation_date, label, prediction (0 or 1).
     """
-    logit = LogisticRegression(maxIter=100, family="binomial")
-    model, _, test_part = _fit_tuned(
-        model_rows(subs),
-        "churn_label",
-        logit,
-        MulticlassClassificationEvaluator(metricName="accuracy"),
-        seed,
-        test_fraction,
-    )
-    tvs_model, best = _best(model)
+    fit_part, test_part = split_frames(model_rows(subs), KEY, test_fraction, seed)
+    model, params = _churn_classifier(fit_part, seed)
+    best = model.stages[-1]
     scored = model.transform(test_part)
     predictions = scored.select(
         *KEY,
@@ -165,13 +152,83 @@ def churn_model(subs: DataFrame, seed: int = 42, test_fraction: float = 0.1) ->
     return ModelRun(
         predictions=predictions,
         metrics={"test_accuracy": scores["prediction"], "majority_share": scores["majority_share"]},
-        params=chosen_params(tvs_model),
+        params=params,
         coefficients=[float(c) for c in best.coefficients],
         intercept=float(best.intercept),
         model=model,
     )
 
 
+def churn_watchlist(subs: DataFrame, model_path: str, seed: int = 42) -> ModelRun:
+    """The subscribers of the latest month by their risk of watching nothing next month.
+
+    The classifier learns from all earlier months. It is saved to ``model_path``,
+    and the saved copy gives the scores. Predictions: subscriber_id, rank,
+    probability. ``metrics`` has the number of rows fitted and scored.
+    """
+    rows = model_rows(subs)
+    latest = rows.agg(F.max("observation_date")).first()[0]
+    past = rows.where(F.col("observation_date") < F.lit(latest))
+    fitted = past.count()
+    if not fitted:
+        raise ValueError("a watchlist needs at least two months of active subscribers")
+    model, params = _churn_classifier(past, seed)
+    model.write().save(model_path)
+    now = rows.where(F.col("observation_date") == F.lit(latest)).drop("views_label", "churn_label")
+    scored = PipelineModel.load(model_path).transform(now)
+    scored = scored.select("subscriber_id", vector_to_array("probability")[1].alias("probability"))
+    ranked = global_position(scored, [F.col("probability").desc(), F.col("subscriber_id").asc()])
+    return ModelRun(
+        predictions=ranked.select("subscriber_id", "rank", "probability"),
+        metrics={"fitted_rows": fitted, "scored_rows": ranked.count()},
+        params=params,
+        model=model,
+        saved_to=model_path,
+    )
+
+
+def retention(subs: DataFrame) -> DataFrame:
+    """Share of each monthly cohort active in every month since: cohort_month, months_since, cohort_size, active, retention.
+
+    A subscriber joins the cohort of the first month with an active row. Months in
+    which nobody of a cohort is active are included, up to the latest month of all.
+    The grid has one row for each two months, however many subscribers there are.
+    """
+    month = F.trunc("observation_date", "month")
+    months = active_months(subs).groupBy("subscriber_id").agg(F.collect_set(month).alias("months"))
+    counts = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = counts.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active"))
+    latest = F.max("month").over(Window.partitionBy())
+    cohorts = (
+        counts.withColumn("latest", latest)
+        .where("month = cohort_month")
+        .select(
+            F.col("cohort_month").alias("cohort"),
+            F.col("active").alias("cohort_size"),
+            F.posexplode(F.sequence("cohort_month", "latest", F.expr("interval 1 month"))).alias("months_since", "at"),
+        )
+    )
+    found = cohorts.join(counts, (F.col("cohort") == F.col("cohort_month")) & (F.col("at") == F.col("month")), "left")
+    active = F.coalesce("active", F.lit(0))
+    return found.select(
+        F.col("cohort").alias("cohort_month"), "months_since", "cohort_size", active.cast("long").alias("active"), (active / F.col("cohort_size")).alias("retention")
+    )
+
+
+SUBSCRIBER_RETENTION_SQL = """
+WITH a AS (
+  SELECT DISTINCT subscriber_id, date_trunc('month', observation_date)::DATE AS m FROM subscriber_months WHERE is_cancelled = false),
+f AS (SELECT subscriber_id, min(m) AS c FROM a GROUP BY 1),
+s AS (SELECT c, count(*) AS n FROM f GROUP BY 1),
+g AS (
+  SELECT c, n, k, (c + to_months(CAST(k AS INTEGER)))::DATE AS m FROM s, range(1200) t(k)
+  WHERE c + to_months(CAST(k AS INTEGER)) <= (SELECT max(m) FROM a))
+SELECT g.c AS cohort_month, CAST(k AS INTEGER) AS months_since, CAST(n AS BIGINT) AS cohort_size,
+       CAST(count(a.subscriber_id) AS BIGINT) AS active, count(a.subscriber_id) / n AS retention
+FROM g LEFT JOIN f ON f.c = g.c LEFT JOIN a ON a.subscriber_id = f.subscriber_id AND a.m = g.m
+GROUP BY g.c, k, n
+"""
+
 SUBSCRIBER_TRAINING_ROWS_SQL = """
 SELECT subscriber_id, observation_date, payment_method_type, country, rebill_period_in_months,
        CAST(coalesce(first_sub, 0) AS INTEGER) AS first_sub, age,

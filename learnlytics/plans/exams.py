@@ -8,7 +8,7 @@ so each shuffle moves a few rows per task whatever the table size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlytics.functions.rules import passed, subject_passed, top_grade
@@ -166,6 +166,28 @@ def score_quantiles(exams: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def resit_gains(results: DataFrame) -> DataFrame:
+    """How results change when students sit a subject again: subject, resits, improved, mean_gain, best_gain.
+
+    The fields of ``results`` may be text, as read from CSV files. The best score
+    of a year is a student's result; each is compared with that of the nearest
+    earlier year with one. A student has a handful of years per subject, so the
+    windows stay small.
+    """
+    fields = results.select(
+        F.col("student_id").cast("long"), "subject", F.col("year").cast("int").alias("year"), F.col("score").cast("int").alias("score")
+    ).where("score is not null")
+    best = fields.groupBy("student_id", "subject", "year").agg(F.max("score").alias("score"))
+    before = F.lag("score").over(Window.partitionBy("student_id", "subject").orderBy("year"))
+    gains = best.select("subject", (F.col("score") - before).alias("gain")).where("gain is not null")
+    return gains.groupBy("subject").agg(
+        F.count(F.lit(1)).alias("resits"),
+        F.count_if(F.col("gain") > 0).alias("improved"),
+        F.avg("gain").alias("mean_gain"),
+        F.max("gain").alias("best_gain"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 EXAM_TOP_GRADE_COUNTS_SQL = """

@@ -7,8 +7,11 @@ gathered by a single aggregate, then turned into one row per column or pair.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from learnlytics.operators.median import exact_median
 from learnlytics.operators.profiling import correlation_matrix, correlations_with, numeric_profile
+from learnlytics.operators.ranking import small_position
 
 # Every numeric column of the house sales (all but the date text), in table order.
 NUMERIC_COLUMNS = [
@@ -42,6 +45,26 @@ def house_correlation_matrix(houses: DataFrame) -> DataFrame:
     return correlation_matrix(houses, MATRIX_COLUMNS)
 
 
+def zipcode_prices(houses: DataFrame) -> DataFrame:
+    """Zipcodes by median sale price: rank, zipcode, sales, median_price, price_per_sqft, market_ratio.
+
+    Medians are exact. ``market_ratio`` compares that of the zipcode with that of
+    all sales. There is one row per zipcode, few enough to be numbered in one task.
+    """
+    market = exact_median(houses, [], "price").first()
+    sums = houses.groupBy("zipcode").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.try_divide(F.sum(F.col("price").cast("double")), F.sum("sqft_living")).alias("price_per_sqft"),
+    )
+    medians = exact_median(houses, ["zipcode"], "price").withColumnsRenamed({"zipcode": "zip", "median": "median_price"})
+    found = sums.join(medians, F.col("zipcode").eqNullSafe(F.col("zip")), "left")
+    ratio = F.try_divide("median_price", F.lit(market["median"] if market else None).cast("double"))
+    ranked = small_position(found.withColumn("market_ratio", ratio), [F.col("median_price").desc(), F.col("zipcode").asc()])
+    return ranked.select(
+        F.col("rank").cast("int"), F.col("zipcode").cast("int"), "sales", "median_price", "price_per_sqft", "market_ratio"
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 HOUSE_PROFILE_SQL = "\nUNION ALL\n".join(

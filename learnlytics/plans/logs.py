@@ -173,9 +173,32 @@ def monthly_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_groups(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The monthly counts of the valid lines, and the bad lines, from one pass over the log.
+
+    One aggregate gathers both: valid lines by level and month, bad ones whole,
+    with ``reason`` and the number of ``copies``. It is written once.
+    """
+    valid = F.col("reason").isNull()
+    groups = classified_lines(logs).groupBy(
+        "reason",
+        F.when(valid, F.col("level")).alias("level"),
+        F.when(valid, F.col("dt.month").cast("int")).alias("month_num"),
+        *[F.when(~valid, F.col(c)).alias(c) for c in ("value", "received_at")],
+    )
+    groups = written(groups.agg(F.count(F.lit(1)).alias("total")), "monthly-groups")
+    counts = groups.where(valid).select("level", "month_num", "total", month_name(F.col("month_num")).alias("month_name"))
+    bad = groups.where(~valid).select("value", "received_at", "reason", F.col("total").alias("copies"))
+    return counts, bad
+
+
 def monthly_report(parsed: DataFrame) -> DataFrame:
     """position, level, month_name, month_num, total; ordered by level, then month."""
-    counts = monthly_counts(parsed)
+    return ranked_months(monthly_counts(parsed))
+
+
+def ranked_months(counts: DataFrame) -> DataFrame:
+    """The monthly report from its counts."""
     ranked = global_position(counts, [F.col("level").asc(), F.col("month_num").asc()], "position")
     return ranked.select(
         F.col("position").cast("int"), "level", "month_name", "month_num", "total"
@@ -280,6 +303,35 @@ def monthly_report_sql(parsed: DataFrame) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
+def daily_errors(lines: DataFrame) -> DataFrame:
+    """Valid lines and errors of each calendar day, and the error share of the week up to it.
+
+    Columns: day, lines, errors (levels ERROR and FATAL), week_error_share (null
+    when the day and the six before it have no lines). Days without lines between
+    the first and the last are included. Each day hands its counts on to the six
+    days after it, so no window runs over the whole calendar.
+    """
+    valid = classified_lines(lines).where(F.col("reason").isNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("dt.instant") / 86400).cast("int"))
+    counts = written(
+        valid.groupBy(day.alias("day")).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("level").isin("ERROR", "FATAL")).alias("errors")
+        ),
+        "daily-lines",
+    )
+    passed_on = counts.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(6)))).withColumn("day", F.date_add("day", F.col("ago")))
+    own = F.col("ago") == 0
+    weeks = passed_on.groupBy("day").agg(
+        *[F.coalesce(F.sum(F.when(own, F.col(c))), F.lit(0)).alias(c) for c in ("lines", "errors")],
+        (F.sum("errors") / F.sum("lines")).alias("week_error_share"),
+    )
+    calendar = counts.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return calendar.join(weeks, "day", "left").select(
+        "day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "errors")], "week_error_share"
+    )
+
+
 def report_total(parsed: DataFrame) -> DataFrame:
     """One row: groups = number of (level, month) groups, total = their line count."""
     return monthly_counts(parsed).agg(

@@ -119,3 +119,11 @@ def test_deviation_exactly_on_a_rounding_tie(spark):
         for r in exams.subject_year_stats(spark.createDataFrame(rows, EXAM_RESULTS)).collect()
     }
     assert got == {"A": (64, 0.02, 0.13), "B": (64, 0.05, 0.38), "C": (64, 0.08, 0.63)}
+
+
+def test_resits_compare_with_the_nearest_earlier_year(spark):
+    # Results made up for the test, all fields as text.
+    rows = [("1", "Art", "2005", "40"), ("1", "Art", "2005", "50"), ("1", "Art", "2009", "45"), ("1", "Art", "2007", None), ("1", "Art", "2010", "70"),
+            ("1", "art", "2006", "9"), ("2", "Art", "2005", "60"), ("3", "Law", "2005", "60"), ("3", "Law", "2006", "55")]
+    got = exams.resit_gains(spark.createDataFrame(rows, "student_id string, subject string, year string, score string")).collect()
+    assert sorted(map(tuple, got)) == [("Art", 2, 1, 10.0, 25), ("Law", 1, 0, -5.0, -5)]

@@ -78,6 +78,24 @@ def test_latest_compares_times(sample):
     assert got == {"INFO": "2018-7-3 6:45:09", "ERROR": "2017-3-8 12:30:00", "TRACE": "2017-7-19 0:0:1"}
 
 
+def test_report_and_bad_lines_from_one_pass(sample):
+    counts, bad = logs.monthly_groups(sample.union(sample))
+    once = logs.monthly_report(logs.parsed_lines(sample.union(sample))).collect()
+    assert logs.ranked_months(counts).collect() == once
+    assert sorted((r.value, r.reason, r.copies) for r in bad.collect()) == sorted((r.value, r.reason, 2) for r in logs.bad_lines(sample).collect())
+
+
+def test_daily_errors_hand_on_for_a_week(spark):
+    # Log lines made up for the test.
+    lines = ["ERROR,2016-2-27 1:2:3", "INFO,2016-2-27 1:2:3", "FATAL,2016-03-01 0:0:0", "error,2016-3-1 0:0:0", "ERROR,2016-2-30 1:1:1", "WARN,2016-3-15 9:9:9"]
+    rows = logs.daily_errors(spark.createDataFrame([(v,) for v in lines], "value string")).orderBy("day").collect()
+    assert len(rows) == 18 and (rows[0].day, rows[-1].day) == (dt.date(2016, 2, 27), dt.date(2016, 3, 15))
+    got = {r.day.isoformat(): (r.lines, r.errors, r.week_error_share) for r in rows}
+    assert got["2016-02-28"] == (0, 0, 0.5) and got["2016-03-01"] == (2, 1, 0.5) and got["2016-03-05"] == (0, 0, 0.5)
+    assert got["2016-03-08"] == (0, 0, None) and got["2016-03-15"] == (1, 0, 0.0)
+    assert logs.daily_errors(spark.createDataFrame([], "value string")).count() == 0
+
+
 def test_calendar_report_order(sample):
     rows = logs.monthly_report_calendar(logs.parsed_lines(sample)).collect()
     assert [(r.position, r.label, r.total) for r in rows] == [

@@ -11,6 +11,7 @@ from learnlytics.ml import evaluation, gym, subscribers
 from learnlytics.ml import houses as ml_houses
 from learnlytics.ml import trials as ml_trials
 from learnlytics.sources.tables import read_table
+from tests.oracle import assert_same_rows
 
 
 def test_reps_regression_matches_normal_equations(spark, sf001):
@@ -74,6 +75,44 @@ def test_churn_model_beats_majority(spark, sf001):
         assert abs(rates[0][0] - (1 - rates[1][1])) < 1e-9
 
 
+def _rank_quality(rows):
+    """Share of pairs of label 1 and 0 in which label 1 has the higher score, ties counting half."""
+    scores = {y: np.array([s for label, s in rows if label == y]) for y in (0, 1)}
+    higher = scores[1][:, None] - scores[0][None]
+    return ((higher > 0) + 0.5 * (higher == 0)).mean()
+
+
+def test_watchlist_ranks_the_latest_month(spark, sf001, scratch):
+    table = read_table(spark, sf001, "subscriber_months")
+    run = subscribers.churn_watchlist(table, f"{scratch}/model")
+    rows = subscribers.model_rows(table)
+    latest = rows.agg(F.max("observation_date")).first()[0]
+    now = rows.where(F.col("observation_date") == F.lit(latest))
+    found = run.predictions.orderBy("rank").collect()
+    assert run.metrics == {"fitted_rows": rows.count() - len(found), "scored_rows": len(found)}
+    assert [r.rank for r in found] == list(range(1, now.count() + 1))
+    assert [(r.probability, -r.subscriber_id) for r in found] == sorted(((r.probability, -r.subscriber_id) for r in found), reverse=True)
+    labels = {r.subscriber_id: r.churn_label for r in now.collect()}
+    assert _rank_quality([(labels[r.subscriber_id], r.probability) for r in found]) >= 0.8
+    # What the latest month brings next must not matter.
+    hidden = table.withColumn("next_month_views", F.when(F.col("observation_date") < F.lit(latest), F.col("next_month_views")))
+    again = subscribers.churn_watchlist(hidden, f"{scratch}/again").predictions
+    assert [r.subscriber_id for r in again.orderBy("rank").collect()] == [r.subscriber_id for r in found]
+
+
+def test_tuning_does_not_depend_on_partitions(spark, sf001):
+    table = read_table(spark, sf001, "subscriber_months")
+    one = subscribers.churn_model(table)
+    two = subscribers.churn_model(table.repartition(7))
+    assert one.params == two.params and np.allclose(one.coefficients, two.coefficients, atol=1e-4)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retention_equals_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(catalog.subscriber_retention(spark, data_dir), subscribers.SUBSCRIBER_RETENTION_SQL, data_dir)
+
+
 def test_split_is_reproducible_and_near_tenth(spark, sf001):
     a = catalog.subscriber_split(spark, sf001)
     b = catalog.subscriber_split(spark, sf001).repartition(7)
