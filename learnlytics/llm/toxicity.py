@@ -1,125 +1,117 @@
 """Toxicity scores from two Kneser-Ney word models, one of toxic and one of ordinary texts.
 
-Both classes have bigrams over unigrams with absolute discounts, and both fall
-back on one shared distribution: in how many training texts a word stands,
-whatever their class. An expression too rare to tell the classes apart thus gets
-nearly the same probability from both. A text's evidence is the difference of
-the two log-likelihoods per word, turned into a probability by a logistic curve
-that is fitted to texts which the models have not seen.
+Both classes have discounted word counts, and both fall back on one shared
+distribution: after how many different words, in texts of either class, a word was
+seen. Both give away the same share of their counts, so a word that neither has
+counted proves nothing. Every word of the sample keeps its counts, however rare.
+
+The classes' ordinary vocabulary differs by chance and by their mix of languages.
+A text's log-ratios are therefore taken from that of its middle word, which takes out
+what a whole language has in common. The other differences are small, but a text has
+hundreds of words. So a word's log-ratio counts only beyond a margin. The margin is chosen, and the logistic curve
+from evidence to probability is fitted, on training texts that the counts leave out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import pairwise, repeat
-from typing import Any
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlytics.llm.decontaminate import words
+from learnlytics.llm.hashing import U64, blocks, mix, text_bytes, word_hashes
 from learnlytics.sources.tables import read_table
 
-#: Most labelled texts of each class that the models are fitted to, and the share of them kept for the curve.
-PER_CLASS = 6000
+#: Most labelled texts of each class that the models are fitted to, and the share of them kept for margin and curve.
+PER_CLASS = 4000
 CURVE_SHARE = 4
-#: Most ordinary texts for each toxic one: more would tilt the counts, fewer leave chance words telling.
-ORDINARY_SHARE = 3
-#: An expression has counts of its own once it stands in so many training texts.
-LEAST_TEXTS = 8
+#: Most ordinary texts for each toxic one.
+ORDINARY_SHARE = 10
 DISCOUNT = 0.75
-#: Log-ratios up to this are what any two sets of texts differ by, such as their mix of languages. Only the rest counts.
-MARGIN = 2.5
+MARGINS = (0.0, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)
 #: Words that every text has besides its own, so that a few words prove little.
 EXTRA_WORDS = 10
 THRESHOLD = 0.7
+#: ASCII marks part words like white space.
+PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+
+
+def word_steps(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word and the word before it (0 for the first), as hashes, and the offsets of the texts."""
+    data, offsets = text_bytes(column)
+    word, before = word_hashes(PLAIN[data], offsets)
+    last = np.concatenate([[U64(0)], word[:-1]])[: len(word)]
+    last[before[:-1][np.diff(before) > 0]] = 0
+    return word, last, before
 
 
 @dataclass
 class ToxicityModel:
-    """Log-ratios (toxic over ordinary) of telling words, and of telling bigrams of other words."""
+    """Words, as sorted hashes, with their log-ratios (toxic over ordinary), and how evidence becomes a score."""
 
-    word: dict[bytes, float]
-    pair: dict[tuple[bytes, bytes], float]
-    slope: float = 1.0
+    words: np.ndarray
+    ratios: np.ndarray
+    margin: float = 0.0
+    slope: float = 0.0
     shift: float = 0.0
 
-    def evidence(self, text: str | None) -> float:
-        """The difference of the log-likelihoods per word; 0 for a text without words."""
-        own = words(text)
-        total = sum(map(self.word.get, own, repeat(0.0)))
-        total += sum(map(self.pair.get, pairwise(own), repeat(0.0)))
-        return total / (len(own) + EXTRA_WORDS)
+    def evidence(self, texts: pa.Array, margins: tuple[float, ...] | None = None) -> np.ndarray:
+        """The difference of the log-likelihoods per word, a column for each margin; 0 for texts without words."""
+        word, _, before = word_steps(texts)
+        ratio = np.zeros(len(word))
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+            ratio = np.where(self.words[at] == word, self.ratios[at], 0)
+        length = np.diff(before)
+        of = np.repeat(np.arange(len(length)), length)
+        # What the middle word of a text shows is its language, not its tone.
+        middle = before[:-1] + length // 2
+        middle = np.where(length > 0, ratio[np.lexsort((ratio, of))][np.minimum(middle, len(ratio) - 1)], 0) if len(ratio) else length
+        ratio = ratio - middle[of]
+        found = [
+            np.bincount(of, np.sign(ratio) * np.maximum(np.abs(ratio) - m, 0), len(length)) / (length + EXTRA_WORDS)
+            for m in margins or (self.margin,)
+        ]
+        return np.stack(found, axis=1)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.evidence(texts)[:, 0] + self.shift, -500, 500)))
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.shift, -500, 500))))
+        return float(self.scores(pa.array([text], pa.string()))[0])
 
 
-def expression_counts(sample: DataFrame) -> list[tuple[bytes, int, int, int]]:
-    """Words and bigrams of ``sample`` (``text``, ``toxic``): toxic and ordinary occurrences, and texts."""
+def word_counts(sample: DataFrame) -> DataFrame:
+    """``toxic`` and ``ordinary`` occurrences of each ``word``, repeats after the same word in a text not counted, and the different words ``before`` it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[bytes, list[int]] = {}
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                own = words(text)
-                seen = set()
-                for gram in [*own, *(a + b" " + b for a, b in pairwise(own))]:
-                    row = rows.setdefault(gram, [0, 0, 0])
-                    row[0 if toxic else 1] += 1
-                    row[2] += gram not in seen
-                    seen.add(gram)
-            numbers = np.array(list(rows.values()), np.int64).reshape(-1, 3)
-            columns = [pa.array(list(rows), pa.binary()), *(pa.array(numbers[:, k]) for k in range(3))]
-            yield pa.RecordBatch.from_arrays(columns, ["gram", "toxic", "ordinary", "texts"])
-
-    found = sample.select("text", "toxic").mapInArrow(count, "gram binary, toxic long, ordinary long, texts long")
-    totals = found.groupBy("gram").agg(F.sum("toxic"), F.sum("ordinary"), F.sum("texts").alias("texts"))
-    return [(bytes(g), t, o, n) for g, t, o, n in totals.where(F.col("texts") >= LEAST_TEXTS).toLocalIterator()]
-
-
-def discounted(rows: dict, lower: Callable[[Any, int], float]) -> dict[Any, list[float]]:
-    """Probabilities of both models: discounted counts, and what the discounts free given to ``lower``.
-
-    Both models give away the same share, so that an expression which neither
-    has counted is as likely in one as in the other.
-    """
-    given = [[max(row[c] - DISCOUNT, 0) for row in rows.values()] for c in (0, 1)]
-    totals = [sum(g) for g in given]
-    if not all(totals):
-        return {}
-    freed = 1 - sum(totals) / sum(row[0] + row[1] for row in rows.values())
-    return {
-        gram: [(1 - freed) * given[c][k] / totals[c] + freed * lower(gram, c) for c in (0, 1)]
-        for k, gram in enumerate(rows)
-    }
-
-
-def telling(chance: dict[Any, list[float]]) -> dict[Any, float]:
-    """The log-ratios of the two probabilities beyond the margin, of the expressions that have any."""
-    ratios = {gram: float(np.log(p[0] / p[1])) for gram, p in chance.items()}
-    return {gram: r - np.sign(r) * MARGIN for gram, r in ratios.items() if abs(r) > MARGIN}
-
-
-def fit_ratios(counts: list[tuple[bytes, int, int, int]]) -> ToxicityModel:
-    """The log-ratios of both models from the expressions that have counts of their own."""
-    single = {g: (t, o, n) for g, t, o, n in counts if b" " not in g}
-    shared = sum(n for _, _, n in single.values())
-    chance = discounted(single, lambda w, _: single[w][2] / shared)
-    followers: dict[bytes, dict[bytes, tuple[int, int]]] = {}
-    for g, t, o, _ in counts:
-        u, space, w = g.partition(b" ")
-        if space and w in chance:
-            followers.setdefault(u, {})[w] = t, o
-    word = telling(chance)
-    pair = {}
-    for u, rows in followers.items():
-        found = telling(discounted(rows, lambda w, c: chance[w][c]))
-        pair.update({(u, w): r for w, r in found.items() if u not in word and w not in word})
-    return ToxicityModel(word, pair)
+            for part in blocks(batch, "text"):
+                word, last, before = word_steps(part["text"])
+                of = np.repeat(np.arange(part.num_rows), np.diff(before))
+                _, once = np.unique(mix(mix(last) + word) + of.astype(np.uint64), return_index=True)
+                word, last, toxic = word[once], last[once], part["toxic"].to_numpy()[of[once]] > 0
+                columns = [last.view(np.int64), word.view(np.int64), toxic.astype(np.int32), (~toxic).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "toxic", "ordinary"])
+
+    found = sample.select("text", "toxic").mapInArrow(count, "a long, b long, toxic int, ordinary int")
+    classes = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+    pairs = found.groupBy("a", "b").agg(*classes)
+    return pairs.groupBy(F.col("b").alias("word")).agg(*classes, F.count(F.lit(1)).alias("before"))
+
+
+def log_ratios(counts: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The log-ratio of each word from its ``counts`` in both classes (rows) and the words ``before`` it."""
+    kept = np.maximum(counts - DISCOUNT, 0)
+    totals = kept.sum(axis=1, keepdims=True)
+    if not len(before) or not totals.all():
+        return np.zeros(len(before))
+    freed = 1 - kept.sum() / counts.sum()
+    toxic, ordinary = (1 - freed) * kept / totals + freed * before / before.sum()
+    return np.log(toxic / ordinary)
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -149,21 +141,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
     chosen = [marked.where(F.col("toxic") == c).orderBy(pick, "doc_id").limit(n) for c, n in enumerate(limits)]
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CURVE_SHARE))
-    model = fit_ratios(expression_counts(sample.where(fold > 0)))
-    spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast(model)
+    found = word_counts(sample.where(fold > 0)).toPandas()
+    words, counts = found["word"].to_numpy(np.int64).view(np.uint64), found[["toxic", "ordinary"]].to_numpy(float).T
+    order = np.argsort(words)
+    model = ToxicityModel(words[order], log_ratios(counts, found["before"].to_numpy(float))[order])
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.evidence(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch["toxic"]], ["evidence", "toxic"])
+            rows = sent.value.evidence(batch["text"], MARGINS)
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64())), batch["toxic"]], ["evidence", "toxic"])
 
-    curve = sample.where(fold == 0).select("text", F.col("toxic").cast("int")).mapInArrow(weigh, "evidence double, toxic int").toPandas()
-    if curve["toxic"].nunique() == 2:
-        model.slope, model.shift = fit_curve(curve["evidence"].to_numpy(), curve["toxic"].to_numpy().astype(float))
-    else:
-        model.slope = 0.0
-    return model
+    rest = sample.where(fold == 0).select("text", F.col("toxic").cast("int"))
+    curve = rest.mapInArrow(weigh, "evidence array<double>, toxic int").toPandas()
+    if curve["toxic"].nunique() < 2:
+        return model
+    evidence, label = np.stack(curve["evidence"]), curve["toxic"].to_numpy(float)
+    fits = [fit_curve(column, label) for column in evidence.T]
+    loss = [np.logaddexp(0, (1 - 2 * label) * (slope * column + shift)).mean() for column, (slope, shift) in zip(evidence.T, fits)]
+    best = int(np.argmin(loss))
+    return replace(model, margin=MARGINS[best], slope=fits[best][0], shift=fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str], text_col: str = "text") -> DataFrame:
@@ -173,8 +170,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, columns: list[str], te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent.value.score(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found, pa.float64())], ["row", "score"])
+            for part in blocks(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part["row"], pa.array(sent.value.scores(part["text"]))], ["row", "score"])
 
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(score, f"row {kind}, score double").select("row.*", "score")
