@@ -61,7 +61,7 @@ def _schema(df: DataFrame) -> str:
 class TotalsTable:
     """Running sums of ``measures`` per ``keys``, and optionally a report made from each slot.
 
-    ``changes`` turns the records of a micro-batch into rows of keys and measures.
+    ``changes`` turns the records of a micro-batch into keys, each once, and measures.
     ``slot`` gives the slot of such a row. ``report`` turns the whole totals of the
     slots that changed into the rows to publish; it must keep the columns that
     ``slot`` reads.
@@ -85,21 +85,22 @@ class TotalsTable:
         """Adds the records of one micro-batch. Doing so again changes nothing."""
         spark = batch.sparkSession
         changed = batch_path(f"{self.path}/changes", batch_id)
-        self.changes(batch).select(*self.keys, *self.measures, self.slot).write.mode("overwrite").parquet(changed)
-        rows = spark.read.parquet(changed)
+        rows = self.changes(batch).select(*self.keys, *self.measures, self.slot)
+        rows.write.mode("overwrite").parquet(changed)
+        rows = spark.read.schema(rows.schema).parquet(changed).repartition(SLOT)
         touched = {r[SLOT] for r in rows.select(SLOT).distinct().collect()}
         stored = {s: b for s, b in current_slots(spark, self.totals, before=batch_id).items() if s in touched}
         if stored:
-            rows = rows.unionByName(read_slots(spark, self.totals, stored, _schema(rows)).select("*", self.slot))
-        sums = rows.groupBy(SLOT, *self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
-        self._write(sums, self.totals, batch_id, touched)
+            rows = rows.unionByName(read_slots(spark, self.totals, stored, _schema(rows)).select("*", self.slot)).repartition(SLOT)
+            rows = rows.groupBy(SLOT, *self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        self._write(rows, self.totals, batch_id, touched)
         if self.report:
-            whole = read_slots(spark, self.totals, dict.fromkeys(touched, batch_id), _schema(sums))
-            self._write(self.report(whole).select("*", self.slot), self.published, batch_id, touched)
+            whole = read_slots(spark, self.totals, dict.fromkeys(touched, batch_id), _schema(rows))
+            self._write(self.report(whole).select("*", self.slot).repartition(SLOT), self.published, batch_id, touched)
         remove_folder(spark, changed)
 
     def _write(self, rows: DataFrame, path: str, batch_id: int, touched: set[int]) -> None:
-        rows.repartition(SLOT).write.mode("overwrite").partitionBy(SLOT).parquet(batch_path(path, batch_id))
+        rows.write.mode("overwrite").partitionBy(SLOT).parquet(batch_path(path, batch_id))
         for slot in touched:
             versions = self._written.setdefault((path, slot), [])
             if batch_id not in versions:
