@@ -30,6 +30,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,8 @@ WEAK_COST = 50
 #: One in this many segments is only left out once it is known how common its key is.
 COUNTED_SHARE = 16
 FAMILY_BLOCK_SHINGLES = 700_000
+#: Bits of the filter for the texts to compare. It has this size whatever the data; when it fills up, more texts are shuffled.
+FILTER_BITS = 1 << 26
 
 
 def most_differences(x: int | np.ndarray, y: int | np.ndarray, share: int) -> int | np.ndarray:
@@ -171,6 +174,26 @@ def joining_links(items: np.ndarray, offsets: np.ndarray, block: np.ndarray, sha
                 yield i, j
 
 
+def with_ids_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` may be in ``wanted``: all that are, and a few by chance.
+
+    So a join with few rows does not shuffle all texts.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = wanted.select(place.alias("place")).selectExpr("place div 64 AS word", "shiftleft(1L, CAST(place % 64 AS INT)) AS bit")
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[found["word"].to_numpy(np.int64)] = found["bits"]
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def inside(at: pd.Series) -> pd.Series:
+        at = at.to_numpy(np.int64)
+        return pd.Series(sent.value[at // 64] >> (at % 64) & 1 == 1)
+
+    return docs.where("id is not null").where(inside(place))
+
+
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, width: int = WIDTH) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -215,7 +238,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     count = sized.groupBy("root").agg(
         F.ceil(F.sum("n_shingles") / FAMILY_BLOCK_SHINGLES).cast("long").alias("count"), F.count(F.lit(1)).alias("sets")
     )
-    texts = sized.join(count.where("sets > 1").drop("sets"), "root").join(docs, "id").select("root", "node", "count", "text")
+    compared = sized.join(count.where("sets > 1").drop("sets"), "root")
+    texts = compared.join(with_ids_of(docs, compared), "id").select("root", "node", "count", "text")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, ["root", "low", "high"]):
