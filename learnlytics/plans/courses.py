@@ -9,7 +9,7 @@ few heavy users. Every plan here dedups or aggregates it with map-side partial
 aggregation before any shuffle, keys those shuffles on composite keys such as
 (user, chapter) or (user, course) so that one heavy user spreads over many
 tasks, and joins the catalogue and titles -- tables sized by the course
-catalogue, not by traffic -- through a size-checked broadcast.
+catalogue, not by traffic -- in whatever way Spark finds cheapest.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Lines are cleaned and split into tokens with built-in expressions; tokens are
 counted with map-side partial aggregation before any shuffle; stop words are
 removed from the *counted* table (one row per distinct word) with a
-size-checked broadcast anti-join, so the join touches each word once rather
+anti-join, so the join touches each word once rather
 than each occurrence.
 """
 
