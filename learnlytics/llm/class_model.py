@@ -6,12 +6,14 @@ p(w | v) = p(class(w) | class(v)) * p(w | class(w)).
 
 Every training word is placed by exchange clustering. A first grouping, of the
 commonest words one by one and of the others by their last two bytes, gives each
-word a class to start from. Then, round by round, each word's neighbours are counted by
-class, and all words move in parallel to the class that raises the likelihood of
-the training bigrams most. Word pairs, neighbour counts and classes are Spark
-tables. Tasks hold only the table of class pairs and the ``HEAD`` commonest words;
-other words are joined. Words that training has not seen take the class that most
-words with their ending have.
+word a class to start from. The texts are then stored as word numbers. Turn by turn,
+one of ``PARTS`` parts of the ``HEAD`` commonest words has its neighbours counted by
+class, and these words move in parallel to the classes that raise the likelihood of
+the training bigrams most. This goes on until a round over all parts gains little.
+All rarer words follow, each placed by its own neighbours. Tasks hold only the table
+of class pairs, the classes of the head and of word endings, and the counts of one
+part of the head. Rarer words are joined. Words that training has not seen take the
+class that most words with their ending have.
 
 Words are known by 64-bit hashes. Lower-casing covers A-Z; words stand between
 ASCII white space; every text ends with one end token.
@@ -37,13 +39,19 @@ ENDINGS = 127
 UNITS = COMMON_WORDS + ENDINGS + 2
 CLASSES = 48
 ROUNDS = 8
-#: Rounds in which every word moves, as long as the likelihood grows.
-WORD_ROUNDS = 2
-HEAD = 200_000
-#: Slots of a word's neighbour counts: by class of the next word, by class of the one before, the word itself, its own class.
-BEFORE, SAME, OWN = CLASSES, 2 * CLASSES, 2 * CLASSES + 1
-PAIRS_AT_ONCE = 1 << 18
+#: The commonest words, whose counts and classes are sent to every task.
+HEAD = 1 << 20
+#: Parts of the head that move in turn. A task counts the neighbours of one part at a time.
+PARTS = 4
+#: Rounds go on while one raises the log-likelihood by this much a token.
+LEAST_GAIN = 0.02
+#: What a word must gain to leave the class it started in: the cost of naming another. Else every
+#: word seen once or twice would fit its class to chance, and texts outside training score worse.
+NAMING = float(np.log(CLASSES))
+#: Slots of a word's neighbour counts: by class of the next word, by class of the one before, the word itself.
+BEFORE, SAME, SLOTS = CLASSES, 2 * CLASSES, 2 * CLASSES + 1
 WORDS_AT_ONCE = 512
+TOKENS_AT_ONCE = 1 << 22
 #: Added to every count within a class, unseen words included.
 PSEUDO = 0.5
 END = np.uint64(0x0E0D).view(np.int64)
@@ -90,12 +98,12 @@ class ClassModel:
     distinct: int
 
 
-def look_up(head: np.ndarray, values: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The value of each word by the sorted ``head``, -1 for words that are not in it."""
+def look_up(head: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each word in the sorted ``head``, -1 for words that are not in it."""
     if not len(head):
         return np.full(len(hashes), -1)
     at = np.minimum(np.searchsorted(head, hashes), len(head) - 1)
-    return np.where(head[at] == hashes, values[at], -1)
+    return np.where(head[at] == hashes, at, -1)
 
 
 def weight(x: np.ndarray) -> np.ndarray:
@@ -150,11 +158,12 @@ def exchange_clusters(bigrams: np.ndarray, classes: int, rounds: int = ROUNDS, f
     return found
 
 
-def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray) -> np.ndarray:
+def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, slot: np.ndarray, n: np.ndarray, home: np.ndarray | None = None) -> np.ndarray:
     """The class for each word that raises the likelihood most if only this word moves.
 
     ``own`` has the classes of the words; ``word`` (ascending), ``slot`` and ``n``
     are their neighbour counts. ``table`` counts class pairs. Its last class is fixed.
+    Any class but a word's ``home``, if given, costs ``NAMING``.
     """
     classes, size = len(table), len(own)
     dense = np.zeros((size, 2 * classes + 1))
@@ -169,9 +178,9 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, slot: np.
             continue
         base = pairs[k].astype(float)
         base[np.arange(len(i)), own[i]] -= own_n
-        home = np.flatnonzero(k == own[i])
-        base[home] -= others[i[home]]
-        base[home, own[i[home]]] -= self_[i[home]]
+        inner = np.flatnonzero(k == own[i])
+        base[inner] -= others[i[inner]]
+        base[inner, own[i[inner]]] -= self_[i[inner]]
         starts = np.flatnonzero(np.concatenate([[True], i[1:] != i[:-1]]))
         gain[i[starts]] += np.add.reduceat(weight(base + own_n[:, None]) - weight(base), starts)
     rows, here = np.arange(size), np.zeros((size, classes))
@@ -182,219 +191,249 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, slot: np.
         added = (counts.sum(axis=1) + self_)[:, None]
         rest = sums - here * added
         gain -= weight(rest + added) - weight(rest)
+    if home is not None:
+        gain[rows, home] += NAMING
     best = np.argmax(gain[:, :-1], axis=1)
     stay = (own == classes - 1) | (gain[rows, best] <= gain[rows, own] + 1e-9)
     return np.where(stay, own, best)
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """How often (``n``) the word ``a`` stands before ``b``. Texts follow one another: each begins after an end."""
+def numbered_texts(docs: DataFrame, head: Broadcast) -> DataFrame:
+    """``ids`` of the tokens of each text, and the hashes of its ``rare`` words, as packed numbers.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A word of the head has its place there as id; any other has the size of the
+    head plus the number of its ending. Texts follow one another: each begins
+    after the end token of another.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
-                b = tokens(part["text"])[0]
-                a = np.concatenate([[END], b[:-1]])
-                both = mix(a.view(np.uint64)) + b.view(np.uint64)
-                _, first, n = np.unique(both, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(n)], ["a", "b", "n"])
-
-    return docs.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
-def summed(word: np.ndarray, slot: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Counts with one row for each word and slot, by ascending word."""
-    order = np.lexsort((slot, word))
-    word, slot, n = word[order], slot[order], n[order]
-    new = np.ones(len(word), bool)
-    new[1:] = (word[1:] != word[:-1]) | (slot[1:] != slot[:-1])
-    starts = np.flatnonzero(new)
-    total = np.add.reduceat(n, starts) if len(starts) else n
-    return pa.RecordBatch.from_arrays([pa.array(word[starts]), pa.array(slot[starts].astype(np.int32)), pa.array(total)], ["word", "slot", "n"])
-
-
-def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    """The columns of several batches at a time."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= PAIRS_AT_ONCE:
-            yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
-            held = []
-    if held:
-        yield [c.to_numpy() for c in pa.Table.from_batches(held).columns]
-
-
-def far_pairs(pairs: DataFrame, head: Broadcast) -> DataFrame:
-    """Each ``word`` with its neighbours ``other`` outside the head; ``side`` is the first slot for them."""
-
-    def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, n = (c.to_numpy() for c in batch.columns)
-            for word, other, side in ((a, b, 0), (b, a, BEFORE)):
-                at = (look_up(head.value, head.value, other) != other) & (a != b)
-                columns = [pa.array(word[at]), pa.array(other[at]), pa.array(np.full(at.sum(), side, np.int32)), pa.array(n[at])]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "other", "side", "n"])
+                hashes, endings, offsets = tokens(part["text"])
+                at = look_up(head.value, hashes)
+                far = at < 0
+                ids = np.where(far, len(head.value) + endings, at).astype(np.int32)
+                cuts = np.concatenate([[0], np.cumsum(far)])[offsets]
+                yield pa.RecordBatch.from_arrays([packed(ids, offsets), packed(hashes[far], cuts)], ["ids", "rare"])
 
-    return pairs.mapInArrow(far, "word long, other long, side int, n long")
+    return docs.select("text").mapInArrow(encode, "ids binary, rare binary")
 
 
-def head_classes(classes: DataFrame, head: Broadcast) -> np.ndarray:
-    """The classes of the words of ``head``, in its order."""
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values`` between two ``offsets``."""
+    cuts = (offsets * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = look_up(head.value, np.arange(len(head.value)), batch["word"].to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(at[at >= 0]), batch["class"].filter(pa.array(at >= 0))], ["at", "class"])
-
-    found = classes.select("word", "class").mapInArrow(inside, "at long, class int").toPandas()
-    own = np.zeros(len(head.value), np.int64)
-    own[found["at"].to_numpy(np.int64)] = found["class"]
-    return own
-
-
-def neighbour_counts(pairs: DataFrame, far: DataFrame, classes: DataFrame, head: Broadcast) -> DataFrame:
-    """One row for each ``word``: its class ``own`` and the counts ``n`` of its neighbours by ``slot``."""
-    sent = pairs.sparkSession.sparkContext.broadcast(head_classes(classes, head))
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for a, b, n in gathered(batches):
-            of_a, of_b = look_up(head.value, sent.value, a), look_up(head.value, sent.value, b)
-            same = a == b
-            next_, last = (of_b >= 0) & ~same, (of_a >= 0) & ~same
-            slot = np.concatenate([of_b[next_], BEFORE + of_a[last], np.full(same.sum(), SAME)])
-            yield summed(np.concatenate([a[next_], b[last], a[same]]), slot, np.concatenate([n[next_], n[last], n[same]]))
-
-    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for word, slot, n in gathered(batches):
-            yield summed(word, slot, n)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["word"]):
-            word, slot, n = summed(*(table[c].to_numpy() for c in ("word", "slot", "n"))).columns
-            word, slot = word.to_numpy(), slot.to_numpy()
-            own = slot >= OWN  # the last slot of each word
-            at = np.flatnonzero(own)
-            cuts = pa.array(np.concatenate([[0], np.cumsum(~own)[at]]).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(cuts, c) for c in (pa.array(slot[~own]), n.filter(pa.array(~own)))]
-            yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(slot[at] - OWN), *lists], ["word", "own", "slot", "n"])
-
-    kinds = "word long, slot int, n long"
-    joined = far.join(classes.select(F.col("word").alias("other"), "class"), "other")
-    rows = pairs.mapInArrow(near, kinds).unionByName(
-        joined.select("word", (F.col("side") + F.col("class")).alias("slot"), "n").mapInArrow(combined, kinds)
-    )
-    rows = rows.unionByName(classes.select("word", (F.col("class") + OWN).alias("slot"), F.lit(0).cast("long").alias("n")))
-    rows = rows.repartition("word").sortWithinPartitions("word")
-    return rows.mapInArrow(packed, "word long, own int, slot array<int>, n array<long>")
 
+def unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all rows of a packed column."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    if data is None or not len(column) or offsets[-1] == offsets[0]:
+        return np.zeros(0, kind)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(kind)
+
+
+@dataclass
+class Numbering:
+    """The classes of ids, the id of the end token and the size of the head."""
+
+    classes: np.ndarray
+    end: int
+    size: int
 
-def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes of the words of a batch, and their neighbour counts with the number of the word."""
-    word = np.repeat(np.arange(batch.num_rows), batch["slot"].value_lengths().to_numpy())
-    return batch["own"].to_numpy(), word, batch["slot"].flatten().to_numpy(), batch["n"].flatten().to_numpy()
+    def before(self, ids: np.ndarray) -> np.ndarray:
+        return np.concatenate([[self.end], ids[:-1]])
 
 
-def class_pairs(neighbours: DataFrame) -> np.ndarray:
+def class_pairs(texts: DataFrame, numbering: Numbering) -> np.ndarray:
     """How often a word of one class stands before one of another."""
+    side = int(numbering.classes.max()) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(CLASSES * CLASSES, np.int64)
+        table = np.zeros(side * side, np.int64)
         for batch in batches:
-            own, word, slot, n = unpacked(batch)
-            at = (slot < CLASSES) | (slot == SAME)
-            own, slot = own[word[at]], slot[at]
-            np.add.at(table, own * CLASSES + np.where(slot == SAME, own, slot), n[at])
+            ids = unpacked(batch["ids"], np.int32)
+            if len(ids):
+                own = numbering.classes[ids].astype(np.int32)
+                last = np.concatenate([[numbering.classes[numbering.end]], own[:-1]])
+                table += np.bincount(last * side + own, minlength=side * side)
         used = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
 
-    found = neighbours.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(CLASSES * CLASSES)
+    found = texts.select("ids").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(side * side)
     table[found["pair"].to_numpy(np.int64)] = found["n"]
-    return table.reshape(CLASSES, CLASSES)
-
-
-def exchange_words(pairs: DataFrame, classes: DataFrame, head: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Better ``classes`` (``word``, ``class``) for all words, and the table of class pairs."""
-    sent = pairs.sparkSession.sparkContext.broadcast(head)
-    far = stored(far_pairs(pairs, sent), "far-pairs")
-    best: tuple[DataFrame, np.ndarray] | None = None
-    for turn in range(WORD_ROUNDS + 1):
-        neighbours = stored(neighbour_counts(pairs, far, classes, sent), "neighbours")
-        table = class_pairs(neighbours)
-        if best is not None and likelihood(table) <= likelihood(best[1]):
-            break
-        best = classes, table
-        if turn < WORD_ROUNDS:
-            classes = stored(moved_words(neighbours, table), "classes")
-    return best
+    return table.reshape(side, side)
 
 
-def moved_words(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
-    """Each ``word`` with its best ``class``, given the present classes of all others."""
+def moved_words(texts: DataFrame, numbering: Numbering, home: np.ndarray, table: np.ndarray, low: int, high: int) -> np.ndarray:
+    """The classes of all ids after the head's words from ``low`` to ``high`` moved to their best ones."""
+    width = WORDS_AT_ONCE * SLOTS
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(-(-(high - low) // WORDS_AT_ONCE) * width, np.int32)
         for batch in batches:
-            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(start, WORDS_AT_ONCE)
-                found = best_classes(table, *unpacked(part)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part["word"], pa.array(found)], ["word", "class"])
+            ids = unpacked(batch["ids"], np.int32)
+            if not len(ids):
+                continue
+            own, before = numbering.classes[ids], numbering.before(ids)
+            last = np.concatenate([[numbering.classes[numbering.end]], own[:-1]])
+            same = ids == before
+            for word, other, first in ((before, own, 0), (ids, last, BEFORE)):
+                at = np.flatnonzero((word >= low) & (word < high) & ~same)
+                np.add.at(counts, (word[at] - low) * SLOTS + first + other[at], np.int32(1))
+            at = ids[same & (ids >= low) & (ids < high)]
+            np.add.at(counts, (at - low) * SLOTS + SAME, np.int32(1))
+        used = np.flatnonzero(counts)
+        block = used // width
+        cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1)) if len(used) else np.zeros(1, np.int64)
+        columns = [pa.array(block[cuts[:-1]]), packed((used % width).astype(np.int32), cuts), packed(counts[used], cuts)]
+        yield pa.RecordBatch.from_arrays(columns, ["block", "slots", "n"])
 
-    return neighbours.mapInArrow(move, "word long, class int")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, present = np.zeros(width, np.int64), None
 
+        def best() -> pa.RecordBatch:
+            start = low + present * WORDS_AT_ONCE
+            ids = np.arange(start, min(start + WORDS_AT_ONCE, high))
+            word, slot = np.nonzero(held.reshape(-1, SLOTS))
+            found = best_classes(table, numbering.classes[ids].astype(np.int64), word, slot, held[word * SLOTS + slot], home[ids])
+            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], ["id", "class"])
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (hash), ``ending`` and count ``n`` of every token of ``docs`` (``text``)."""
+        for batch in batches:
+            for block, slots, n in zip(batch["block"].to_pylist(), batch["slots"], batch["n"]):
+                if present is not None and block != present:
+                    yield best()
+                    held[:] = 0
+                present = block
+                held[np.frombuffer(slots.as_buffer(), np.int32)] += np.frombuffer(n.as_buffer(), np.int32)
+        if present is not None:
+            yield best()
+
+    counted = texts.select("ids").mapInArrow(count, "block long, slots binary, n binary")
+    found = counted.repartition("block").sortWithinPartitions("block").mapInArrow(place, "id long, class long").toPandas()
+    classes = numbering.classes.copy()
+    classes[found["id"].to_numpy(np.int64)] = found["class"]
+    return classes
+
+
+def exchange_words(texts: DataFrame, numbering: Numbering, n_tokens: int) -> tuple[Numbering, np.ndarray]:
+    """Better classes for the words of the head, and the table of class pairs."""
+    table, home = class_pairs(texts, numbering), numbering.classes
+    value = lambda classes, table: likelihood(table) + NAMING * np.count_nonzero(classes == home)
+    cuts = np.linspace(0, numbering.size, PARTS + 1).astype(int)
+    gain = np.inf
+    while gain > LEAST_GAIN * n_tokens:
+        start = value(numbering.classes, table)
+        for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            moved = Numbering(moved_words(texts, numbering, home, table, low, high), numbering.end, numbering.size)
+            after = class_pairs(texts, moved)
+            if value(moved.classes, after) > value(numbering.classes, table):
+                numbering, table = moved, after
+        gain = value(numbering.classes, table) - start
+    return numbering, table
+
+
+def rare_neighbours(texts: DataFrame, numbering: Numbering) -> DataFrame:
+    """Two rows for each rare ``word`` in the texts: the ``slot`` of the next word and of the one before.
+
+    ``own`` is the word's present class, ``other`` the neighbour if it is rare too.
+    A word beside itself has one row for the pair.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
-                hashes, endings, _ = tokens(part["text"])
-                words, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(endings[first]), pa.array(n)], ["word", "ending", "n"])
+            ids = unpacked(batch["ids"], np.int32)
+            far = np.flatnonzero(ids >= numbering.size)
+            hashes = np.zeros(len(ids) + 1, np.int64)
+            hashes[far] = unpacked(batch["rare"], np.int64)
+            # The last token of a text is its end, so a rare word always has a next one; index -1 is no rare word.
+            word, next_, last = hashes[far], hashes[far + 1], hashes[far - 1]
+            own = numbering.classes[ids[far]].astype(np.int32)
+            after = np.where(next_ == word, SAME, numbering.classes[ids[far + 1]].astype(np.int32))
+            before = BEFORE + numbering.classes[numbering.before(ids)[far]].astype(np.int32)
+            alone = last != word
+            other, rare = np.concatenate([next_, last[alone]]), np.concatenate([ids[far + 1], numbering.before(ids)[far][alone]]) >= numbering.size
+            columns = [np.concatenate([word, word[alone]]), np.concatenate([own, own[alone]]), np.concatenate([after, before[alone]]).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(other, mask=~rare)], ["word", "own", "slot", "other"])
+
+    return texts.mapInArrow(find, "word long, own int, slot int, other long")
+
+
+def placed_rare_words(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """Each rare ``word`` with its best ``class``, given the present classes of all others."""
 
-    counted = docs.select("text").mapInArrow(count, "word long, ending long, n long")
-    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in whole_groups(batches, ["word"]):
+            words, own = (rows[c].to_numpy()[starts[:-1]] for c in ("word", "own"))
+            number = np.repeat(np.arange(len(words)), np.diff(starts))
+            keys, n = np.unique(number * SLOTS + rows["slot"].to_numpy(), return_counts=True)
+            for first in range(0, len(words), WORDS_AT_ONCE):
+                a, b = np.searchsorted(keys, [first * SLOTS, (first + WORDS_AT_ONCE) * SLOTS])
+                part = slice(first, first + WORDS_AT_ONCE)
+                present = own[part].astype(np.int64)
+                found = best_classes(table, present, keys[a:b] // SLOTS - first, keys[a:b] % SLOTS, n[a:b], present)
+                yield pa.RecordBatch.from_arrays([pa.array(words[part]), pa.array(found.astype(np.int32))], ["word", "class"])
+
+    rows = neighbours.select("word", "own", "slot").repartition("word").sortWithinPartitions("word")
+    return rows.mapInArrow(place, "word long, class int")
+
+
+def rare_class_pairs(neighbours: DataFrame, classes: DataFrame) -> np.ndarray:
+    """How often classes follow one another where one word of the two, or both, are rare."""
+    found = neighbours.join(classes, "word")
+    near = found.where("other is null").groupBy("class", "slot").count()
+    # A pair of rare words is counted from its first word.
+    both = found.where((F.col("slot") < BEFORE) | (F.col("slot") == SAME)).where("other is not null")
+    both = both.drop("slot").join(classes.select(F.col("word").alias("other"), F.col("class").alias("slot")), "other")
+    rows = near.unionByName(both.groupBy("class", "slot").count()).toPandas()
+    own, slot, n = (rows[c].to_numpy(np.int64) for c in ("class", "slot", "count"))
+    table = np.zeros((CLASSES, CLASSES))
+    first = slot >= BEFORE
+    np.add.at(table, (np.where(first, slot - BEFORE, own), np.where(first, own, slot)), n)
+    return table
 
 
-def first_classes(docs: DataFrame, counts: DataFrame, words: np.ndarray) -> DataFrame:
-    """A ``class`` for each ``word`` to start from; ``words`` are the commonest, the end token first."""
-    spark = docs.sparkSession
-    common = words[words != END][:COMMON_WORDS]
-    rest = counts.where(~F.col("word").isin(common.tolist()) & (F.col("word") != int(END)))
-    endings = rest.groupBy("ending").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending").limit(ENDINGS).toPandas()
-    unit_of_ending = np.full(END_ENDING + 1, UNITS - 2)
-    unit_of_ending[endings["ending"].to_numpy(np.int64)] = COMMON_WORDS + np.arange(len(endings))
-    unit_of_ending[END_ENDING] = UNITS - 1
-    order = np.argsort(common)
-    sent = spark.sparkContext.broadcast((common[order], order, unit_of_ending))
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (hash), ``ending`` and count ``n`` of every token of ``docs`` (``text``)."""
 
-    def units(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        head, unit, of_ending = sent.value
-        own = look_up(head, unit, hashes)
-        return np.where(own >= 0, own, of_ending[endings])
+    def total(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        hashes, endings, n = map(np.concatenate, zip(*held))
+        words, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        return words, endings[first], np.bincount(number, n, len(words)).astype(np.int64)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(UNITS * UNITS, np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             for part in blocks(batch, "text"):
                 hashes, endings, _ = tokens(part["text"])
-                unit = units(hashes, endings)
-                table += np.bincount(np.concatenate([[UNITS - 1], unit[:-1]]) * UNITS + unit, minlength=len(table))
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["pair", "n"])
-
-    found = docs.select("text").mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    bigrams = np.zeros(UNITS * UNITS)
-    bigrams[found["pair"].to_numpy(np.int64)] = found["n"]
-    class_of_unit = exchange_clusters(bigrams.reshape(UNITS, UNITS), CLASSES, fixed=(UNITS - 1,)).astype(np.int32)
+                held.append(total([(hashes, endings.astype(np.int32), np.ones(len(hashes), np.int64))]))
+                if sum(len(h[0]) for h in held) >= TOKENS_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, total(held))], ["word", "ending", "n"])
+                    held = []
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, total(held))], ["word", "ending", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "word long, ending int, n long")
+    return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = class_of_unit[units(batch["word"].to_numpy(), batch["ending"].to_numpy())]
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(own)], ["word", "class"])
 
-    return stored(counts.select("word", "ending").mapInArrow(place, "word long, class int"), "classes")
+def first_classes(texts: DataFrame, counts: DataFrame, common: np.ndarray, endings: np.ndarray, end: int) -> Numbering:
+    """Classes to start from: ``common`` are the ids of the commonest words, ``endings`` those of all of the head."""
+    size = len(endings)
+    rest = counts.groupBy("ending").agg(F.sum("n").alias("n")).where(F.col("ending") != END_ENDING)
+    usual = rest.orderBy(F.desc("n"), "ending").limit(ENDINGS).toPandas()["ending"].to_numpy(np.int64)
+    unit_of_ending = np.full(END_ENDING + 1, UNITS - 2)
+    unit_of_ending[usual] = COMMON_WORDS + np.arange(len(usual))
+    unit_of_ending[END_ENDING] = UNITS - 1
+    units = np.concatenate([unit_of_ending[endings], unit_of_ending])
+    units[common] = np.arange(len(common))
+    bigrams = np.zeros((UNITS, UNITS))
+    found = class_pairs(texts, Numbering(units, end, size))
+    bigrams[: len(found), : len(found)] = found
+    return Numbering(exchange_clusters(bigrams, CLASSES, fixed=(UNITS - 1,))[units].astype(np.int8), end, size)
 
 
 def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
@@ -403,11 +442,32 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     counts = stored(word_counts(docs), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     head = counts.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(HEAD).toPandas()
-    words, n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    pairs = stored(word_pairs(docs), "word-pairs")
-    classes, table = exchange_words(pairs, first_classes(docs, counts, words), words[order])
-    counts = stored(counts.join(classes, "word"), "word-classes")
+    order = np.argsort(head["word"].to_numpy(np.int64))
+    words, n, endings = (head[c].to_numpy(np.int64)[order] for c in ("word", "n", "ending"))
+    sent = spark.sparkContext.broadcast(words)
+    texts = stored(numbered_texts(docs, sent), "numbered-texts")
+    # The end token stands first in the head; the commonest words follow.
+    common = np.argsort(order)[1 : COMMON_WORDS + 1]
+    end = int(np.searchsorted(words, END))
+    numbering = first_classes(texts, counts, common, endings, end)
+    numbering, table = exchange_words(texts, numbering, total)
+
+    neighbours = stored(rare_neighbours(texts, numbering), "rare-neighbours")
+    rare = stored(placed_rare_words(neighbours, table), "rare-classes")
+    inner = numbering.classes.copy()
+    inner[numbering.size :] = CLASSES
+    table = class_pairs(texts, Numbering(inner, end, numbering.size))[:CLASSES, :CLASSES] + rare_class_pairs(neighbours, rare)
+    head_class = numbering.classes[: numbering.size]
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = look_up(sent.value, batch["word"].to_numpy())
+            own = np.append(head_class, 0)[at].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, mask=at < 0)], [*batch.schema.names, "near"])
+
+    counts = counts.mapInArrow(known, "word long, ending int, n long, near int")
+    joined = counts.where("near is null").drop("near").join(rare, "word")
+    counts = stored(counts.where("near is not null").withColumnRenamed("near", "class").unionByName(joined), "word-classes")
 
     sizes = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toPandas()
     class_size = np.full(CLASSES, PSEUDO)
@@ -419,7 +479,7 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     class_of_ending[END_ENDING] = CLASSES - 1
     table = table + 0.1
     model = ClassModel(
-        words[order], n[order], head_classes(counts, spark.sparkContext.broadcast(words[order])), class_of_ending,
+        words, n, head_class, class_of_ending,
         np.log10(table / table.sum(axis=1, keepdims=True)), np.log10(class_size), int(total), int(distinct),
     )
     return model, counts
@@ -439,18 +499,21 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, number = sent.value, TaskContext.get().partitionId() << 40
+        # One entry more, for words at -1, keeps an empty head usable.
+        head_count, head_class = np.append(model.head_count, 0), np.append(model.head_class, 0)
         for batch in batches:
             for part in blocks(batch, "text"):
                 hashes, endings, offsets = tokens(part["text"])
-                count = look_up(model.head, model.head_count, hashes)
-                here = count >= 0
-                own = np.where(here, look_up(model.head, model.head_class, hashes), model.class_of_ending[endings])
+                at = look_up(model.head, hashes)
+                here = at >= 0
+                count = np.where(here, head_count[at], 0)
+                own = np.where(here, head_class[at], model.class_of_ending[endings])
                 before = np.concatenate([[CLASSES - 1], own[:-1]])
                 near = here & np.concatenate([[True], here[:-1]])
                 sums = lambda values: np.add.reduceat(values, offsets[:-1])
                 score = np.where(near, model.transition[before, own], 0)
-                score += np.where(here, np.log10(np.maximum(count, 0) + PSEUDO) - model.class_size[own], 0)
-                base = np.where(here, np.log10(np.maximum(count, 0) + 1), 0)
+                score += np.where(here, np.log10(count + PSEUDO) - model.class_size[own], 0)
+                base = np.where(here, np.log10(count + 1), 0)
                 # Steps from or to a word outside the head wait for its class. Words of the head
                 # get keys of their own there, so that no common word gathers rows in the join.
                 far = np.flatnonzero(~near)
