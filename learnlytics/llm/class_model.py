@@ -39,8 +39,8 @@ ENDINGS = 127
 UNITS = COMMON_WORDS + ENDINGS + 2
 CLASSES = 48
 ROUNDS = 8
-#: The commonest words, whose counts and classes are sent to every task.
-HEAD = 1 << 20
+#: Most words whose counts and classes are sent to every task, the commonest ones.
+HEAD = 1 << 19
 #: Parts of the head that move in turn. A task counts the neighbours of one part at a time.
 PARTS = 4
 #: Rounds go on while one raises the log-likelihood by this much a token.
@@ -420,6 +420,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def commonest_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At most ``HEAD`` words, the end token and the commonest, in order of their hashes; their counts and endings.
+
+    The least count is read from a histogram, so that no task and no driver sorts all words.
+    """
+    level = F.floor(F.log2("n") * 16).cast("int")
+    sizes = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).toPandas()
+    fitting = sizes["level"][sizes["count"].cumsum() < HEAD]
+    least = int(fitting.min()) if len(fitting) else 1 << 30
+    head = counts.where((level >= least) | (F.col("word") == int(END))).toPandas().sort_values("word")
+    return tuple(head[c].to_numpy(np.int64) for c in ("word", "n", "ending"))
+
+
 def first_classes(texts: DataFrame, counts: DataFrame, common: np.ndarray, endings: np.ndarray, end: int) -> Numbering:
     """Classes to start from: ``common`` are the ids of the commonest words, ``endings`` those of all of the head."""
     size = len(endings)
@@ -441,14 +454,12 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
     spark = docs.sparkSession
     counts = stored(word_counts(docs), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(HEAD).toPandas()
-    order = np.argsort(head["word"].to_numpy(np.int64))
-    words, n, endings = (head[c].to_numpy(np.int64)[order] for c in ("word", "n", "ending"))
+    words, n, endings = commonest_words(counts)
     sent = spark.sparkContext.broadcast(words)
     texts = stored(numbered_texts(docs, sent), "numbered-texts")
-    # The end token stands first in the head; the commonest words follow.
-    common = np.argsort(order)[1 : COMMON_WORDS + 1]
     end = int(np.searchsorted(words, END))
+    common = np.lexsort((words, -n))
+    common = common[common != end][:COMMON_WORDS]
     numbering = first_classes(texts, counts, common, endings, end)
     numbering, table = exchange_words(texts, numbering, total)
 
