@@ -16,7 +16,7 @@ from learnlytics.llm.decontaminate import benchmark_hits
 from learnlytics.llm.frames import stored
 from learnlytics.llm.language import UNKNOWN, fit_text_model, identify_languages
 from learnlytics.llm.near_dedup import near_duplicates
-from learnlytics.llm.packing import pack_documents, token_counts
+from learnlytics.llm.packing import pack_documents, tokenized
 from learnlytics.llm.repeats import without_repeats
 from learnlytics.llm.tokens import default_tokenizer
 from learnlytics.sources.tables import read_table
@@ -63,8 +63,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Packs the token sequences of the documents into training sequences."""
-    return pack_documents(token_counts(docs, default_tokenizer()))
+    """Packs the documents into training sequences: their pieces with token ids and places (``packing.sequences`` joins them)."""
+    return pack_documents(tokenized(docs, default_tokenizer(), ids=True))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -226,6 +226,42 @@ def test_packing_covers_every_token_once(spark):
     assert sum(sum(n for _, n in p) for p in bins.values()) > 0.9 * sum(length for _, length in bins)
 
 
+def test_several_lengths_cost_less_than_the_largest_alone():
+    draw = np.random.default_rng(5)
+    # Where half of all pieces need the largest length, shorter ones save little.
+    even, natural = draw.integers(1, 8193, 3000), draw.lognormal(6.2, 1.1, 3000).astype(int).clip(1, 8192)
+    for sizes, most in ((even, 1.0), (natural, 0.95), (np.full(500, 1000), 0.95)):
+        spent = {}
+        for lengths in (packing.LENGTHS, packing.LENGTHS[-1:]):
+            bins, offsets, final = packing.pack(sizes, lengths)
+            filled = np.bincount(bins, sizes, minlength=len(final))
+            assert (filled <= final).all() and set(final) <= set(lengths)
+            spent[lengths] = sum(map(packing.cost, final))
+        assert spent[packing.LENGTHS] < most * spent[packing.LENGTHS[-1:]]
+
+
+def test_small_pieces_share_a_bin_with_a_large_one():
+    bins, _, final = packing.pack(np.array([900, 60, 64, 2000]), (1024, 2048))
+    assert sorted(final) == [1024, 2048] and bins[0] == bins[1] == bins[2] != bins[3]
+
+
+def test_packed_sequences_hold_the_ids_of_their_documents(spark, texts):
+    docs = frame(spark, [*texts, None, "", "word " * 9000], [*range(len(texts)), 900, 901, 902])
+    packed = packing.pack_documents(packing.tokenized(docs, default_tokenizer(), ids=True), (64, 256, 1024)).cache()
+    encoder = Encoder(open(default_tokenizer(), encoding="utf-8").read())
+    expected = {r.doc_id: [*encoder.encode([r.text or ""])[0].tolist(), token_files.END_ID] for r in docs.collect()}
+    found = {}
+    for r in packed.orderBy("doc_id", "piece").collect():
+        found.setdefault(r.doc_id, []).extend(r.tokens)
+    assert found == expected
+    whole = {r.bin: r for r in packing.sequences(packed).collect()}
+    for r in packed.where("bin is not null").collect():
+        joined = whole[r.bin]
+        assert joined.tokens[r.bin_offset : r.bin_offset + r.piece_length] == r.tokens and r.doc_id in joined.doc_ids
+        assert len(joined.tokens) <= joined.bin_length
+    assert sum(len(r.tokens) for r in whole.values()) == sum(map(len, expected.values()))
+
+
 def test_word_model_counts_and_base_score(spark, texts):
     train, rest = texts[::2], texts[1::2]
     known = Counter(w for t in train for w in [*(w for w in split_words(t) if w), "\0end"])
