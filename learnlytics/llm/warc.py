@@ -209,7 +209,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # With a stated number, Spark doesn't merge the short list of ranges into one task.
+    return ranges.repartition(max(ranges.count(), 1), "path", "start").mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
