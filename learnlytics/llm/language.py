@@ -66,11 +66,10 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_text_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> TextModel:
-    """Fits trigram models to at most ``per_language`` texts of each language of ``docs`` (``text``, ``lang``)."""
+    """Fits trigram models to about ``per_language`` texts of each language of ``docs`` (``text``, ``lang``), or all if there are fewer."""
     known = docs.where("text is not null and lang is not null")
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
-    order = F.xxhash64("text")
-    chosen = [known.where(F.col("lang") == name).select("text", F.lit(k).alias("k"), order.alias("o")).orderBy("o").limit(per_language) for k, name in enumerate(languages)]
+    sizes = dict(sorted(known.groupBy("lang").count().collect()))
+    languages = list(sizes)
     counts = np.zeros((len(languages) + 1, BUCKETS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,10 +79,14 @@ def fit_text_model(docs: DataFrame, per_language: int = PER_LANGUAGE) -> TextMod
                 pairs, times = np.unique(part["k"].to_numpy()[owner] * BUCKETS + grams, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
 
-    for k, sample in enumerate(chosen):
-        found = sample.select("text", F.col("k").cast("long")).mapInArrow(count, "pair long, times long")
-        rows = found.groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
-        counts[k, rows["pair"].to_numpy(np.int64) % BUCKETS] = rows["times"]
+    if languages:
+        number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
+        share = F.array(*[F.lit(min(per_language / n, 1.0)) for n in sizes.values()])
+        # The hash covers the whole row, so copies of one text are chosen one by one.
+        place = F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 30)) / (1 << 30)
+        sample = known.select("text", number.alias("k"), place.alias("place")).where(F.col("place") < share[F.col("k").cast("int")])
+        rows = sample.select("text", "k").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).toPandas()
+        counts[rows["pair"].to_numpy(np.int64) // BUCKETS, rows["pair"].to_numpy(np.int64) % BUCKETS] = rows["times"]
     table = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
     return TextModel([*languages, UNKNOWN], np.ascontiguousarray(table.T.astype(np.float32)))
 
@@ -126,9 +129,14 @@ def identify_languages(docs: DataFrame, model: TextModel) -> DataFrame:
     rows = stored(rows.withColumn("own", normalised(F.col("evidence"))), "language-evidence")
     parts = [F.col("own")[k] for k in range(count)]
 
-    def spread(key: list[str]) -> DataFrame:
-        sums = F.array(*[F.sum(p) for p in parts])
-        return rows.groupBy(*key).agg(sums.alias("n")) if key else rows.agg(sums.alias("n"))
+    sums = F.array(*[F.sum(p) for p in parts])
+
+    def spread(found: DataFrame, key: str) -> DataFrame:
+        """Adds ``n``, the counts of each value of ``key``; rows without one are told apart, lest they meet in one task."""
+        known = lambda spare: F.struct(F.col(key).alias("value"), spare.alias("spare"))
+        counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(sums.alias("n"))
+        counts = counts.select(known(F.lit(None).cast("long")).alias("known"), "n")
+        return found.withColumn("known", known(F.when(F.col(key).isNull(), F.xxhash64("id")))).join(counts, "known", "left").drop("known")
 
     def smoothed(n: Column, own: Column, lower: Column) -> Column:
         """Shares of the counts without the document's own part, drawn to ``lower``."""
@@ -136,18 +144,18 @@ def identify_languages(docs: DataFrame, model: TextModel) -> DataFrame:
         size = F.aggregate(rest, F.lit(0.0), lambda a, b: a + b)
         return F.zip_with(rest, lower, lambda a, b: (a + STRENGTH * b) / (size + STRENGTH))
 
-    total = [n or 0.0 for n in spread([]).first()["n"]]
+    evidence = ["suffix", "domain", "host", "declared"]
+    overall = rows.agg(sums.alias("n"), *[F.count(c).alias(c) for c in evidence]).first()
+    total = [n or 0.0 for n in overall["n"]]
     prior = (np.array(total) + 1) / (sum(total) + count)
     found = rows.withColumn("prior", F.array(*[F.lit(float(p)) for p in prior]))
-    for level in ("suffix", "domain", "host"):
-        counts = spread([level]).where(F.col(level).isNotNull()).withColumnRenamed("n", "n_level")
-        found = found.join(counts, level, "left")
-        here = smoothed(F.col("n_level"), F.col("own"), F.col("prior"))
-        found = found.withColumn("prior", F.coalesce(here, F.col("prior"))).drop("n_level")
-    declared = spread(["declared"]).where("declared is not null").withColumnRenamed("n", "n_declared")
-    found = found.join(declared, "declared", "left")
+    for level in evidence[:3]:
+        if overall[level]:
+            found = spread(found, level)
+            found = found.withColumn("prior", F.coalesce(smoothed(F.col("n"), F.col("own"), F.col("prior")), F.col("prior"))).drop("n")
+    found = spread(found, "declared")
     # How often a text of each language carries this declaration.
-    said = F.zip_with("n_declared", "own", lambda a, b: F.greatest(a - b, F.lit(0.0)))
+    said = F.zip_with("n", "own", lambda a, b: F.greatest(a - b, F.lit(0.0)))
     said = F.zip_with(said, F.array(*[F.lit(float(t)) for t in total]), lambda a, t: F.log((a + 0.5) / (t + 0.5 * count)))
     known = F.coalesce(said, F.array(*[F.lit(0.0)] * count))
     scores = F.zip_with(F.zip_with("evidence", known, lambda a, b: a + b), "prior", lambda a, p: a + F.log(p))

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 
+import numpy as np
 import pytest
 
 from learnlytics.llm import language, warc
@@ -75,3 +76,14 @@ def test_page_parts(spark):
     html = '<HTML class=a LANG="de-AT"><head><title>t</title></head><body><script>var x="<p>"</script>Gr&uuml;n</body>'
     row = language.page_parts(spark.createDataFrame([(1, "https://u:p@Www.Shop.Example.AT:80/x", html)], "page_id long, url string, html string")).first()
     assert (row.declared, row.host, row.domain, row.suffix, row.text.strip()) == ("de", "www.shop.example.at", "example.at", "at", "Grün")
+
+
+def test_rows_without_an_address_are_spread_and_keep_their_language(spark, sf001):
+    docs = read_table(spark, sf001, "documents").where("text is not null").limit(300)
+    model = language.fit_text_model(docs, per_language=50)
+    assert model.languages[-1] == language.UNKNOWN and np.isfinite(model.table).all()
+    rows = docs.selectExpr("doc_id id", "text", "lang declared", "if(doc_id % 3 = 0, 'a.example', null) host", "cast(null as string) domain", "if(doc_id % 2 = 0, 'example', null) suffix")
+    found = language.identify_languages(rows, model)
+    assert found.count() == found.select("id").distinct().count() == rows.count()
+    agree = found.join(docs.selectExpr("doc_id id", "lang truth"), "id").where("truth is not null")
+    assert agree.where("lang = truth").count() > 0.9 * agree.count()
