Decontamination (op10): scan texts with few word symbols

Symptom: Scanning 0.51 GB of documents for test passages took 200 Python CPU seconds a GB, with only 200 test items, and took longer per word the more words the test set had.
Evidence: In a profile, 3.8 of 4.9 seconds went to the automaton. Each of its states looks through its next words one by one, and the first state had 3,102 of them.
Fix: Words share 128 symbols, so no state has more than that to look through. A match of symbols counts once its words are found among the test windows, so results stay the same.
Effect: at 0.6 GB of input CPU 256 -> 133 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2352 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 193 -> 120 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,6 +6,10 @@ consecutive item words is a pattern; a shorter item is one pattern as a whole.
 A document is scanned once, and the words inside any occurrence are hit. Hits
 are also mapped to character offsets in the original text.
 
+A state of the automaton looks through its next symbols one by one, and the first
+state would have one for nearly every word of the test set. So the words share
+``SYMBOLS`` symbols, and an occurrence counts once its words are compared.
+
 Patterns reach the tasks in blocks of ``BLOCK`` windows, so what is broadcast
 stays bounded however large the test set is. With more blocks, the documents
 pass one automaton after the other, and are stored in between so that no task
@@ -16,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import ahocorasick
@@ -30,6 +34,7 @@ from learnlytics.sources.tables import read_table
 
 WINDOW = 10
 BLOCK = 200_000
+SYMBOLS = 128
 
 NORMAL = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -55,14 +60,20 @@ def pattern_blocks(benchmark: DataFrame, window: int, block: int) -> Iterator[di
     yield dict(found)
 
 
+def symbol_automaton(windows: Iterable[tuple[bytes, ...]]) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
+    """An automaton that finds the ends and lengths of windows by their words' symbols, and the symbol of each word."""
+    symbols: dict[bytes, int] = {}
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for own in windows:
+        automaton.add_word(tuple(symbols.setdefault(w, len(symbols) % SYMBOLS + 1) for w in own), len(own))
+    automaton.make_automaton()
+    return automaton, symbols
+
+
 def scanner(patterns: Callable[[], dict[tuple[bytes, ...], set[str]]]) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = patterns()
-        number: dict[bytes, int] = {}
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for own, items in windows.items():
-            automaton.add_word(tuple(number.setdefault(w, len(number) + 1) for w in own), (len(own), items))
-        automaton.make_automaton()
+        automaton, symbols = symbol_automaton(windows)
         for batch in batches:
             rows = {name: batch[name].to_pylist() for name in ("text", "hit", "items")}
             n_words, hits, found = [], [], []
@@ -70,9 +81,12 @@ def scanner(patterns: Callable[[], dict[tuple[bytes, ...], set[str]]]) -> Callab
                 own = words(text)
                 covered, items = set(hit), set(items)
                 if windows and own:
-                    for end, (length, names) in automaton.iter(tuple(map(number.get, own, repeat(0)))):
-                        covered.update(range(end - length + 1, end + 1))
-                        items |= names
+                    for end, length in automaton.iter(tuple(map(symbols.get, own, repeat(0)))):
+                        start = end - length + 1
+                        names = windows.get(tuple(own[start : end + 1]))
+                        if names is not None:
+                            covered.update(range(start, end + 1))
+                            items |= names
                 n_words.append(len(own))
                 hits.append(sorted(covered))
                 found.append(sorted(items))

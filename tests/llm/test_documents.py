@@ -155,6 +155,28 @@ def test_decontamination_equals_a_plain_search(spark):
         assert len(plain(inside)) == r.n_hit
 
 
+@pytest.mark.parametrize("symbols", [1, 3, 128])
+def test_words_with_one_symbol_are_told_apart(monkeypatch, symbols):
+    monkeypatch.setattr(decontaminate, "SYMBOLS", symbols)
+    # Windows and texts made up for the test; the window without items hits, but names none.
+    windows = {(b"red",): {"1"}, (b"red", b"oak"): {"1", "2"}, (b"blue", b"sun", b"sea"): {"3"}, (b"lost",): set()}
+    texts = ["Red oak, blue sun", "a blue sun sea red", "sun sea oak", "lost", "", None]
+    empty = pa.array([[]] * len(texts), pa.list_(pa.int64())), pa.array([[]] * len(texts), pa.list_(pa.string()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), *empty], ["id", "text", "hit", "items"])
+    (got,) = decontaminate.scanner(lambda: windows)(iter([batch]))
+    assert got["n_words"].to_pylist() == [4, 5, 3, 1, 0, 0]
+    assert got["hit"].to_pylist() == [[0, 1], [1, 2, 3, 4], [], [0], [], []]
+    assert got["items"].to_pylist() == [["1", "2"], ["1", "3"], [], [], [], []]
+
+
+def test_symbols_stay_few_with_many_words():
+    windows = [(b"a%d" % k, b"b%d" % k) for k in range(3000)]
+    automaton, symbols = decontaminate.symbol_automaton(windows)
+    assert len(symbols) == 6000 and {*symbols.values()} == {*range(1, decontaminate.SYMBOLS + 1)}
+    text = [symbols[w] for w in windows[2999]]
+    assert [*automaton.iter(tuple(text))] == [(1, 2)]
+
+
 def test_fingerprints_follow_the_next_document(spark, texts):
     ids = [3 * k - 50 for k in range(len(texts))]
     got = {r.doc_id: r for r in fingerprint.edit_fingerprints(frame(spark, texts, ids)).collect()}
