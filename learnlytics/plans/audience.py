@@ -69,10 +69,13 @@ def course_dropoff(views: DataFrame, chapters: DataFrame) -> DataFrame:
     order = Window.partitionBy("course_id").orderBy("chapter_id")
     catalogue = chapters.select("course_id", "chapter_id").distinct().withColumn("position", F.row_number().over(order))
     seen = viewed_pairs(views).join(catalogue, "chapter_id")
-    viewers = seen.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("viewers"))
-    furthest = seen.groupBy("user_id", "course_id").agg(F.max("chapter_id").alias("chapter_id"))
-    stopped = furthest.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("stopped_here"))
-    found = catalogue.join(viewers, "chapter_id", "left").join(stopped, "chapter_id", "left")
+    # One pass over the pairs serves both counts: each gives a row for its user and course, and one without a user for its chapter.
+    rows = F.stack(F.lit(2), "user_id", "course_id", F.lit(None).cast("long"), "chapter_id").alias("user_id", "group_id")
+    reached = seen.select("chapter_id", rows).groupBy("user_id", "group_id").agg(
+        F.max("chapter_id").alias("chapter_id"), F.count_if(F.col("user_id").isNull()).alias("viewers")
+    )
+    counts = reached.groupBy("chapter_id").agg(F.sum("viewers").alias("viewers"), F.count("user_id").alias("stopped_here"))
+    found = catalogue.join(counts, "chapter_id", "left")
     return found.select("course_id", "chapter_id", "position", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("viewers", "stopped_here")])
 
 

@@ -48,3 +48,14 @@ def test_dropoff_of_a_small_course(spark):
     chapters = spark.createDataFrame([(c, 7) for c in (14, 13, 12, 11, 11)], CHAPTERS)
     rows = audience.course_dropoff(views, chapters).orderBy("position").collect()
     assert [(r.chapter_id, r.position, r.viewers, r.stopped_here) for r in rows] == [(11, 1, 2, 1), (12, 2, 1, 1), (13, 3, 1, 1), (14, 4, 0, 0)]
+
+
+def test_dropoff_of_odd_rows(spark):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    views = spark.createDataFrame([(u, c, at) for u, c in [(1, 7), (1, 8), (2, 7), (2, 7), (7, 21), (None, 7), (3, None), (None, None)]], CHAPTER_VIEWS)
+    # Chapters 7 and 8 name no course; course 7 and user 7 have the id of a chapter.
+    chapters = spark.createDataFrame([(7, None), (8, None), (8, None), (21, 7), (22, 7)], "chapter_id long, course_id long")
+    counts = lambda v, c: sorted((r.chapter_id, r.course_id, r.position, r.viewers, r.stopped_here) for r in audience.course_dropoff(v, c).collect())
+    assert counts(views, chapters) == [(7, None, 1, 2, 1), (8, None, 2, 1, 1), (21, 7, 1, 1, 1), (22, 7, 2, 0, 0)]
+    assert counts(views.limit(0), chapters) == [(7, None, 1, 0, 0), (8, None, 2, 0, 0), (21, 7, 1, 0, 0), (22, 7, 2, 0, 0)]
+    assert counts(views, chapters.limit(0)) == []
