View totals (chapter_view_totals): find the distinct users without a second shuffle

Symptom: On 5.5 million views (0.05 GB) the four totals wrote and read 66 MB of shuffle data.
Evidence: After the shuffle by user and chapter, each user's sums were shuffled again from every partition that held one of the user's chapters: 1.1 million rows with 12 partitions, 2.9 million with 100.
Fix: The log is read a second time for the user ids only, which adds one row without a chapter for each user. The aggregate by user and chapter then finds the distinct users too, and heavy users still spread over many keys.
Effect: at 1 GB of input CPU 208 -> 223 s, shuffle 0.66 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.35 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 922 -> 792 s, shuffle 4.79 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.10 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 198 -> 191 s, shuffle 0.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -197,28 +197,26 @@ def dedup_views(views: DataFrame, out_path: str) -> tuple[DataFrame, int]:
 def view_totals(views: DataFrame) -> DataFrame:
     """One row: view_rows, null_id_rows, viewers, pairs.
 
-    Plan: one aggregate per (user, chapter) -- which holds all the volume and
-    spreads heavy users over many keys -- then one per user over that much
-    smaller result, then a one-row total. No distinct-count expansion.
+    Plan: one aggregate per (user, chapter), which holds all the volume and
+    spreads heavy users over many keys, then a one-row total. A row without a
+    chapter and without weight stands for each user, so that the same aggregate
+    also finds the distinct users and no second one per user is needed.
     """
-    per_pair = views.groupBy("user_id", "chapter_id").agg(F.count(F.lit(1)).alias("n"))
-    per_user = per_pair.groupBy("user_id").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("chapter_id").isNull(), F.col("n")).otherwise(0)).alias("null_chapter"),
-        F.count("chapter_id").alias("pairs"),
+    users = views.select("user_id", F.lit(None).cast("bigint").alias("chapter_id"), F.lit(0).alias("n"))
+    groups = (
+        views.select("user_id", "chapter_id", F.lit(1).alias("n"))
+        .union(users)
+        .groupBy("user_id", "chapter_id")
+        .agg(F.sum("n").alias("n"))
     )
-    user_known = F.col("user_id").isNotNull()
-    return per_user.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("view_rows"),
-        F.coalesce(
-            F.sum(F.when(user_known, F.col("null_chapter")).otherwise(F.col("rows"))), F.lit(0)
-        )
+    user_known, chapter_known = F.col("user_id").isNotNull(), F.col("chapter_id").isNotNull()
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("view_rows"),
+        F.coalesce(F.sum(F.when(~(user_known & chapter_known), F.col("n"))), F.lit(0))
         .cast("bigint")
         .alias("null_id_rows"),
-        F.count_if(user_known).cast("bigint").alias("viewers"),
-        F.coalesce(F.sum(F.when(user_known, F.col("pairs"))), F.lit(0))
-        .cast("bigint")
-        .alias("pairs"),
+        F.count_if(user_known & ~chapter_known).cast("bigint").alias("viewers"),
+        F.count_if(user_known & chapter_known).cast("bigint").alias("pairs"),
     )
 
 

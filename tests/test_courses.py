@@ -111,6 +111,16 @@ def test_totals_small(small):
     assert (r.view_rows, r.null_id_rows, r.viewers, r.pairs) == (10, 2, 4, 6)
 
 
+def test_totals_of_odd_rows(spark):
+    # User 3 has views without a chapter only; user 0 and chapter 0 are ids like any other.
+    rows = [(1, 5), (1, 5), (1, None), (3, None), (3, None), (None, 5), (None, None), (0, 0)]
+    views = spark.createDataFrame([(u, c, T0) for u, c in rows], CHAPTER_VIEWS).repartition(3)
+    totals = lambda v: [tuple(r) for r in courses.view_totals(v).collect()]
+    assert totals(views) == [(8, 5, 3, 2)]
+    assert totals(views.where("user_id is null")) == [(2, 2, 0, 0)]
+    assert totals(views.limit(0)) == [(0, 0, 0, 0)]
+
+
 def test_user_lists_keep_repeats(small):
     views, _, _ = small
     got = {r.user_id: (list(r.chapters), r.n_views) for r in courses.user_chapter_lists(views).collect()}

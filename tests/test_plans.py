@@ -50,6 +50,11 @@ def test_dropoff_goes_through_the_views_once(spark, sf0001):
     assert plan.count("ReadSchema: struct<user_id:bigint,chapter_id:bigint>") == 1
 
 
+def test_view_totals_shuffle_by_pairs_only(spark, sf0001):
+    plan = _plan(catalog.chapter_view_totals(spark, sf0001))
+    assert plan.count("hashpartitioning(") == plan.count("hashpartitioning(user_id") == 1
+
+
 def test_no_cartesian_products(spark, sf0001):
     for name in ["course_completion", "log_level_month_grid", "house_correlation_matrix", "churn_label_rates"]:
         plan = _plan(getattr(catalog, name)(spark, sf0001))
